@@ -14,9 +14,12 @@ class Folder:
         self._path = self._fs.makeQualified(self._hadoop_path(path))
         self.uri: str = self._path.toString()
 
+    def exists(self) -> bool:
+        return self._fs.exists(self._path)
+
     def names(self) -> list[str]:
         """The visible entries, sorted. As in Spark, a leading dot or underscore hides an entry."""
-        if not self._fs.exists(self._path):
+        if not self.exists():
             return []
         names = (entry.getPath().getName() for entry in self._fs.listStatus(self._path))
         return sorted(name for name in names if not name.startswith((".", "_")))

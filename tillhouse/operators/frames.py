@@ -1,4 +1,4 @@
-"""Combining DataFrames and cutting their lineage."""
+"""Combining DataFrames, spreading them and cutting their lineage."""
 
 from collections.abc import Iterable
 from functools import reduce
@@ -14,6 +14,12 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
 
+def spread(rows: DataFrame) -> DataFrame:
+    """Give every core a part of a scan, before work that is costly per row. Large scans aren't shuffled."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows if rows.rdd.getNumPartitions() >= cores else rows.repartition(cores)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` now, into a Parquet table in the shared folder, and read that back.
 

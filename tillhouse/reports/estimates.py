@@ -84,6 +84,8 @@ def approx_best_sellers(spark: SparkSession, source: Source, *, min_share: float
         .order_items.where(F.isnotnull("product_id"))
         .groupBy(F.floor(F.spark_partition_id() / _MERGE_FAN_IN))
         .agg(F.expr(f"approx_top_k_accumulate(product_id, {counters})").alias("sketch"), F.count("*").alias("lines"))
+        # Without a grouping key, Spark would try to merge a blank sketch from each empty partition and fail.
+        .groupBy(F.lit("all"))
         .agg(F.expr(f"approx_top_k_combine(sketch, {counters})").alias("sketch"), F.sum("lines").alias("total_lines"))
         .select(F.inline(F.expr(f"approx_top_k_estimate(sketch, {most_listed})")), "total_lines")
         .toDF("product_id", "approx_lines", "total_lines")
