@@ -29,9 +29,9 @@ def time_of(*types: str) -> Column:
     return F.when(event_is(*types), F.col("event_timestamp"))
 
 
-def timelines(events: DataFrame) -> OrderedGroups:
+def timelines(events: DataFrame, size: int | None = None) -> OrderedGroups:
     """Events in sequence per order; those without an order id form one sequence of their own."""
-    return OrderedGroups(events, ["order_id"], event_order(), carry=["event_type", "event_timestamp"])
+    return OrderedGroups(events, ["order_id"], event_order(), carry=["event_type", "event_timestamp"], size=size)
 
 
 def latest_versions(loads: DataFrame, event_id: str = "event_id") -> DataFrame:
@@ -43,22 +43,20 @@ def latest_versions(loads: DataFrame, event_id: str = "event_id") -> DataFrame:
 def order_context(shop: Shop, only_for: DataFrame | None = None) -> DataFrame:
     """What the fact shows about each order id. Lines have a total even if their order is missing.
 
-    With `only_for`, a frame with an `order_id`, other orders are dropped before any aggregation,
-    which keeps a small load from shuffling all order lines.
+    With `only_for`, a broadcast frame with an `order_id`, other orders are dropped while scanning,
+    which keeps a small load from shuffling all orders and lines.
     """
     orders = shop.orders.select("order_id", "customer_id", "order_status", "order_date")
     lines = shop.order_items
     if only_for is not None:
-        wanted = only_for.select("order_id").distinct()
-        orders = lookup(orders, wanted, "order_id", "left_semi")
-        lines = lookup(lines, wanted, "order_id", "left_semi")
+        orders, lines = (rows.join(only_for, "order_id", "left_semi") for rows in (orders, lines))
     with_customer = lookup(orders, shop.customers.select("customer_id", "full_name", "email"), "customer_id")
     return with_customer.join(line_totals(lines).select("order_id", "order_total"), "order_id", "full")
 
 
-def event_fact(events: DataFrame, context: DataFrame) -> DataFrame:
+def event_fact(events: DataFrame, context: DataFrame, size: int | None = None) -> DataFrame:
     """Fact rows for staged events. Each is linked to its predecessor among these same events."""
-    by_order = timelines(events)
+    by_order = timelines(events, size)
     return fact_columns(by_order.attach(by_order.with_previous(), context))
 
 

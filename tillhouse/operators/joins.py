@@ -1,11 +1,19 @@
-"""A many-to-one join that survives hot keys."""
+"""A many-to-one join that survives hot keys, and the limit for explicit broadcasts."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, IntegralType
 
+BROADCAST_KEYS_SETTING = "spark.tillhouse.broadcastKeys"
+DEFAULT_BROADCAST_KEYS = 4_000_000
+
+
+def can_broadcast(spark: SparkSession, keys: int) -> bool:
+    """Whether this many counted keys, of a few numbers each, may be sent to every executor."""
+    return keys <= int(spark.conf.get(BROADCAST_KEYS_SETTING, str(DEFAULT_BROADCAST_KEYS)))
+
 
 def lookup(
     rows: DataFrame,

@@ -47,6 +47,7 @@ class OrderedGroups:
         keys: Grouping columns; none makes the whole table one group. Nulls group together.
         order: Ascending sort keys, nulls first, that no two rows of a group share.
         carry: The columns that `with_previous` copies from the preceding row.
+        size: About how many rows there are, if known. It saves a pass, or all sampling if they are few.
     """
 
     def __init__(
@@ -55,6 +56,7 @@ class OrderedGroups:
         keys: Sequence[str],
         order: Sequence[ColumnOrName],
         carry: Sequence[str] = (),
+        size: int | None = None,
     ) -> None:
         self._keys = list(keys)
         self._order = [as_column(key) for key in order]
@@ -65,7 +67,7 @@ class OrderedGroups:
         )
         candidates = rows.select(self._position.alias("position"), *carry)
         self._cuts_type = ArrayType(candidates.schema)
-        self._cuts = _choose_cuts(candidates)
+        self._cuts = _choose_cuts(candidates, size)
         self._rows = self._sliced(rows)
 
     def with_previous(self) -> DataFrame:
@@ -148,15 +150,17 @@ class OrderedGroups:
         )
 
 
-def _choose_cuts(candidates: DataFrame) -> list[str]:
+def _choose_cuts(candidates: DataFrame, size: int | None) -> list[str]:
     """At most MAX_CUTS rows, evenly spaced inside the large groups, ascending, as JSON."""
     slice_rows = int(candidates.sparkSession.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
     stride = ceil(slice_rows / _SAMPLES_PER_SLICE)
     draw = F.xxhash64("position")
-    sampled = candidates.where(draw % stride == 0).count()
-    if sampled < _SAMPLES_PER_SLICE:
+    if size is None:
+        # The filter is pushed below any joins, which makes this far cheaper than an exact count.
+        size = stride * candidates.where(draw % stride == 0).count()
+    if size <= slice_rows:
         return []
-    stride *= ceil(sampled / (MAX_CUTS * _SAMPLES_PER_SLICE))
+    stride = max(stride, ceil(size / (MAX_CUTS * _SAMPLES_PER_SLICE)))
     place = F.row_number().over(Window.partitionBy("position.group").orderBy("position"))
     cuts = (
         candidates.where(draw % stride == 0)

@@ -10,16 +10,17 @@ table has change sets its catalog entry is a view that does the same.
 
 import json
 from bisect import bisect_left
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from typing import Any
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillhouse.folders import Folder
+from tillhouse.operators import union_all
 from tillhouse.warehouse import catalog
 
 # When this many change sets have piled up they are merged into one, or into the base if they hold
@@ -64,17 +65,27 @@ class StoredTable:
         """Where the stream that fills this table keeps its progress. It starts over after a drop."""
         return f"{self.folder}/_stream-{self._current().drops}"
 
-    def read(self) -> DataFrame:
-        """The rows as of now. Later writes don't change the returned DataFrame."""
-        version = self._current()
-        if version.base is None:
-            raise LookupError(f"{self.name} has not been built in {self.folder}")
-        base = self._read_folder(version.base, version.columns)
+    def read(self, keep: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+        """The rows as of now. Later writes don't change the returned DataFrame.
+
+        Args:
+            keep: Filters rows, by a semi-join say, before the change sets are joined in. Spark does
+                that by itself only for plain predicates.
+        """
+        version = self._built()
+        base = keep(self._read_folder(version.base, version.columns))
         if not version.change_sets:
             return base
-        change_sets = self._read_change_sets(version)
-        query = _overlay_sql(version, "{base}", [f"{{{name}}}" for name in change_sets])
-        return self.spark.sql(query, base=base, **change_sets)
+        changed_keys = self._all_changes(version).select(*(F.col(name).alias(f"_new_{name}") for name in version.key))
+        same_key = [F.col(name).eqNullSafe(F.col(f"_new_{name}")) for name in version.key]
+        new_rows = self._latest_changes(version).where(~F.col("_removed")).drop("_removed")
+        return base.join(changed_keys, same_key, "left_anti").union(keep(new_rows))
+
+    def written_rows(self) -> int:
+        """An upper bound on the number of rows, from file footers alone: replaced rows still count."""
+        version = self._built()
+        parts = [version.base, *version.change_sets]
+        return union_all(self._read_folder(part, version.columns) for part in parts).count()
 
     def replace(self, rows: DataFrame, **notes: Any) -> DataFrame:
         """Replace the whole table, and its notes, and return the stored rows."""
@@ -135,6 +146,12 @@ class StoredTable:
         last = bisect_left(range(bound), True, lo=bound // 2 + 1, key=is_free) - 1
         return Version(**json.loads(self._versions.read_text(f"{last}.json"))) if last else Version()
 
+    def _built(self) -> Version:
+        version = self._current()
+        if version.base is None:
+            raise LookupError(f"{self.name} has not been built in {self.folder}")
+        return version
+
     def _commit(self, contents: Version) -> None:
         version = replace(contents, number=contents.number + 1)
         self._versions.create_text(f"{version.number}.json", json.dumps(asdict(version)))
@@ -144,8 +161,7 @@ class StoredTable:
         if version.base is None:
             catalog.drop(self.spark, self.name)
         elif version.change_sets:
-            base, *change_sets = (f"parquet.`{self.folder}/{part}`" for part in [version.base, *version.change_sets])
-            catalog.publish_view(self.spark, self.name, _overlay_sql(version, base, change_sets))
+            catalog.publish_view(self.spark, self.name, self._view_of(version))
         else:
             columns = StructType.fromDDL(version.columns)
             catalog.publish_table(self.spark, self.name, columns, f"{self.folder}/{version.base}")
@@ -158,38 +174,38 @@ class StoredTable:
     def _read_folder(self, part: str, columns: str) -> DataFrame:
         return self.spark.read.schema(columns).parquet(f"{self.folder}/{part}")
 
-    def _read_change_sets(self, version: Version) -> dict[str, DataFrame]:
-        columns = f"{version.columns}, _removed boolean"
-        return {f"changes_{n}": self._read_folder(part, columns) for n, part in enumerate(version.change_sets)}
+    def _all_changes(self, version: Version) -> DataFrame:
+        return union_all(
+            self._read_folder(part, f"{version.columns}, _removed boolean").withColumn("_turn", F.lit(turn))
+            for turn, part in enumerate(version.change_sets)
+        )
+
+    def _latest_changes(self, version: Version) -> DataFrame:
+        """Each changed key's row from the last change set that has it."""
+        changes = self._all_changes(version)
+        if len(version.change_sets) > 1:
+            recency = F.row_number().over(Window.partitionBy(*version.key).orderBy(F.desc("_turn")))
+            changes = changes.withColumn("_recency", recency).where(F.col("_recency") == 1)
+        return changes.drop("_turn", "_recency")
 
     def _consolidated(self, version: Version) -> Version:
         """The same rows with at most one change set."""
-        change_sets = self._read_change_sets(version)
-        query = _latest_changes_sql(version, [f"{{{name}}}" for name in change_sets])
-        merged = self.spark.sql(query, **change_sets)
-        if merged.count() > MAX_CHANGED_SHARE * self._read_folder(version.base, version.columns).count():
+        base_rows = self._read_folder(version.base, version.columns).count()
+        if self._all_changes(version).count() > MAX_CHANGED_SHARE * base_rows:
             return replace(version, base=self._write(self.read(), "base"), change_sets=[])
-        return replace(version, change_sets=[self._write(merged, "changes")])
-
-
-def _all_changes_sql(change_sets: Sequence[str]) -> str:
-    return " UNION ALL ".join(f"SELECT *, {n} AS _turn FROM {rows}" for n, rows in enumerate(change_sets))
-
-
-def _latest_changes_sql(version: Version, change_sets: Sequence[str]) -> str:
-    """Each changed key's row from the last change set that has it."""
-    if len(change_sets) == 1:
-        return f"SELECT * FROM {change_sets[0]}"
-    return f"""
-        SELECT * EXCEPT (_turn, _recency) FROM (
-            SELECT *, row_number() OVER (PARTITION BY {", ".join(version.key)} ORDER BY _turn DESC) AS _recency
-            FROM ({_all_changes_sql(change_sets)})
-        ) WHERE _recency = 1"""
-
-
-def _overlay_sql(version: Version, base: str, change_sets: Sequence[str]) -> str:
-    same_key = " AND ".join(f"base.{column} <=> changes.{column}" for column in version.key)
-    return f"""
-        SELECT * FROM {base} AS base LEFT ANTI JOIN ({_all_changes_sql(change_sets)}) AS changes ON {same_key}
-        UNION ALL
-        SELECT * EXCEPT (_removed) FROM ({_latest_changes_sql(version, change_sets)}) WHERE NOT _removed"""
+        return replace(version, change_sets=[self._write(self._latest_changes(version), "changes")])
+
+    def _view_of(self, version: Version) -> str:
+        """`read` as the SQL text that the catalog needs."""
+        changes = " UNION ALL ".join(
+            f"SELECT *, {turn} AS _turn FROM parquet.`{self.folder}/{part}`"
+            for turn, part in enumerate(version.change_sets)
+        )
+        same_key = " AND ".join(f"base.{name} <=> changes.{name}" for name in version.key)
+        recency = f"row_number() OVER (PARTITION BY {', '.join(version.key)} ORDER BY _turn DESC)"
+        return f"""
+            WITH changes AS ({changes})
+            SELECT * FROM parquet.`{self.folder}/{version.base}` AS base LEFT ANTI JOIN changes ON {same_key}
+            UNION ALL
+            SELECT * EXCEPT (_removed, _turn, _recency) FROM (SELECT *, {recency} AS _recency FROM changes)
+            WHERE _recency = 1 AND NOT _removed"""
