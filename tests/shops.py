@@ -61,10 +61,12 @@ def write_shop(folder: Path, **tables: list[dict]) -> str:
 
 
 def deliver_file(folder: Path, table: str, rows: list[dict]) -> None:
-    """Add a file to a table that a stream follows."""
+    """Add a file, all at once, to a table that a stream follows."""
     files = folder / f"{table}.parquet"
     files.mkdir(parents=True, exist_ok=True)
-    pq.write_table(arrow_table(table, rows), files / f"part-{len(list(files.iterdir()))}.parquet")
+    unfinished = files / "_unfinished"
+    pq.write_table(arrow_table(table, rows), unfinished)
+    unfinished.rename(files / f"part-{len(list(files.iterdir()))}.parquet")
 
 
 class _Dice(random.Random):

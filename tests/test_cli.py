@@ -6,7 +6,8 @@ from tillhouse.cli import main
 
 def test_a_report_is_written_with_the_given_settings(spark, awkward_dir, tmp_path):
     output = str(tmp_path / "aging")
-    assert main(["report", "receivables_aging", "--source", awkward_dir, "--today=2025-01-15", "--output", output], spark) == 0
+    options = ["--source", awkward_dir, "--today=2025-01-15", "--output", output]
+    assert main(["report", "receivables_aging", *options], spark) == 0
     assert_matches_definition(spark.read.parquet(output), "receivables_aging", awkward_dir)
 
 

@@ -22,14 +22,12 @@ def source_dir(request):
 
 
 def test_unique_customers(spark, source_dir, warehouse):
-    exact = run_sql(
-        f"""
+    periods = f"""
         SELECT unnest(['day', 'month', 'all']) AS grain, unnest([order_date, month, NULL]) AS start, customer_id
         FROM ({definition("sales")}) WHERE customer_id IS NOT NULL AND order_date IS NOT NULL
-        """,
-        source_dir,
-    )
-    exact = run_sql("SELECT grain, start, count(*), count(DISTINCT customer_id) FROM t GROUP BY ALL", source_dir, t=exact)
+    """
+    query = f"SELECT grain, start, count(*), count(DISTINCT customer_id) FROM ({periods}) GROUP BY ALL"
+    exact = run_sql(query, source_dir)
     found = sorted_rows(approx_unique_customers(spark, source_dir, warehouse=warehouse))
     assert found == [(*period, pytest.approx(buyers, rel=0.03, abs=1)) for *period, buyers in sorted_rows(exact)]
     assert len(sorted_rows(buyers_by_period(spark.table("summaries.daily_buyers")))) == len(found)

@@ -12,7 +12,8 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.comparing import assert_same_rows, sorted_rows
-from tillhouse.operators import OrderedGroups, lookup, materialize
+from tillhouse.folders import Folder
+from tillhouse.operators import OrderedGroups, lookup, materialize, scratch_scope
 from tillhouse.operators.baskets import Baskets
 from tillhouse.operators.components import connected_components
 from tillhouse.operators.hierarchy import ancestor_paths
@@ -31,9 +32,10 @@ def plan_of(rows, capsys):
 
 @pytest.fixture(scope="module")
 def skewed(spark):
-    """A third of the rows have key 7, a sixth have none, and most values tie."""
+    """A third of the rows have key 7, a sixth have none, and many values tie."""
     dice = random.Random(5)
-    rows = [(n, dice.choice([7, 7, None, *dice.sample(range(300), 3)]), dice.choice([None, 1, 2, n])) for n in range(1500)]
+    keys = [dice.choice([7, 7, None, *dice.sample(range(300), 3)]) for _ in range(1500)]
+    rows = [(n, key, dice.choice([None, 1, 2, n, -n])) for n, key in enumerate(keys)]
     return frame(spark, rows, "id", "key", "value")
 
 
@@ -97,7 +99,7 @@ class TestOrderedGroups:
 
 def test_exact_quantiles_equal_numpy(skewed, as_if_large):
     fractions = {"lowest": 0.0, "median": 0.5, "p90": 0.9, "highest": 1.0}
-    found = exact_quantiles(skewed, "key", "value", "id", fractions)
+    found = exact_quantiles(skewed, ["key"], "value", fractions)
     rows = [row for row in skewed.collect() if row.value is not None]
     assert found.count() == len({row.key for row in rows})
     for key, *quantiles in found.collect():
@@ -177,3 +179,11 @@ class TestBaskets:
 def test_materialized_rows_lie_in_the_shared_folder(spark):
     shared = new_shared_folder(spark, "probe").rsplit("/", 1)[0].removeprefix("file:")
     assert all(shared in path for path in materialize(spark.range(3)).inputFiles())
+
+
+def test_a_scratch_scope_removes_only_what_was_made_inside_it(spark):
+    outside = materialize(spark.range(3)).inputFiles()
+    with scratch_scope():
+        inside = materialize(spark.range(3)).inputFiles()
+    assert all(Folder(spark, path).exists() for path in outside)
+    assert not any(Folder(spark, path).exists() for path in inside)

@@ -89,7 +89,8 @@ def test_the_clock_raises_an_alert_and_a_late_shipment_withdraws_it(spark, wareh
         number = len(list(tmp_path.glob("*.parquet/*")))
         event = {"id": number, "order_id": order_id, "event_type": kind, "created_at": time}
         deliver_file(tmp_path, "raw_order_events", [event])
-        return [row.order_id for row in shipment_alerts.stream_late_shipment_alerts(spark, str(tmp_path), warehouse).collect()]
+        alerts = shipment_alerts.stream_late_shipment_alerts(spark, str(tmp_path), warehouse)
+        return [row.order_id for row in alerts.collect()]
 
     assert alerts_after(1, "placed", "2024-05-01") == []
     assert alerts_after(2, "confirmed", "2024-05-04") == []
@@ -97,6 +98,24 @@ def test_the_clock_raises_an_alert_and_a_late_shipment_withdraws_it(spark, wareh
     assert alerts_after(1, "shipped", "2024-05-04") == []
 
 
+def test_a_running_stream_sees_orders_that_were_added_after_it_started(spark, warehouse, tmp_path):
+    deliver_file(tmp_path, "raw_customers", [{"country": "Norland"}])
+    deliver_file(tmp_path, "raw_orders", [])
+    deliver_file(tmp_path, "raw_payments", [])
+    source = str(tmp_path)
+    query = payments.start_daily_collections(
+        stream_table(spark, source, "raw_payments"), read_shop(spark, source), warehouse, every="200 milliseconds"
+    )
+    try:
+        query.processAllAvailable()
+        deliver_file(tmp_path, "raw_orders", [{"customer_id": 1}])
+        deliver_file(tmp_path, "raw_payments", [{"order_id": 1, "status": "success", "created_at": "2024-05-01"}])
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert [row.country for row in spark.table("live.daily_collections").collect()] == ["Norland"]
+
+
 @pytest.mark.parametrize(
     "catch_up, definition",
     [

@@ -186,8 +186,12 @@ def _freshness(run: Run) -> int:
 def _report(run: Run) -> None:
     """Compute a report, an audit or a learned model."""
     report = REPORTS[run.options.name]
-    wanted = {"settings", "warehouse"} & inspect.signature(report).parameters.keys()
-    run.deliver(report(run.spark, run.shop, **{name: getattr(run, name) for name in wanted}))
+    parameters = inspect.signature(report).parameters
+    extras = {"settings": run.settings} if "settings" in parameters else {}
+    if "warehouse" in parameters and run.options.warehouse:
+        run.publish_source()
+        extras["warehouse"] = run.warehouse
+    run.deliver(report(run.spark, run.shop, **extras))
 
 
 def _stream(run: Run) -> None:

@@ -4,12 +4,14 @@ from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+from tillhouse.session import new_shared_folder
+
 
 class Folder:
     """A folder, reached through the session's Hadoop configuration. It need not exist yet."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._fs = self._hadoop_path(path).getFileSystem(spark._jsc.hadoopConfiguration())
         self._path = self._fs.makeQualified(self._hadoop_path(path))
         self.uri: str = self._path.toString()
@@ -45,6 +47,16 @@ class Folder:
         if self.has(name) or not self._fs.rename(draft, self._hadoop_path(self._path, name)):
             raise FileExistsError(f"{self.uri}/{name}")
 
-    def remove_at_exit(self) -> None:
-        """Remove the folder when the application ends. Only for scratch data of this very run."""
+
+class ScratchFolder(Folder):
+    """A folder that this run makes for itself in the shared folder: the only kind that is ever removed."""
+
+    def __init__(self, spark: SparkSession) -> None:
+        super().__init__(spark, new_shared_folder(spark, "scratch"))
+        self._fs.mkdirs(self._path)
         self._fs.deleteOnExit(self._path)
+
+    def remove(self) -> None:
+        """Remove the folder now rather than when the application ends."""
+        self._fs.delete(self._path, True)
+        self._fs.cancelDeleteOnExit(self._path)

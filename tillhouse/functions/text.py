@@ -1,7 +1,5 @@
 """Text and JSON."""
 
-from string import ascii_lowercase, ascii_uppercase
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -16,9 +14,10 @@ _STRICT_JSON = {
 
 def lower_case(text: ColumnOrName) -> Column:
     """Unicode lower case that doesn't depend on the locale of the machine."""
+    # Plain `lower` is much faster, but beyond ASCII it consults the default locale.
     is_ascii = F.octet_length(text) == F.length(text)
     by_unicode_rules = F.collate(F.lower(F.collate(text, "UNICODE")), "UTF8_BINARY")
-    return F.when(is_ascii, F.translate(text, ascii_uppercase, ascii_lowercase)).otherwise(by_unicode_rules)
+    return F.when(is_ascii, F.lower(text)).otherwise(by_unicode_rules)
 
 
 def json_string(document: ColumnOrName, member: str) -> Column:

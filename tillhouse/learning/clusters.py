@@ -1,5 +1,7 @@
 """Customer groups learned from behaviour, as an alternative to the fixed segments."""
 
+from functools import partial
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
@@ -9,18 +11,22 @@ from tillhouse.models.orders import counted_orders
 from tillhouse.models.staging import Source, read_shop
 from tillhouse.operators import materialize
 from tillhouse.reports.customers import recency_frequency_spend
+from tillhouse.session import run_together
 from tillhouse.settings import DEFAULTS, Settings
 
 _MEASURES = ("recency_days", "frequency", "monetary")
 
+_CELLS_PER_DEVIATION = 10
+
 
 def customer_clusters(
-    spark: SparkSession, source: Source, settings: Settings = DEFAULTS, *, clusters: int = 5, seed: int = 1
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS, *, clusters: int = 5, attempts: int = 3
 ) -> DataFrame:
     """Each ordering customer's recency, frequency and spend up to today, and their k-means `cluster`.
 
     The measures are compared as standardised logarithms, so that neither their units nor a few very
-    large accounts decide the groups.
+    large accounts decide the groups. K-means iterates on a fine grid of weighted cells, which takes
+    one pass over the customers to fill, and the best of several `attempts` is kept.
     """
     orders = counted_orders(read_shop(spark, source), settings).where(F.col("order_date") <= settings.today)
     customers = materialize(recency_frequency_spend(orders, settings))
@@ -29,7 +35,16 @@ def customer_clusters(
     if not population:
         return customers.withColumn("cluster", F.lit(0))
 
-    point = F.array(*((x - mean) / spread if spread else F.lit(0.0) for x, (mean, spread) in zip(logs, moments)))
-    points = customers.withColumn("features", array_to_vector(point))
-    model = KMeans(k=clusters, seed=seed, tol=1e-2, predictionCol="cluster").fit(points)
-    return model.transform(points).drop("features")
+    point = [(x - mean) / deviation if deviation else F.lit(0.0) for x, (mean, deviation) in zip(logs, moments)]
+    cells = materialize(
+        customers.groupBy(*(F.floor(x * _CELLS_PER_DEVIATION) for x in point))
+        .agg(F.array(*map(F.avg, point)).alias("centre"), F.count("*").alias("customers"))
+        .select("centre", "customers")
+    ).withColumn("features", array_to_vector(F.col("centre")))
+    learners = [
+        KMeans(k=clusters, seed=seed, tol=0.02, weightCol="customers", predictionCol="cluster")
+        for seed in range(attempts)
+    ]
+    models = run_together(spark, *(partial(learner.fit, cells) for learner in learners))
+    best = min(models, key=lambda model: model.summary.trainingCost)
+    return best.transform(customers.withColumn("features", array_to_vector(F.array(*point)))).drop("features")

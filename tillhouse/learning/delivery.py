@@ -40,8 +40,11 @@ def delivery_time_model(spark: SparkSession, source: Source, settings: Settings
     else:
         encoder = CountVectorizer(inputCol="route", outputCol="features", vocabSize=_MAX_EFFECTS).fit(examples)
         # Least squares on each route's mean, weighted by its parcels, fits as on the parcels themselves.
-        routes = examples.groupBy("route").agg(F.avg(F.log1p("actual_hours")).alias("label"), F.count("*").alias("parcels"))
-        regression = LinearRegression(weightCol="parcels", regParam=1e-3, solver="normal").fit(encoder.transform(routes))
+        routes = examples.groupBy("route").agg(
+            F.avg(F.log1p("actual_hours")).alias("label"), F.count("*").alias("parcels")
+        )
+        ridge = LinearRegression(weightCol="parcels", regParam=1e-3, solver="normal")
+        regression = ridge.fit(encoder.transform(routes))
         predicted = regression.transform(encoder.transform(others))
     return predicted.select(
         "order_id", "shipped_at", "actual_hours", F.greatest(F.expm1("prediction"), F.lit(0.0)).alias("predicted_hours")

@@ -16,6 +16,8 @@ _TASTE_PRIOR = 20
 # A customer who has bought very much needs many candidates; they are listed in blocks of this size.
 _RANKS_PER_BLOCK = 1_000
 
+_SHELF = ("category_id", "whole_shop")
+
 
 def product_recommendations(
     spark: SparkSession, source: Source, settings: Settings = DEFAULTS, *, picks: int = 10
@@ -32,18 +34,17 @@ def product_recommendations(
     """
     shop = read_shop(spark, source)
     purchases = materialize(_purchases(shop, settings))
-    catalogue = materialize(_popularity(shop, purchases))
-    tastes = _tastes(purchases)
+    shelves = _shelf_ranks(materialize(_popularity(shop, purchases)))
+    candidates = lookup(_wanted_ranks(purchases, picks), shelves, ["rank", *_SHELF], "inner", nulls_match=True)
 
-    candidates = lookup(_wanted_ranks(tastes, picks), _shelf_ranks(catalogue), ["shelf", "rank"], "inner")
-    candidates = lookup(candidates, purchases.drop("category_id"), ["customer_id", "product_id"], "left_anti")
     # A product from a customer's own category scores higher on that shelf than on the shop's.
-    own_taste = F.when(F.col("shelf.is_category"), F.col("bought") * F.col("category_share")).otherwise(0)
+    own_taste = F.when(F.col("whole_shop"), 0).otherwise(F.col("bought") * F.col("category_share"))
     score = (own_taste + _TASTE_PRIOR * F.col("shop_share")) / (F.col("bought_in_all") + _TASTE_PRIOR)
     best_first = Window.partitionBy("customer_id").orderBy(F.desc("score"), "product_id")
     return (
         candidates.groupBy("customer_id", "product_id")
         .agg(F.max(score).alias("score"))
+        .join(purchases, ["customer_id", "product_id"], "left_anti")
         .select("customer_id", F.row_number().over(best_first).alias("pick_rank"), "product_id", "score")
         .where(F.col("pick_rank") <= picks)
     )
@@ -72,31 +73,24 @@ def _popularity(shop: Shop, purchases: DataFrame) -> DataFrame:
 
 def _on_shelves(rows: DataFrame) -> DataFrame:
     """Put each row on two shelves: that of its category, which may be null, and that of the whole shop."""
-    shelves = F.array(
-        F.struct(F.lit(True).alias("is_category"), "category_id"),
-        F.struct(F.lit(False).alias("is_category"), F.lit(None).cast("bigint").alias("category_id")),
-    )
-    return rows.withColumn("shelf", F.explode(shelves)).drop("category_id")
+    twice = rows.withColumn("whole_shop", F.explode(F.lit([False, True])))
+    return twice.withColumn("category_id", F.when(~F.col("whole_shop"), F.col("category_id")))
 
 
 def _shelf_ranks(catalogue: DataFrame) -> DataFrame:
-    by_popularity = OrderedGroups(_on_shelves(catalogue), ["shelf"], [-F.col("buyers"), "product_id"])
+    by_popularity = OrderedGroups(_on_shelves(catalogue), _SHELF, [-F.col("buyers"), "product_id"])
     return by_popularity.with_running_totals(rank=F.lit(1))
 
 
-def _tastes(purchases: DataFrame) -> DataFrame:
-    """How many products each customer has `bought` from each shelf, and `bought_in_all`."""
-    per_shelf = _on_shelves(purchases).groupBy("customer_id", "shelf").agg(F.count("*").alias("bought"))
+def _wanted_ranks(purchases: DataFrame, picks: int) -> DataFrame:
+    """The ranks of each customer's shelves, deep enough to leave `picks` even if all purchases come first."""
+    per_shelf = _on_shelves(purchases).groupBy("customer_id", *_SHELF).agg(F.count("*").alias("bought"))
     in_all = purchases.groupBy("customer_id").agg(F.count("*").alias("bought_in_all"))
-    return lookup(per_shelf, in_all, "customer_id", "inner")
-
-
-def _wanted_ranks(tastes: DataFrame, picks: int) -> DataFrame:
-    """Each shelf's ranks, deep enough to leave `picks` products even if all purchases come first."""
     depth = F.col("bought") + picks
     block_end = F.least(F.col("block") + _RANKS_PER_BLOCK - 1, depth)
     return (
-        tastes.withColumn("block", F.explode(F.sequence(F.lit(1), depth, F.lit(_RANKS_PER_BLOCK))))
+        lookup(per_shelf, in_all, "customer_id", "inner")
+        .withColumn("block", F.explode(F.sequence(F.lit(1), depth, F.lit(_RANKS_PER_BLOCK))))
         .repartition("customer_id", "block")
         .withColumn("rank", F.explode(F.sequence("block", block_end)))
     )

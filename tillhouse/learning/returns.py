@@ -44,8 +44,9 @@ def order_return_model(spark: SparkSession, source: Source, settings: Settings =
         F.log1p(F.zeroifnull("lines")),
         F.log1p(F.greatest("order_total", F.lit(0))),
     ]
-    probability = learn_probability(described.where(F.col("seen") == 1), features, F.col("was_returned"))
-    return described.where(F.col("seen") == 0).select("order_id", "was_returned", probability.alias("return_probability"))
+    examples, others = described.where(F.col("seen") == 1), described.where(F.col("seen") == 0)
+    probability = learn_probability(examples, features, F.col("was_returned"))
+    return others.select("order_id", "was_returned", probability.alias("return_probability"))
 
 
 def _basket_risks(shop: Shop, orders: DataFrame, base_rate: float) -> DataFrame:

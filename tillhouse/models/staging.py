@@ -133,6 +133,7 @@ class Shop:
 
     def __init__(self, spark: SparkSession, read_raw: Callable[[str], DataFrame]) -> None:
         self.spark = spark
+        self._read_raw = read_raw
         # Opening a table lists its files, which is worth doing only once.
         self.raw = cache(read_raw)
 
@@ -148,9 +149,13 @@ class Shop:
     def staged(self, view: str) -> DataFrame:
         return stage(self.raw(raw_table_of(view)), view)
 
+    def reopened(self) -> "Shop":
+        """The same shop with the files that its tables have gained since they were opened."""
+        return Shop(self.spark, self._read_raw)
+
     def with_tables(self, **tables: DataFrame) -> "Shop":
         """The same shop with some source tables exchanged."""
-        return Shop(self.spark, lambda name: tables[name] if name in tables else self.raw(name))
+        return Shop(self.spark, lambda name: tables[name] if name in tables else self._read_raw(name))
 
 
 # What jobs read from: a folder of source tables, or a shop that is already open.

@@ -137,7 +137,7 @@ class Baskets:
             "item_a", "item_b", "needed", "shared", F.explode_outer(uncounted).alias("basket")
         )
         for side in "ab":
-            holds = self._in_large.select("basket", F.col("item").alias(f"item_{side}"), F.lit(True).alias(f"has_{side}"))
+            holds = self._in_large.selectExpr("basket", f"item AS item_{side}", f"true AS has_{side}")
             probes = lookup(probes, holds, ["basket", f"item_{side}"])
         return probes.groupBy("item_a", "item_b", "needed").agg(
             (F.max("shared") + F.count_if(F.col("has_a") & F.col("has_b"))).alias("shared")

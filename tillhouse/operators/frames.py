@@ -1,12 +1,15 @@
 """Combining DataFrames, spreading them and cutting their lineage."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import reduce
 
 from pyspark.sql import DataFrame
 
-from tillhouse.folders import Folder
-from tillhouse.session import new_shared_folder
+from tillhouse.folders import ScratchFolder
+
+_scope: ContextVar[list[ScratchFolder] | None] = ContextVar("scratch_scope", default=None)
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -24,11 +27,24 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` now, into a Parquet table in the shared folder, and read that back.
 
     The result survives the loss of any executor. Unlike a plain checkpoint it has a true size,
-    which Spark checks before it broadcasts, and readers can skip columns. The table is removed
-    when the application ends.
+    which Spark checks before it broadcasts, and readers can skip columns. The table is removed at
+    the end of the enclosing `scratch_scope`, or else of the application.
     """
-    spark = rows.sparkSession
-    path = new_shared_folder(spark, "scratch")
-    rows.write.parquet(path, mode="errorifexists")
-    Folder(spark, path).remove_at_exit()
-    return spark.read.schema(rows.schema).parquet(path)
+    folder = ScratchFolder(rows.sparkSession)
+    if (scope := _scope.get()) is not None:
+        scope.append(folder)
+    rows.write.parquet(f"{folder.uri}/rows")
+    return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder.uri}/rows")
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove what this thread materializes inside the block when it ends, so that loops leave nothing behind."""
+    folders: list[ScratchFolder] = []
+    outer = _scope.set(folders)
+    try:
+        yield
+    finally:
+        _scope.reset(outer)
+        for folder in folders:
+            folder.remove()

@@ -33,16 +33,17 @@ def _doubled(walks: DataFrame, node_id: str) -> DataFrame:
         F.col(node_id).alias("next_id"), F.struct("path", "next_id", "outcome").alias("rest")
     )
     joined_path = F.coalesce(F.concat("path", "rest.path"), "path")
-    visited = F.array_distinct(joined_path)
+    # Once a walk meets a node again it only repeats itself, so its distinct nodes are its first ones.
+    visited = F.size(F.array_distinct(joined_path[node_id]))
     outcome = (
         F.when(F.isnotnull("outcome"), F.col("outcome"))
         .when(F.isnull("rest"), "missing_parent")
-        .when(F.size(visited) < F.size(joined_path), "loop")
+        .when(visited < F.size(joined_path), "loop")
         .otherwise(F.col("rest.outcome"))
     )
     return lookup(walks, continuations, "next_id").select(
         node_id,
-        visited.alias("path"),
+        F.slice(joined_path, 1, visited).alias("path"),
         F.when(outcome.isNull(), F.col("rest.next_id")).alias("next_id"),
         outcome.alias("outcome"),
     )

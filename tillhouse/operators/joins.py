@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, IntegralType
+from pyspark.sql.types import DataType, IntegralType, StringType
 
 BROADCAST_KEYS_SETTING = "spark.tillhouse.broadcastKeys"
 DEFAULT_BROADCAST_KEYS = 4_000_000
@@ -39,16 +39,16 @@ def lookup(
     """
     keys = [on] if isinstance(on, str) else list(on)
     renamed = {key: f"_lookup_{key}" for key in keys}
-    conditions = []
-    for key in keys:
-        data_type = rows.schema[key].dataType
-        left, right = _equivalent(key, data_type), _equivalent(renamed[key], data_type)
-        conditions.append(left.eqNullSafe(right) if nulls_match else left == right)
+    sides = [(F.col(key), F.col(renamed[key])) for key in keys]
+    sides[0] = tuple(_equivalent(side, rows.schema[keys[0]].dataType) for side in sides[0])
+    conditions = [left.eqNullSafe(right) if nulls_match else left == right for left, right in sides]
     return rows.join(table.withColumnsRenamed(renamed), conditions, how).drop(*renamed.values())
 
 
-def _equivalent(key: str, data_type: DataType) -> Column:
-    """A one-to-one function of the key that is null exactly where the key is."""
+def _equivalent(key: Column, data_type: DataType) -> Column:
+    """A cheap one-to-one function of the key that is null exactly where the key is."""
     if isinstance(data_type, IntegralType):
         return F.bitwise_not(key)
-    return F.when(F.isnotnull(key), F.array(key))
+    if isinstance(data_type, StringType):
+        return key.cast("binary")
+    return F.when(key.isNotNull(), F.struct(key.alias("key")))

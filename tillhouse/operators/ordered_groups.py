@@ -21,7 +21,7 @@ from pyspark.sql.types import ArrayType
 from tillhouse.functions.columns import ColumnOrName, as_column
 
 SLICE_ROWS_SETTING = "spark.tillhouse.sliceRows"
-DEFAULT_SLICE_ROWS = 100_000
+DEFAULT_SLICE_ROWS = 50_000
 
 # Cut rows become literals of the plan. Beyond this many, slices grow instead.
 MAX_CUTS = 65_535

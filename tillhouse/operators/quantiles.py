@@ -1,34 +1,57 @@
 """Exact quantiles per group. Spark's `percentile` would hold a whole group in one task's memory."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillhouse.operators.frames import materialize
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.ordered_groups import OrderedGroups
 
+# Bins are about 1% wide, so even the whole range of doubles makes a bounded number of them.
+_BINS_PER_LOG_UNIT = 100
 
-def exact_quantiles(
-    rows: DataFrame, key: str, value: str, row_id: str, fractions: Mapping[str, float]
-) -> DataFrame:
-    """One row per `key` with a linearly interpolated quantile of `value` for each named fraction.
 
-    Null values are skipped. `row_id` tells rows with equal values apart. The rows are read several
-    times, so pass a scan or a materialized table.
+def exact_quantiles(rows: DataFrame, keys: Sequence[str], value: str, fractions: Mapping[str, float]) -> DataFrame:
+    """One row per group with a linearly interpolated quantile of `value` for each named fraction.
+
+    The rows are never sorted. A histogram tells which bins hold the wanted ranks, and only the
+    distinct values of those bins are ranked. Null values are skipped. The rows are read twice, so
+    pass a scan or a materialized table.
     """
-    rows = rows.where(F.isnotnull(value)).select(key, value, row_id)
-    ranked = OrderedGroups(rows, [key], [value, row_id]).with_running_totals(_rank=F.lit(1))
-    sizes = rows.groupBy(key).agg(F.count("*").alias("_size"))
-
-    def quantile(fraction: float) -> Column:
-        position = fraction * (F.col("_size") - 1)
-        below = F.max(F.when(F.col("_rank") - 1 == F.floor(position), F.col(value))).cast("double")
-        above = F.max(F.when(F.col("_rank") - 1 == F.ceil(position), F.col(value))).cast("double")
+    log_bin = F.floor(F.signum(value) * F.log1p(F.abs(value)) * _BINS_PER_LOG_UNIT)
+    binned = rows.where(F.isnotnull(value)).select(*keys, value, log_bin.alias("_bin"))
+
+    positions = {name: fraction * (F.col("_size") - 1) for name, fraction in fractions.items()}
+    ranks = [nearest(position) for position in positions.values() for nearest in (F.floor, F.ceil)]
+    group = Window.partitionBy(*keys)
+    wanted_bins = (
+        binned.groupBy(*keys, "_bin")
+        .count()
+        .withColumn("_size", F.sum("count").over(group))
+        .withColumn("_before", F.sum("count").over(group.orderBy("_bin")) - F.col("count"))
+        .where(reduce(or_, ((rank - F.col("_before")).between(0, F.col("count") - 1) for rank in ranks)))
+        .drop("count")
+    )
+    values = materialize(
+        lookup(binned, wanted_bins, ["_bin", *keys], "inner", nulls_match=True)
+        .groupBy(*wanted_bins.columns, value)
+        .count()
+    )
+
+    def value_at(rank: Column) -> Column:
+        return F.min(F.when(F.col("_before") + F.col("_through") > rank, F.col(value))).cast("double")
+
+    def quantile(position: Column) -> Column:
+        below, above = value_at(F.floor(position)), value_at(F.ceil(position))
         return below + (above - below) * F.max(position - F.floor(position))
 
     return (
-        lookup(ranked, sizes, key, "inner", nulls_match=True)
-        .groupBy(key)
-        .agg(*(quantile(fraction).alias(name) for name, fraction in fractions.items()))
+        OrderedGroups(values, ["_bin", *keys], [value])
+        .with_running_totals(_through="count")
+        .groupBy(*keys)
+        .agg(*(quantile(position).alias(name) for name, position in positions.items()))
     )

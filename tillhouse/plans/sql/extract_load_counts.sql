@@ -17,7 +17,8 @@ FROM (
     UNION ALL SELECT 'raw_suppliers', NULL, false FROM raw_suppliers
     UNION ALL SELECT 'raw_products', NULL, category_id NOT IN (FROM categories) OR supplier_id NOT IN (FROM suppliers)
         FROM raw_products
-    UNION ALL SELECT 'raw_customers', if(email NOT NULL AND id > min(id) OVER (PARTITION BY email), 'email', NULL), false
+    UNION ALL SELECT
+        'raw_customers', if(email NOT NULL AND id > min(id) OVER (PARTITION BY email), 'email', NULL), false
         FROM raw_customers
     UNION ALL SELECT 'raw_orders', NULL, customer_id NOT IN (FROM customers) FROM raw_orders
     UNION ALL SELECT 'raw_order_items', NULL, order_id NOT IN (FROM order_ids) OR product_id NOT IN (FROM products)

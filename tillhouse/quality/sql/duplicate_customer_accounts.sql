@@ -7,7 +7,8 @@ SELECT
     (sum(own_orders) OVER (PARTITION BY email_key))::BIGINT AS group_orders
 FROM (
     SELECT
-        *, lower(trim(email, ' ')) AS email_key, (SELECT count(*) FROM raw_orders WHERE customer_id = c.id) AS own_orders
+        *, lower(trim(email, ' ')) AS email_key,
+        (SELECT count(*) FROM raw_orders WHERE customer_id = c.id) AS own_orders
     FROM raw_customers c
 )
 WHERE email_key <> ''

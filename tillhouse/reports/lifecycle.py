@@ -81,24 +81,20 @@ def order_funnel_by_channel(spark: SparkSession, source: Source) -> DataFrame:
 def event_transition_times(spark: SparkSession, source: Source) -> DataFrame:
     """Which event types follow each other, and the mean, exact median and 90th percentile of the wait."""
     events = traceable(read_shop(spark, source).order_events)
+    step = ["previous_event_type", "event_type"]
     transitions = materialize(
         timelines(events)
         .with_previous()
         .where(F.isnotnull("previous_event_timestamp"))
-        .select(
-            F.struct("previous_event_type", "event_type").alias("step"),
-            "order_id",
-            "event_id",
-            hours_between("previous_event_timestamp", "event_timestamp").alias("hours"),
-        )
+        .select(*step, "order_id", hours_between("previous_event_timestamp", "event_timestamp").alias("hours"))
     )
-    summary = transitions.groupBy("step").agg(
+    summary = transitions.groupBy(*step).agg(
         F.count("*").alias("transitions"),
         F.count_distinct("order_id").alias("orders_count"),
         F.avg("hours").alias("avg_hours"),
     )
-    quantiles = exact_quantiles(transitions, "step", "hours", "event_id", {"median_hours": 0.5, "p90_hours": 0.9})
-    return summary.join(quantiles, "step").select("step.*", "*").drop("step")
+    quantiles = exact_quantiles(transitions, step, "hours", {"median_hours": 0.5, "p90_hours": 0.9})
+    return lookup(summary, quantiles, step, nulls_match=True)
 
 
 def carrier_delivery_times(spark: SparkSession, source: Source) -> DataFrame:

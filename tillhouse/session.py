@@ -19,6 +19,15 @@ SESSION_CONFIG = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Rows that share a hot key compress well, so their partition looks smaller than it is.
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "128m",
+    # Loads and stream batches repeat the same plans. Keep their compiled code, and share it with the
+    # session copies that streams run in.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Recording a call site for every column expression slows down the building of plans.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 

@@ -20,12 +20,12 @@ def start_event_fact(
     """Keep `marts.fct_order_events` current, linking each event to its predecessor across batches.
 
     An event that arrives after its successor corrects the successor's stored link. Orders,
-    customers and lines are looked up in `shop`.
+    customers and lines are looked up in `shop` as it is at each batch.
     """
     fact = warehouse.mart(EVENT_FACT)
 
     def merge(events: DataFrame, _: int) -> None:
-        merge_events(fact, events.distinct(), shop)
+        merge_events(fact, events.distinct(), shop.reopened())
 
     return start_batches(stage(raw_events, "stg_order_events"), fact, merge, every)
 

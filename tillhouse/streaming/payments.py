@@ -38,8 +38,9 @@ def start_daily_collections(
         # Adding twice would double the money, so the batch's number is committed with the totals.
         if batch <= table.note("last_batch", -1):
             return
-        payments = lookup(payments, shop.orders.select("order_id", "customer_id"), "order_id")
-        payments = lookup(payments, shop.customers.select("customer_id", "country"), "customer_id")
+        current = shop.reopened()
+        payments = lookup(payments, current.orders.select("order_id", "customer_id"), "order_id")
+        payments = lookup(payments, current.customers.select("customer_id", "country"), "customer_id")
         totals = add_up(
             payments.selectExpr("date(paid_at) AS payment_date", "country", "1 AS payment_count", "amount AS collected")
         )

@@ -5,10 +5,11 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from tillhouse.operators import scratch_scope
 from tillhouse.session import configured
 from tillhouse.warehouse import StoredTable
 
-# Without a watermark, state grows with the number of keys, so it must not live on the heap.
+# Without a watermark, state grows with the number of keys, so by default it is kept off the heap.
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -24,15 +25,21 @@ def start_batches(
 
     After a stop Spark repeats the unfinished batch, so applying a batch twice must do no harm.
     """
+
+    def apply_and_tidy(rows: DataFrame, batch: int) -> None:
+        with scratch_scope():
+            apply_batch(rows, batch)
+
     if table.exists():
         table.publish()
     writer = (
         stream.writeStream.outputMode("update")
-        .foreachBatch(apply_batch)
+        .foreachBatch(apply_and_tidy)
         .option("checkpointLocation", table.stream_checkpoint())
         .trigger(**({"processingTime": every} if every else {"availableNow": True}))
     )
-    with configured(stream.sparkSession, _STATE_ON_DISK):
+    spark = stream.sparkSession
+    with configured(spark, {key: spark.conf.get(key, value) for key, value in _STATE_ON_DISK.items()}):
         return writer.start()
 
 

@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillhouse.folders import Folder
-from tillhouse.operators import union_all
 from tillhouse.warehouse import catalog
 
 # When this many change sets have piled up they are merged into one, or into the base if they hold
@@ -73,19 +72,18 @@ class StoredTable:
                 that by itself only for plain predicates.
         """
         version = self._built()
-        base = keep(self._read_folder(version.base, version.columns))
+        base = keep(self._read(version.columns, version.base))
         if not version.change_sets:
             return base
         changed_keys = self._all_changes(version).select(*(F.col(name).alias(f"_new_{name}") for name in version.key))
         same_key = [F.col(name).eqNullSafe(F.col(f"_new_{name}")) for name in version.key]
-        new_rows = self._latest_changes(version).where(~F.col("_removed")).drop("_removed")
+        new_rows = self._latest_changes(version).where(~F.col("_removed")).drop("_removed", "_turn")
         return base.join(changed_keys, same_key, "left_anti").union(keep(new_rows))
 
     def written_rows(self) -> int:
         """An upper bound on the number of rows, from file footers alone: replaced rows still count."""
         version = self._built()
-        parts = [version.base, *version.change_sets]
-        return union_all(self._read_folder(part, version.columns) for part in parts).count()
+        return self._read(version.columns, version.base, *version.change_sets).count()
 
     def replace(self, rows: DataFrame, **notes: Any) -> DataFrame:
         """Replace the whole table, and its notes, and return the stored rows."""
@@ -93,7 +91,7 @@ class StoredTable:
         columns = rows.schema.toNullable().toDDL()
         base = self._write(rows, "base")
         self._commit(Version(version.number, version.drops, columns, base=base, notes=notes))
-        return self._read_folder(base, columns)
+        return self._read(columns, base)
 
     def upsert(self, rows: DataFrame, key: Sequence[str], remove: Column | None = None, **notes: Any) -> None:
         """Replace or insert `rows`, which hold each key once. A null in a key is a value like any other.
@@ -111,7 +109,8 @@ class StoredTable:
             raise ValueError(f"{self.name} is keyed by {version.key}, not {list(key)}")
         if len(version.change_sets) >= MAX_CHANGE_SETS:
             version = self._consolidated(version)
-        change_sets = [*version.change_sets, self._write(rows.withColumn("_removed", removed), "changes")]
+        changes = rows.withColumns({"_removed": removed, "_turn": F.lit(version.number)})
+        change_sets = [*version.change_sets, self._write(changes, "changes")]
         self._commit(replace(version, key=list(key), change_sets=change_sets, notes=version.notes | notes))
 
     def compact(self) -> None:
@@ -171,14 +170,11 @@ class StoredTable:
         rows.write.parquet(f"{self.folder}/{part}")
         return part
 
-    def _read_folder(self, part: str, columns: str) -> DataFrame:
-        return self.spark.read.schema(columns).parquet(f"{self.folder}/{part}")
+    def _read(self, columns: str, *parts: str) -> DataFrame:
+        return self.spark.read.schema(columns).parquet(*(f"{self.folder}/{part}" for part in parts))
 
     def _all_changes(self, version: Version) -> DataFrame:
-        return union_all(
-            self._read_folder(part, f"{version.columns}, _removed boolean").withColumn("_turn", F.lit(turn))
-            for turn, part in enumerate(version.change_sets)
-        )
+        return self._read(f"{version.columns}, _removed boolean, _turn int", *version.change_sets)
 
     def _latest_changes(self, version: Version) -> DataFrame:
         """Each changed key's row from the last change set that has it."""
@@ -186,25 +182,22 @@ class StoredTable:
         if len(version.change_sets) > 1:
             recency = F.row_number().over(Window.partitionBy(*version.key).orderBy(F.desc("_turn")))
             changes = changes.withColumn("_recency", recency).where(F.col("_recency") == 1)
-        return changes.drop("_turn", "_recency")
+        return changes.drop("_recency")
 
     def _consolidated(self, version: Version) -> Version:
         """The same rows with at most one change set."""
-        base_rows = self._read_folder(version.base, version.columns).count()
+        base_rows = self._read(version.columns, version.base).count()
         if self._all_changes(version).count() > MAX_CHANGED_SHARE * base_rows:
             return replace(version, base=self._write(self.read(), "base"), change_sets=[])
         return replace(version, change_sets=[self._write(self._latest_changes(version), "changes")])
 
     def _view_of(self, version: Version) -> str:
         """`read` as the SQL text that the catalog needs."""
-        changes = " UNION ALL ".join(
-            f"SELECT *, {turn} AS _turn FROM parquet.`{self.folder}/{part}`"
-            for turn, part in enumerate(version.change_sets)
-        )
+        changes = f"parquet.`{self.folder}/{{{','.join(version.change_sets)}}}`"
         same_key = " AND ".join(f"base.{name} <=> changes.{name}" for name in version.key)
         recency = f"row_number() OVER (PARTITION BY {', '.join(version.key)} ORDER BY _turn DESC)"
         return f"""
-            WITH changes AS ({changes})
+            WITH changes AS (SELECT * FROM {changes})
             SELECT * FROM parquet.`{self.folder}/{version.base}` AS base LEFT ANTI JOIN changes ON {same_key}
             UNION ALL
             SELECT * EXCEPT (_removed, _turn, _recency) FROM (SELECT *, {recency} AS _recency FROM changes)
