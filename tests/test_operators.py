@@ -13,10 +13,11 @@ from pyspark.sql import functions as F
 
 from tests.comparing import assert_same_rows, sorted_rows
 from tillhouse.folders import Folder
-from tillhouse.operators import OrderedGroups, lookup, materialize, scratch_scope
+from tillhouse.operators import OrderedGroups, lookup, materialize, narrowed, scratch_scope
 from tillhouse.operators.baskets import Baskets
 from tillhouse.operators.components import connected_components
 from tillhouse.operators.hierarchy import ancestor_paths
+from tillhouse.operators.joins import BROADCAST_KEYS_SETTING
 from tillhouse.operators.quantiles import exact_quantiles
 from tillhouse.session import configured, new_shared_folder
 
@@ -66,6 +67,13 @@ class TestLookup:
         assert "skew=true" in plan_of(result, capsys)
 
 
+def test_a_table_is_narrowed_only_by_keys_that_may_be_broadcast(spark, skewed):
+    batch = frame(spark, [(3,), (3,), (None,)], "id")
+    assert narrowed(skewed, batch, "id", size=3).count() == 1
+    with configured(spark, {BROADCAST_KEYS_SETTING: "2"}):
+        assert narrowed(skewed, batch, "id", size=3) is skewed
+
+
 class TestOrderedGroups:
     @pytest.mark.parametrize("keys", [["key"], []])
     def test_previous_rows_equal_a_plain_window(self, skewed, as_if_large, keys):

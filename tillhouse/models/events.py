@@ -7,7 +7,7 @@ from tillhouse.functions import chronological, hours_between, latest, money
 from tillhouse.models.codes import EVENT_SEQUENCE, event_is
 from tillhouse.models.orders import line_totals
 from tillhouse.models.staging import Shop
-from tillhouse.operators import OrderedGroups, lookup
+from tillhouse.operators import OrderedGroups, lookup, narrowed
 
 # What the log says about an event, and what the fact copies from the event before it.
 LOGGED_COLUMNS = ("order_id", "event_type", "event_timestamp", "event_data")
@@ -40,18 +40,16 @@ def latest_versions(loads: DataFrame, event_id: str = "event_id") -> DataFrame:
     return loads.groupBy(event_id).agg(version.alias("version")).select("version.*")
 
 
-def order_context(shop: Shop, only_for: DataFrame | None = None) -> DataFrame:
-    """What the fact shows about each order id. Lines have a total even if their order is missing.
+def order_context(shop: Shop) -> DataFrame:
+    """What the fact shows about each order id. Lines have a total even if their order is missing."""
+    return _context(shop.orders, shop.customers, shop.order_items)
 
-    With `only_for`, a broadcast frame with an `order_id`, other orders are dropped while scanning,
-    which keeps a small load from shuffling all orders and lines.
-    """
-    orders = shop.orders.select("order_id", "customer_id", "order_status", "order_date")
-    lines = shop.order_items
-    if only_for is not None:
-        orders, lines = (rows.join(only_for, "order_id", "left_semi") for rows in (orders, lines))
-    with_customer = lookup(orders, shop.customers.select("customer_id", "full_name", "email"), "customer_id")
-    return with_customer.join(line_totals(lines).select("order_id", "order_total"), "order_id", "full")
+
+def order_context_for(shop: Shop, load: DataFrame, size: int) -> DataFrame:
+    """`order_context` for at least the order ids in a load of at most `size` rows."""
+    orders = narrowed(shop.orders, load, "order_id", size)
+    customers = narrowed(shop.customers, orders, "customer_id", size)
+    return _context(orders, customers, narrowed(shop.order_items, load, "order_id", size))
 
 
 def event_fact(events: DataFrame, context: DataFrame, size: int | None = None) -> DataFrame:
@@ -66,7 +64,7 @@ def whole_event_fact(shop: Shop) -> DataFrame:
 
 def fact_columns(linked_events: DataFrame) -> DataFrame:
     """Shape events that have their link and their order's context into rows of the fact."""
-    sequence = F.coalesce(*(F.when(event_is(name), step) for name, step in EVENT_SEQUENCE.items()), F.lit(0))
+    steps = " ".join(f"WHEN '{name}' THEN {step}" for name, step in EVENT_SEQUENCE.items())
     return linked_events.select(
         "event_id",
         *LOGGED_COLUMNS,
@@ -76,9 +74,15 @@ def fact_columns(linked_events: DataFrame) -> DataFrame:
         F.col("order_status").alias("current_order_status"),
         "order_date",
         money("order_total").alias("order_total"),
-        sequence.alias("event_sequence"),
+        F.expr(f"CASE event_type {steps} ELSE 0 END").alias("event_sequence"),
         event_is("cancelled", "refunded").alias("is_terminal_negative"),
         event_is("delivered").alias("is_successful_completion"),
         *LINK_COLUMNS,
         hours_between("previous_event_timestamp", "event_timestamp").alias("hours_since_previous_event"),
     )
+
+
+def _context(orders: DataFrame, customers: DataFrame, lines: DataFrame) -> DataFrame:
+    headers = orders.select("order_id", "customer_id", "order_status", "order_date")
+    with_customer = lookup(headers, customers.select("customer_id", "full_name", "email"), "customer_id")
+    return with_customer.join(line_totals(lines).select("order_id", "order_total"), "order_id", "full")

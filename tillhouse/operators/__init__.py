@@ -1,7 +1,16 @@
 """DataFrame operators that know nothing about the shop and stay parallel when one key dominates."""
 
 from tillhouse.operators.frames import materialize, scratch_scope, spread, union_all
-from tillhouse.operators.joins import can_broadcast, lookup
+from tillhouse.operators.joins import can_broadcast, lookup, narrowed
 from tillhouse.operators.ordered_groups import OrderedGroups
 
-__all__ = ["OrderedGroups", "can_broadcast", "lookup", "materialize", "scratch_scope", "spread", "union_all"]
+__all__ = [
+    "OrderedGroups",
+    "can_broadcast",
+    "lookup",
+    "materialize",
+    "narrowed",
+    "scratch_scope",
+    "spread",
+    "union_all",
+]

@@ -1,4 +1,4 @@
-"""A many-to-one join that survives hot keys, and the limit for explicit broadcasts."""
+"""A many-to-one join that survives hot keys, and size-checked broadcasts of keys."""
 
 from collections.abc import Sequence
 
@@ -15,6 +15,17 @@ def can_broadcast(spark: SparkSession, keys: int) -> bool:
     return keys <= int(spark.conf.get(BROADCAST_KEYS_SETTING, str(DEFAULT_BROADCAST_KEYS)))
 
 
+def narrowed(table: DataFrame, rows: DataFrame, key: str, size: int) -> DataFrame:
+    """Cut a large table down, while scanning it, to the keys that at most `size` rows will look up.
+
+    A left join can't broadcast its left side, so even a tiny batch would shuffle the whole table.
+    If the rows are too many to broadcast, the table is returned as it is.
+    """
+    if not can_broadcast(rows.sparkSession, size):
+        return table
+    return table.join(F.broadcast(rows.select(F.col(key).alias("_wanted"))), F.col(key) == F.col("_wanted"), "semi")
+
+
 def lookup(
     rows: DataFrame,
     table: DataFrame,

@@ -147,8 +147,7 @@ def _suspect_cells(relations: Relations, checks: Sequence[Check], value_type: st
     """`row_id`, `check` and `value` of each suspect. A check travels as its index in `checks`."""
 
     def cell(check: Check) -> Column:
-        value = F.col(check.column).cast(value_type)
-        return F.struct(F.lit(checks.index(check)).alias("check"), value.alias("value"))
+        return F.expr(f"named_struct('check', {checks.index(check)}, 'value', CAST(`{check.column}` AS {value_type}))")
 
     def scan(relation: str, own: list[Check]) -> DataFrame:
         if len(own) == 1:

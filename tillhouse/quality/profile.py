@@ -1,42 +1,53 @@
 """Column profiles, each from one pass over its table."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.functions.sketches import HLL_BITS, merge_group
 from tillhouse.models.staging import Source, read_shop
 from tillhouse.operators import union_all
 from tillhouse.sources.schemas import RAW_SCHEMAS
 
-# 2**14 HyperLogLog registers: a standard error of 0.8% in at most 16 kB.
-_SKETCH_BITS = 14
 
+def null_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """One row per `table_name` and `column_name`, with `row_count` and `null_count`."""
 
-def column_profile(tables: Mapping[str, DataFrame], **measures: Callable[[str], Column]) -> DataFrame:
-    """One row per table and column, with `row_count`, `null_count` and any further measures."""
+    def profile(name: str, rows: DataFrame) -> DataFrame:
+        cells = ", ".join(f"('{column}', count(*), count(*) - count({column}))" for column in rows.columns)
+        return rows.agg(F.lit(name).alias("table_name"), F.expr(f"array({cells}) AS cells"))
 
-    def profile(column: str) -> Column:
-        return F.struct(
-            F.lit(column).alias("column_name"),
-            F.count("*").alias("row_count"),
-            F.count_if(F.isnull(column)).alias("null_count"),
-            *(measure(column).alias(name) for name, measure in measures.items()),
-        )
-
-    return union_all(
-        rows.agg(F.lit(name).alias("table_name"), F.array(*map(profile, rows.columns)).alias("columns"))
-        for name, rows in tables.items()
-    ).select("table_name", F.inline("columns"))
+    profiles = union_all(profile(name, rows) for name, rows in tables.items())
+    return profiles.selectExpr("table_name", "inline(cells) AS (column_name, row_count, null_count)")
 
 
 def approx_column_profile(spark: SparkSession, source: Source) -> DataFrame:
     """Rows, nulls and an estimate of the distinct values of every column of the ten raw tables."""
     shop = read_shop(spark, source)
-    return column_profile({table: shop.raw(table) for table in RAW_SCHEMAS}, approx_distinct=_distinct_values)
+    tables = {name: shop.raw(name) for name in RAW_SCHEMAS}
+    # An empty table has no partial profile, yet its columns must be listed.
+    listed = ", ".join(f"('{name}', '{column}')" for name, rows in tables.items() for column in rows.columns)
+    return (
+        union_all(_partial_profiles(name, rows) for name, rows in tables.items())
+        .unionByName(spark.sql(f"VALUES {listed} AS listed (table_name, column_name)"), allowMissingColumns=True)
+        .groupBy("table_name", "column_name")
+        .agg(
+            F.zeroifnull(F.sum("row_count")).alias("row_count"),
+            F.zeroifnull(F.sum("null_count")).alias("null_count"),
+            F.hll_sketch_estimate(F.hll_union_agg("sketch", allowDifferentLgConfigK=True)).alias("approx_distinct"),
+        )
+    )
+
 
+def _partial_profiles(name: str, rows: DataFrame) -> DataFrame:
+    def cell(column: str) -> str:
+        # Hashing lets the sketch take any type, and count empty text, which it would otherwise ignore.
+        sketch = f"hll_sketch_agg(if({column} IS NULL, NULL, xxhash64({column})), {HLL_BITS})"
+        return f"('{name}', '{column}', count(*), count(*) - count({column}), {sketch})"
 
-def _distinct_values(column: str) -> Column:
-    # Hashing lets the sketch take any type, and count empty text, which it would otherwise ignore.
-    hashed = F.when(F.isnotnull(column), F.xxhash64(column))
-    return F.hll_sketch_estimate(F.hll_sketch_agg(hashed, _SKETCH_BITS))
+    return (
+        rows.groupBy(merge_group())
+        .agg(F.expr(f"array({', '.join(map(cell, rows.columns))}) AS cells"))
+        .selectExpr("inline(cells) AS (table_name, column_name, row_count, null_count, sketch)")
+    )

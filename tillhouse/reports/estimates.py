@@ -7,21 +7,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions import month_of
+from tillhouse.functions.sketches import HLL_BITS, merge_group
 from tillhouse.models.orders import sales
 from tillhouse.models.staging import Source, read_shop
 from tillhouse.reports.customers import attributable
 from tillhouse.settings import DEFAULTS, Settings
 from tillhouse.warehouse import Warehouse
 
-# 2**14 HyperLogLog registers: a standard error of 0.8% in at most 16 kB.
-_SKETCH_BITS = 14
-
 # A quantile's rank is off by at most one part in this many.
 _QUANTILE_ACCURACY = 2_000
 
-# Sketches of this many input partitions are merged together before the final merge.
-_MERGE_FAN_IN = 1_000
-
 
 def approx_unique_customers(
     spark: SparkSession, source: Source, settings: Settings = DEFAULTS, warehouse: Warehouse | None = None
@@ -33,7 +28,7 @@ def approx_unique_customers(
     daily = (
         attributable(sales(read_shop(spark, source), settings))
         .groupBy("order_date")
-        .agg(F.count("*").alias("orders"), F.hll_sketch_agg("customer_id", _SKETCH_BITS).alias("buyers"))
+        .agg(F.count("*").alias("orders"), F.hll_sketch_agg("customer_id", HLL_BITS).alias("buyers"))
     )
     return buyers_by_period((warehouse or Warehouse(spark)).table("summaries", "daily_buyers").replace(daily))
 
@@ -82,7 +77,7 @@ def approx_best_sellers(spark: SparkSession, source: Source, *, min_share: float
     return (
         read_shop(spark, source)
         .order_items.where(F.isnotnull("product_id"))
-        .groupBy(F.floor(F.spark_partition_id() / _MERGE_FAN_IN))
+        .groupBy(merge_group())
         .agg(F.expr(f"approx_top_k_accumulate(product_id, {counters})").alias("sketch"), F.count("*").alias("lines"))
         # Without a grouping key, Spark would try to merge a blank sketch from each empty partition and fail.
         .groupBy(F.lit("all"))

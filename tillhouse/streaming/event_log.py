@@ -1,5 +1,7 @@
 """Streams that maintain one row per event."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -7,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tillhouse.models.events import latest_versions
 from tillhouse.models.marts import EVENT_FACT
 from tillhouse.models.staging import Shop, stage, stage_event_loads
+from tillhouse.operators import narrowed
 from tillhouse.plans.event_loads import merge_events
 from tillhouse.streaming.sinks import start_batches
 from tillhouse.warehouse import Warehouse
@@ -43,8 +46,9 @@ def start_event_log(
         log.replace(shop.order_events.withColumn("load_date", F.lit(None).cast("date")))
 
     def apply_loads(loads: DataFrame, _: int) -> None:
-        # Only rows from earlier loads can stand in the way, and file statistics skip all the others.
-        stored = log.read().where(F.isnotnull("load_date")).selectExpr("event_id AS id", "load_date AS stored_load")
+        stored = log.read(partial(narrowed, rows=loads, key="event_id", size=loads.count()))
+        # Only rows from other loads can stand in the way, and file statistics skip the rest.
+        stored = stored.where(F.isnotnull("load_date")).selectExpr("event_id AS id", "load_date AS stored_load")
         is_superseded = (F.col("event_id") == F.col("id")) & (F.col("load_date") <= F.col("stored_load"))
         log.upsert(latest_versions(loads).join(stored, is_superseded, "left_anti"), ["event_id"])
 

@@ -5,6 +5,7 @@ key, and an order with very many payments would stall one task and swell its sta
 """
 
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tillhouse.functions import money_sum
 from tillhouse.models.codes import payment_is
 from tillhouse.models.staging import Shop, read_shop, stage
-from tillhouse.operators import lookup, materialize
+from tillhouse.operators import lookup, materialize, narrowed
 from tillhouse.sources.parquet import stream_table
 from tillhouse.streaming.sinks import start_batches
 from tillhouse.warehouse import Warehouse
@@ -38,9 +39,10 @@ def start_daily_collections(
         # Adding twice would double the money, so the batch's number is committed with the totals.
         if batch <= table.note("last_batch", -1):
             return
-        current = shop.reopened()
-        payments = lookup(payments, current.orders.select("order_id", "customer_id"), "order_id")
-        payments = lookup(payments, current.customers.select("customer_id", "country"), "customer_id")
+        current, size = shop.reopened(), payments.count()
+        orders = narrowed(current.orders, payments, "order_id", size).select("order_id", "customer_id")
+        customers = narrowed(current.customers, orders, "customer_id", size).select("customer_id", "country")
+        payments = lookup(lookup(payments, orders, "order_id"), customers, "customer_id")
         totals = add_up(
             payments.selectExpr("date(paid_at) AS payment_date", "country", "1 AS payment_count", "amount AS collected")
         )
@@ -78,7 +80,8 @@ def start_order_payment_matches(
         unmatched = arrivals.where(F.isnotnull("payment_id")).select(*payments.columns)
         if awaiting.exists():
             unmatched = unmatched.unionByName(awaiting.read())
-        paired = materialize(lookup(unmatched, seen.read().withColumn("has_order", F.lit(True)), "order_id"))
+        known = seen.read(partial(narrowed, rows=unmatched, key="order_id", size=unmatched.count()))
+        paired = materialize(lookup(unmatched, known.withColumn("has_order", F.lit(True)), "order_id"))
         in_time = paired.where(F.abs(F.col("paid_at") - F.col("ordered_at")) <= within)
         matches.upsert(
             in_time.select("payment_id", "order_id", "customer_id", "amount", "ordered_at", "paid_at"), ["payment_id"]
