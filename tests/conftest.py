@@ -14,6 +14,9 @@ from tillhouse.session import configured
 def spark(tmp_path_factory):
     config = {
         "spark.driver.memory": "4g",
+        # The tests run many tiny queries, for which the optimising compiler costs more than it gains.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.sql.ui.explainMode": "simple",
         "spark.sql.shuffle.partitions": "4",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         "spark.ui.showConsoleProgress": "false",

@@ -119,7 +119,9 @@ def order_fact(shop: Shop, settings: Settings) -> DataFrame:
         F.sum("line_margin").alias("known_margin"),
     )
     orders = with_payments(_with_totals(shop.orders, totals).where(reaches_minimum(settings)), shop)
-    return lookup(orders, shop.payment_methods, "payment_method").select(
+    # Knowing that methods are unique lets Spark skip this join for readers that don't use the labels.
+    methods = shop.payment_methods.dropDuplicates(["payment_method"])
+    return orders.join(methods, "payment_method", "left").select(
         "order_id",
         "customer_id",
         *_HEADER_COLUMNS,

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions import days_between
+from tillhouse.functions import chronological, days_between, earliest
 from tillhouse.models.orders import lines_of
 from tillhouse.models.staging import Shop
 from tillhouse.operators import lookup
@@ -28,13 +28,20 @@ def review_depth(length: Column) -> Column:
     return F.when(length > 500, "detailed").when(length > 100, "moderate").otherwise("brief")
 
 
-def first_purchases(shop: Shop) -> DataFrame:
-    """Each customer and product they have ordered, with the earliest date; any order counts."""
-    return (
+def review_histories(shop: Shop) -> DataFrame:
+    """Each customer and product they reviewed: `first_review_id`, whether it was `purchased`, and when first.
+
+    Any order counts as a purchase, whatever its status or total.
+    """
+    reviewed = shop.reviews.groupBy(*CUSTOMER_AND_PRODUCT).agg(
+        earliest("review_id", chronological("reviewed_at", "review_id")).alias("first_review_id")
+    )
+    purchases = (
         lines_of(shop, shop.orders)
         .groupBy(*CUSTOMER_AND_PRODUCT)
-        .agg(F.min("order_date").alias("first_purchase_date"))
+        .agg(F.lit(True).alias("purchased"), F.min("order_date").alias("first_purchase_date"))
     )
+    return reviewed.join(purchases, CUSTOMER_AND_PRODUCT, "left")
 
 
 def product_names(shop: Shop) -> DataFrame:
@@ -47,7 +54,7 @@ def review_fact(shop: Shop) -> DataFrame:
     """Every review with names, sentiment, promoter group, length band and time since purchase."""
     # The three lookups run on ids alone, so that the long texts are shuffled once at most.
     context = shop.reviews.select("review_id", *CUSTOMER_AND_PRODUCT)
-    context = lookup(context, first_purchases(shop), CUSTOMER_AND_PRODUCT)
+    context = lookup(context, review_histories(shop), CUSTOMER_AND_PRODUCT)
     context = lookup(context, shop.customers.select("customer_id", "full_name"), "customer_id")
     context = lookup(context, product_names(shop), "product_id").drop(*CUSTOMER_AND_PRODUCT)
     length = F.length("review_body")

@@ -8,7 +8,7 @@ from tillhouse.models.codes import event_is, order_is, payment_is
 from tillhouse.models.dates import in_calendar
 from tillhouse.models.events import event_order, traceable
 from tillhouse.models.orders import line_totals, reaches_minimum
-from tillhouse.models.reviews import CUSTOMER_AND_PRODUCT, first_purchases
+from tillhouse.models.reviews import CUSTOMER_AND_PRODUCT, review_histories
 from tillhouse.models.staging import Source, read_shop
 from tillhouse.operators import OrderedGroups, lookup
 from tillhouse.settings import DEFAULTS, Settings
@@ -87,18 +87,13 @@ def review_purchase_audit(spark: SparkSession, source: Source) -> DataFrame:
     same customer's earlier review of the product.
     """
     shop = read_shop(spark, source)
-    history = (
-        shop.reviews.groupBy(*CUSTOMER_AND_PRODUCT)
-        .agg(earliest("review_id", chronological("reviewed_at", "review_id")).alias("first_review_id"))
-        .join(first_purchases(shop).withColumn("purchased", F.lit(True)), CUSTOMER_AND_PRODUCT, "left")
-    )
     findings = F.array(
         F.when(F.col("is_verified_purchase") & F.isnull("purchased"), "verified_without_purchase"),
         F.when(F.col("reviewed_at").cast("date") < F.col("first_purchase_date"), "before_purchase"),
         F.when(F.col("review_id") != F.col("first_review_id"), "repeat"),
     )
     return (
-        lookup(shop.reviews, history, CUSTOMER_AND_PRODUCT)
+        lookup(shop.reviews, review_histories(shop), CUSTOMER_AND_PRODUCT)
         .select("review_id", F.explode(findings).alias("finding"), *CUSTOMER_AND_PRODUCT)
         .where(F.isnotnull("finding"))
     )
