@@ -6,9 +6,9 @@ WITH
     customers AS (SELECT id FROM raw_customers),
     order_ids AS (SELECT id FROM raw_orders)
 SELECT
-    table_name,
-    count(*) AS rows_read,
-    count(*) FILTER (broken_rule IS NULL AND is_orphan IS NOT TRUE) AS rows_loaded,
+    listed.table_name,
+    count(judged.table_name) AS rows_read,
+    count(judged.table_name) FILTER (broken_rule IS NULL AND is_orphan IS NOT TRUE) AS rows_loaded,
     count(*) FILTER (broken_rule = 'rating') AS bad_rating,
     count(*) FILTER (broken_rule = 'email') AS duplicate_email,
     count(*) FILTER (broken_rule IS NULL AND is_orphan) AS missing_parent
@@ -31,4 +31,8 @@ FROM (
         FROM raw_reviews
     UNION ALL SELECT 'raw_order_events', NULL, order_id NOT IN (FROM order_ids) FROM raw_order_events
 ) AS judged (table_name, broken_rule, is_orphan)
-GROUP BY table_name
+RIGHT JOIN unnest([
+    'raw_categories', 'raw_suppliers', 'raw_products', 'raw_customers', 'raw_orders',
+    'raw_order_items', 'raw_payments', 'raw_inventory', 'raw_reviews', 'raw_order_events'
+]) AS listed (table_name) ON listed.table_name = judged.table_name
+GROUP BY listed.table_name
