@@ -51,10 +51,16 @@ def order_return_model(spark: SparkSession, source: Source, settings: Settings =
 
 def _basket_risks(shop: Shop, orders: DataFrame, base_rate: float) -> DataFrame:
     lines = lookup(shop.order_items, orders, "order_id", "inner")
-    lines = lookup(lines, shop.products.select("product_id", "category_id"), "product_id")
+    products = shop.products.select("product_id", "category_id")
+    category_records = (
+        _return_records(lines, "product_id")
+        .join(products, "product_id")
+        .groupBy("category_id")
+        .agg(F.sum("record_size").alias("record_size"), F.sum("record_returns").alias("record_returns"))
+    )
     risk = _relative_risk(base_rate, _CATEGORY_PRIOR)
     return (
-        lookup(lines, _return_records(lines, "category_id"), "category_id")
+        lookup(lines, lookup(products, category_records, "category_id"), "product_id")
         .groupBy("order_id")
         .agg(
             F.avg(risk).alias("mean_category_risk"),
