@@ -26,6 +26,10 @@ class Folder:
         names = (entry.getPath().getName() for entry in self._fs.listStatus(self._path))
         return sorted(name for name in names if not name.startswith((".", "_")))
 
+    def size(self) -> int:
+        """The bytes of all files below the path."""
+        return self._fs.getContentSummary(self._path).getLength()
+
     def has(self, name: str) -> bool:
         return self._fs.exists(self._hadoop_path(self._path, name))
 

@@ -1,6 +1,6 @@
 """DataFrame operators that know nothing about the shop and stay parallel when one key dominates."""
 
-from tillhouse.operators.frames import materialize, scratch_scope, spread, union_all
+from tillhouse.operators.frames import materialize, materialize_result, scratch_scope, spread, union_all
 from tillhouse.operators.joins import can_broadcast, lookup, narrowed
 from tillhouse.operators.ordered_groups import OrderedGroups
 
@@ -9,6 +9,7 @@ __all__ = [
     "can_broadcast",
     "lookup",
     "materialize",
+    "materialize_result",
     "narrowed",
     "scratch_scope",
     "spread",

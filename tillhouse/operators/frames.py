@@ -1,11 +1,11 @@
 """Combining DataFrames, spreading them and cutting their lineage."""
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.folders import ScratchFolder
 
@@ -30,11 +30,18 @@ def materialize(rows: DataFrame) -> DataFrame:
     which Spark checks before it broadcasts, and readers can skip columns. The table is removed at
     the end of the enclosing `scratch_scope`, or else of the application.
     """
-    folder = ScratchFolder(rows.sparkSession)
+    return materialize_result(rows.sparkSession, lambda: rows)
+
+
+def materialize_result(spark: SparkSession, job: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize what `job` returns, and remove the tables that it materialized on the way there."""
+    folder = ScratchFolder(spark)
     if (scope := _scope.get()) is not None:
         scope.append(folder)
-    rows.write.parquet(f"{folder.uri}/rows")
-    return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder.uri}/rows")
+    with scratch_scope():
+        rows = job()
+        rows.write.parquet(f"{folder.uri}/rows")
+    return spark.read.schema(rows.schema).parquet(f"{folder.uri}/rows")
 
 
 @contextmanager

@@ -48,6 +48,9 @@ class OrderedGroups:
         order: Ascending sort keys, nulls first, that no two rows of a group share.
         carry: The columns that `with_previous` copies from the preceding row.
         size: About how many rows there are, if known. It saves a pass, or all sampling if they are few.
+        outline: The same rows with only the columns named here and summed later. If given, it is read
+            in place of `rows` for everything but the result, so `rows` may be wide or costly.
+        slice_rows: Rows per slice, where they are so wide that the session's setting is too many.
     """
 
     def __init__(
@@ -57,7 +60,10 @@ class OrderedGroups:
         order: Sequence[ColumnOrName],
         carry: Sequence[str] = (),
         size: int | None = None,
+        outline: DataFrame | None = None,
+        slice_rows: int | None = None,
     ) -> None:
+        outline = rows if outline is None else outline
         self._keys = list(keys)
         self._order = [as_column(key) for key in order]
         self._carry = list(carry)
@@ -65,10 +71,11 @@ class OrderedGroups:
         self._position = F.struct(
             self._group.alias("group"), *(key.alias(f"sort_{n}") for n, key in enumerate(self._order))
         )
-        candidates = rows.select(self._position.alias("position"), *carry)
+        candidates = outline.select(self._position.alias("position"), *carry)
         self._cuts_type = ArrayType(candidates.schema)
-        self._cuts = _choose_cuts(candidates, size)
+        self._cuts = _choose_cuts(candidates, size, slice_rows)
         self._rows = self._sliced(rows)
+        self._outline = self._rows if outline is rows else self._sliced(outline)
 
     def with_previous(self) -> DataFrame:
         """Add `previous_<name>` for each carried column; null on the first row of a group."""
@@ -140,7 +147,7 @@ class OrderedGroups:
         """For each slice that follows a cut, its group's totals through that cut."""
         through_cut = Window.partitionBy(*self._keys).orderBy(_CUTS_BELOW)
         return (
-            self._rows.where(self._in_own_group(F.col(_CUTS_BELOW)))
+            self._outline.where(self._in_own_group(F.col(_CUTS_BELOW)))
             .groupBy(*self._keys, _CUTS_BELOW)
             .agg(*(F.sum(amount).alias(name) for name, amount in amounts.items()))
             .select(
@@ -150,9 +157,10 @@ class OrderedGroups:
         )
 
 
-def _choose_cuts(candidates: DataFrame, size: int | None) -> list[str]:
+def _choose_cuts(candidates: DataFrame, size: int | None, most_rows: int | None) -> list[str]:
     """At most MAX_CUTS rows, evenly spaced inside the large groups, ascending, as JSON."""
     slice_rows = int(candidates.sparkSession.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
+    slice_rows = min(slice_rows, most_rows or slice_rows)
     stride = ceil(slice_rows / _SAMPLES_PER_SLICE)
     draw = F.xxhash64("position")
     if size is None:
