@@ -101,8 +101,10 @@ class JaccardJoin:
         cells = stored(self._across_blocks(_with_labels(lookup(self._members, split, "tile", "left_semi"), labels)))
         if cells.isEmpty():
             return labels
-        merges = connected_components(self._compare(cells).select("doc_id", "other_id")).toDF("component", "into")
-        return lookup(labels, merges, "component").select("node", F.coalesce("into", "component").alias("component"))
+        merges = stored(connected_components(self._compare(cells).select("doc_id", "other_id")))
+        relabelled = lookup(labels, merges.toDF("component", "into"), "component")
+        first_linked_now = merges.join(labels, "node", "left_anti")
+        return relabelled.select("node", F.coalesce("into", "component").alias("component")).union(first_linked_now)
 
     def _blocks_for(self, counted: Column) -> Column:
         load = F.sum(F.when(counted, F.col("n_shingles") + _MEMBER_LOAD).otherwise(0))
