@@ -25,6 +25,9 @@ from tillhouse.operators import scratch_scope
 MAX_EXAMPLES = 30_000
 MAX_FEATURES = 2_048
 
+# Below one half, because training on a toxic document costs more than losing a harmless one.
+CUTOFF = 0.3
+
 _STEM_BYTES = 6
 _LENGTH_PRIOR_WORDS = 50
 
@@ -44,8 +47,8 @@ def fit_toxicity(
     *,
     max_examples: int = MAX_EXAMPLES,
     max_features: int = MAX_FEATURES,
-    l1: float = 0.02,
-    l2: float = 0.0002,
+    l1: float = 4e-3,
+    l2: float = 2e-5,
 ) -> ToxicityModel:
     """Learn from `grades`, which gives some documents' `doc_id` a numeric `grade`; the lowest is harmless.
 
@@ -77,7 +80,7 @@ def fit_toxicity(
     return ToxicityModel(features[weights > 0], weights[weights > 0], thresholds, levels)
 
 
-def score_toxicity(docs: DataFrame, model: ToxicityModel, cutoff: float = 0.5) -> DataFrame:
+def score_toxicity(docs: DataFrame, model: ToxicityModel, cutoff: float = CUTOFF) -> DataFrame:
     """Add each row's expected `severity` and median `grade`, and whether it is `toxic`.
 
     That is so if `p_toxic`, the probability of any grade above the lowest, reaches the cutoff and the text
@@ -90,24 +93,25 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, cutoff: float = 0.5) -
     return carried.restore(scored, "severity", "grade", "p_toxic", "toxic")
 
 
-def drop_toxic(docs: DataFrame, model: ToxicityModel, cutoff: float = 0.5) -> DataFrame:
+def drop_toxic(docs: DataFrame, model: ToxicityModel, cutoff: float = CUTOFF) -> DataFrame:
     """The rows that `score_toxicity` doesn't find toxic, unchanged."""
     carried = Carried(docs, "text")
     return carried.restore(score_toxicity(carried.rows, model, cutoff).where(~F.col("toxic")))
 
 
 def _telling_features(sample: DataFrame, limit: int) -> np.ndarray:
-    """The features whose presence goes most clearly with a higher grade, by a test for trend."""
-    examples, mean = sample.agg(F.count("*"), F.avg("grade")).first()
+    """The features whose presence goes most clearly with a grade above the lowest, by their z-score."""
+    harmful = (F.col("grade") > sample.agg(F.min("grade")).first()[0]).cast("int").alias("harmful")
+    examples, rate = sample.agg(F.count("*"), F.zeroifnull(F.avg(harmful))).first()
     present = F.array_distinct(per_block("text", _feature_lists, "array<long>"))
-    holders, excess = F.count("*"), F.sum("grade") - F.count("*") * (mean or 0.0)
-    trends = (
-        sample.select("grade", present.alias("features"))
-        .select("grade", F.explode("features").alias("feature"))
+    holders, excess = F.count("*"), F.sum("harmful") - F.count("*") * rate
+    leanings = (
+        sample.select(harmful, present.alias("features"))
+        .select("harmful", F.explode("features").alias("feature"))
         .groupBy("feature")
-        .agg(holders.alias("holders"), (excess / F.sqrt(holders * (examples + 1 - holders))).alias("trend"))
+        .agg(holders.alias("holders"), (excess / F.sqrt(holders * (examples + 1 - holders))).alias("leaning"))
     )
-    chosen = trends.where("holders > 2 AND trend > 0").orderBy(F.desc("trend"), "feature").limit(limit)
+    chosen = leanings.where("holders > 2 AND leaning > 0").orderBy(F.desc("leaning"), "feature").limit(limit)
     return np.array([row.feature for row in chosen.collect()], np.int64)
 
 
