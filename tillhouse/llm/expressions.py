@@ -2,6 +2,7 @@
 
 import json
 from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -54,16 +55,32 @@ def count_below(ascending: Sequence[int], value: Column) -> Column:
     )
 
 
-def matches(text: Column, pattern: str) -> Column:
-    """The leftmost, non-overlapping matches of a pattern that never matches nothing. A null text has none.
+class Pattern(NamedTuple):
+    """A regular expression that never matches nothing. Texts without the `mark` that all its matches have are skipped."""
 
-    Each has `start` and `end` in code points from 0, its `value`, and the text just `before` and `after`
-    it, as far as the neighbouring match. Offsets add up from the lengths of the matches and of the gaps
-    between them, since seeking to an offset in UTF-8 takes as long as the text is.
+    kind: str
+    regex: str
+    mark: str = ""
+
+
+def matches(text: Column, patterns: Sequence[Pattern]) -> Column:
+    """The leftmost, non-overlapping matches of each pattern in turn.
+
+    Each has `start` and `end` in code points from 0, its `kind` and `value`, and the text just `before` and
+    `after` it, as far as the pattern's neighbouring match. A null text has none. Offsets add up from the
+    lengths of the matches and the gaps between them, since seeking in UTF-8 takes as long as the text is.
     """
     text = F.coalesce(text, F.lit(""))
 
-    def located(values: Column, gaps: Column) -> Column:
+    def searched(pattern: Pattern) -> Column:
+        def with_gaps(values: Column) -> Column:
+            gaps = F.when(F.size(values) > 0, F.split(text, pattern.regex))
+            return F.struct(F.lit(pattern.kind).alias("kind"), values.alias("values"), gaps.alias("gaps"))
+
+        return F.when(text.contains(pattern.mark), bind(F.regexp_extract_all(text, F.lit(pattern.regex), 0), with_gaps))
+
+    def located(search: Column) -> Column:
+        values, gaps = search["values"], search["gaps"]
         lengths = F.transform(values, lambda value, n: F.length(gaps[n]) + F.length(value))
         return bind(
             running(lengths, lambda offset, length: offset + length),
@@ -72,6 +89,7 @@ def matches(text: Column, pattern: str) -> Column:
                 lambda value, n: F.struct(
                     (ends[n + 1] - F.length(value)).alias("start"),
                     ends[n + 1].alias("end"),
+                    search["kind"].alias("kind"),
                     value.alias("value"),
                     F.right(gaps[n], F.lit(CONTEXT_CHARS)).alias("before"),
                     F.left(gaps[n + 1], F.lit(CONTEXT_CHARS)).alias("after"),
@@ -79,10 +97,8 @@ def matches(text: Column, pattern: str) -> Column:
             ),
         )
 
-    return bind(
-        F.regexp_extract_all(text, F.lit(pattern), 0),
-        lambda values: bind(F.when(F.size(values) > 0, F.split(text, pattern)), lambda gaps: located(values, gaps)),
-    )
+    searches = F.array(*map(searched, patterns))
+    return F.flatten(F.transform(F.filter(searches, lambda search: search["gaps"].isNotNull()), located))
 
 
 def merged(spans: Column) -> Column:

@@ -9,7 +9,6 @@ judged on its own whole text, whatever its id. Null and empty texts have no span
 `start`, `end` and `kind`, in code points from 0 with the end left out, sorted by start and then kind.
 """
 
-from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.ml.classification import GBTClassifier, LogisticRegression
@@ -18,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.llm.corpus import Carried, only, stored
-from tillhouse.llm.expressions import bind, matches, replaced, running, total
+from tillhouse.llm.expressions import Pattern, bind, matches, replaced, running, total
 from tillhouse.llm.trees import Cues, feature_array, fit_trees, tree_sums, words_in
 from tillhouse.operators import scratch_scope
 
@@ -26,10 +25,12 @@ KINDS = ("email", "ip", "card", "phone")
 MAX_EXAMPLES = 50_000
 
 # The base patterns. Lookbehinds and possessive repeats keep them linear on long runs without changing a match.
-_EMAIL = r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++"
-_IP = r"[0-9](?<![0-9]{2})[0-9]*+(?:\.[0-9]++){3}"
-_CARD = r"[0-9](?:[ -]?[0-9])++"
-_PHONE = r"\+[0-9][ ().0-9-]+[0-9]"
+_BASE_PATTERNS = (
+    Pattern("email", r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++", "@"),
+    Pattern("ip", r"[0-9](?<![0-9]{2})[0-9]*+(?:\.[0-9]++){3}"),
+    Pattern("card", r"[0-9](?:[ -]?[0-9])++"),
+    Pattern("phone", r"\+[0-9][ ().0-9-]+[0-9]", "+"),
+)
 _OCTET = r"0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 
 # The generators: addresses in any script or spelt out, defanged and IPv6 addresses, card numbers inside
@@ -37,12 +38,13 @@ _OCTET = r"0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 _AT = r"(?:@| @ | ?[\[({]at[\])}] ?| at )"
 _DOT = r"(?:\.| ?[\[({](?:dot|\.)[\])}] ?| dot )"
 _NAME = r"[\p{L}\p{N}._%+-]"
+_HOST = r"[\p{L}\p{N}-]{1,63}+"
 _GENERATORS = (
-    ("email", rf"(?i)(?<!{_NAME}){_NAME}{{1,64}}+{_AT}[\p{{L}}\p{{N}}-]{{1,63}}+(?:{_DOT}[\p{{L}}\p{{N}}-]{{1,63}}+){{1,5}}"),
-    ("ip", rf"[0-9](?<![0-9]{{2}})[0-9]{{0,2}}(?:{_DOT}[0-9]{{1,3}}){{3}}(?![0-9])"),
-    ("ip", r"(?<![\w:])[0-9A-Fa-f]{0,4}+(?::[0-9A-Fa-f]{0,4}+){2,7}(?<!:)(?!\w)"),
-    ("card", r"[0-9](?<![0-9]{2})[0-9]{3}([ .-]?)(?:[0-9]{4}\1[0-9]{4}\1[0-9]{1,4}|[0-9]{6}\1[0-9]{4,5})(?![0-9])"),
-    ("phone", r"[+(0-9](?<![\w+(].)(?:[ ()./-]{0,2}[0-9]){6,15}(?!\w)"),
+    Pattern("email", rf"(?i)(?<!{_NAME}){_NAME}{{1,64}}+{_AT}{_HOST}(?:{_DOT}{_HOST}){{1,5}}"),
+    Pattern("ip", rf"[0-9](?<![0-9]{{2}})[0-9]{{0,2}}(?:{_DOT}[0-9]{{1,3}}){{3}}(?![0-9])"),
+    Pattern("ip", r"(?<![\w:])[0-9A-Fa-f]{0,4}+(?::[0-9A-Fa-f]{0,4}+){2,7}(?<!:)(?!\w)", ":"),
+    Pattern("card", r"\d(?<!\d{2})\d{3}([ .-]?)(?:\d{4}\1\d{4}\1\d{1,4}|\d{6}\1\d{4,5})(?!\d)"),
+    Pattern("phone", r"[+(0-9](?<![\w+(].)(?:[ ()./-]{0,2}[0-9]){6,15}(?!\w)"),
 )
 
 # Endings of most mail domains.
@@ -72,7 +74,7 @@ def fit_pii(labelled: DataFrame, *, precision: float = 0.98, max_examples: int =
     candidate = F.col("candidate")
     is_true = F.exists("spans", lambda span: _place(span) == _place(candidate))
     with scratch_scope():
-        proposed = only(labelled, "text", "spans").withColumn("candidate", F.explode(_candidates(F.col("text"))))
+        proposed = only(labelled, "text", "spans").withColumn("candidate", F.explode(matches(F.col("text"), _GENERATORS)))
         judged = proposed.select("candidate", F.coalesce(is_true, F.lit(False)).alias("label"))
         sample = stored(judged.orderBy(F.xxhash64("candidate")).limit(max_examples))
         is_held_back = F.pmod(F.hash("candidate"), 4) == 0
@@ -98,7 +100,7 @@ def find_pii(docs: DataFrame, model: PiiModel) -> DataFrame:
         return F.when(_probability(tree_sum, model) >= thresholds[candidate["kind"]], _place(candidate))
 
     rows = (
-        carried.rows.withColumns({"base_spans": base_spans(F.col("text")), "candidates": _candidates(F.col("text"))})
+        carried.rows.withColumns({"base_spans": base_spans(F.col("text")), "candidates": matches(F.col("text"), _GENERATORS)})
         .withColumn("features", F.transform("candidates", lambda candidate: _features(candidate, model.cues)))
         .withColumn("selected", F.array_compact(F.zip_with("candidates", tree_sums(model.trees, "features"), if_selected)))
         .withColumn("spans", _in_order(_with_outermost(F.col("base_spans"), F.col("selected"))))
@@ -116,18 +118,16 @@ def redact_pii(docs: DataFrame, model: PiiModel) -> DataFrame:
 def base_spans(text: Column) -> Column:
     """Per kind, the leftmost non-overlapping matches of its strict pattern that pass its check."""
 
-    def passing(kind: str, pattern: str, check: Callable[[Column], Column], source: Column = text) -> Column:
-        passed = F.filter(matches(source, pattern), lambda match: check(match["value"]))
-        return F.transform(passed, lambda match: _place(match.withField("kind", F.lit(kind))))
-
-    return _in_order(
-        F.concat(
-            passing("email", _EMAIL, F.isnotnull, F.when(text.contains("@"), text)),
-            passing("ip", _IP, _has_four_octets),
-            passing("card", _CARD, lambda value: F.length(_digits(value)).between(14, 19) & passes_luhn(value)),
-            passing("phone", _PHONE, lambda value: F.length(_digits(value)).between(10, 15)),
+    def passes(match: Column) -> Column:
+        value, digits = match["value"], F.length(_digits(match["value"]))
+        return (
+            F.when(match["kind"] == "ip", _has_four_octets(value))
+            .when(match["kind"] == "card", digits.between(14, 19) & passes_luhn(value))
+            .when(match["kind"] == "phone", digits.between(10, 15))
+            .otherwise(True)
         )
-    )
+
+    return _in_order(F.transform(F.filter(matches(text, _BASE_PATTERNS), passes), _place))
 
 
 def passes_luhn(value: Column) -> Column:
@@ -179,13 +179,6 @@ def _with_outermost(base: Column, selected: Column) -> Column:
     )
 
 
-def _candidates(text: Column) -> Column:
-    def proposed(kind: str, pattern: str) -> Column:
-        return F.transform(matches(text, pattern), lambda match: match.withField("kind", F.lit(kind)))
-
-    return F.concat(*(proposed(kind, pattern) for kind, pattern in _GENERATORS))
-
-
 def _neighbours(candidate: Column) -> Column:
     """The three words before a candidate and the one after, each marked with its kind."""
     near = F.concat(F.slice(F.reverse(words_in(candidate["before"])), 1, 3), F.slice(words_in(candidate["after"]), 1, 1))

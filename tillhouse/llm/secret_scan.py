@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.corpus import Carried, only, stored
-from tillhouse.llm.expressions import bind, matches, replaced
+from tillhouse.llm.expressions import Pattern, bind, matches, replaced
 from tillhouse.llm.trees import Cues, feature_array, fit_trees, tree_sums, words_in
 from tillhouse.operators import scratch_scope
 
@@ -37,9 +37,11 @@ _ASSIGNMENT = rf"""(?i:{_SECRET_NAMES})["']?[ \t]{{0,3}}(?:=>|:=|[:=])[ \t]{{0,3
 _ASSIGNED_VALUE = r"""[^\s"',;]{6,}+"""
 _LONG_STRING = r"[\w+/-]{20,}+(?:={1,2}(?![\w\"']))?"
 
-# One pass finds all three. A long name in front of an assignment is left for that detector.
+# One pass finds all three. A long name in front of an assignment is left for that detector. The first
+# lookahead only saves trying each format on every short word.
 _DETECTORS = (
-    rf"(?<![\w+/-])(?:{_KNOWN_FORMAT}|{_LONG_STRING}(?![\"']?[ \t]{{0,3}}[:=]))|{_ASSIGNMENT}{_ASSIGNED_VALUE}"
+    rf"(?<![\w+/-])(?=[\w+/-]{{10}})(?:{_KNOWN_FORMAT}|{_LONG_STRING}(?![\"']?[ \t]{{0,3}}[:=]))"
+    rf"|{_ASSIGNMENT}{_ASSIGNED_VALUE}"
 )
 
 
@@ -126,7 +128,7 @@ def candidates(text: Column) -> Column:
         )
 
     return F.transform(
-        matches(text, _DETECTORS),
+        matches(text, [Pattern("secret", _DETECTORS)]),
         lambda match: bind(F.regexp_extract(match["value"], f"^{_ASSIGNMENT}", 0), lambda name: described(match, name)),
     )
 

@@ -1,5 +1,6 @@
 """Tree models that MLlib fits and SQL applies, and the cue words that describe a candidate's surroundings."""
 
+import json
 import re
 from collections.abc import Iterable, Iterator
 from typing import NamedTuple
@@ -10,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _EXAMPLES_PER_TASK = 25_000
-_CUES_PER_SIDE = 200
+_MOST_CUES = 400
 _FEWEST_SIGHTINGS = 8
 
 
@@ -60,13 +61,9 @@ class Cues(NamedTuple):
         counted = sightings.groupBy("word").agg(F.count("*").alias("seen"), F.avg(F.col("label").cast("double")).alias("rate"))
         telling, excusing = 1 - F.col("rate") < (1 - (prior or 0.0)) / 2, F.col("rate") < (prior or 0.0) / 2
         ranked = counted.where((F.col("seen") >= _FEWEST_SIGHTINGS) & (telling | excusing)).orderBy(F.desc("seen"), "word")
-        chosen = ranked.limit(2 * _CUES_PER_SIDE).select("word", telling).collect()
+        chosen = ranked.limit(_MOST_CUES).select("word", telling).collect()
         return cls([word for word, tells in chosen if tells], [word for word, tells in chosen if not tells])
 
     def counts(self, words: Column) -> list[Column]:
         """How many of the words are telling, and how many excusing."""
-        return [_count_among(words, side) for side in self]
-
-
-def _count_among(words: Column, wanted: list[str]) -> Column:
-    return F.size(F.filter(words, lambda word: word.isin(wanted)))
+        return [F.size(F.array_intersect(F.from_json(F.lit(json.dumps(side)), "array<string>"), words)) for side in self]
