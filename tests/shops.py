@@ -1,5 +1,6 @@
 """Building source folders for tests. All people, addresses and texts are made up."""
 
+import os
 import random
 import re
 from datetime import date, datetime, timedelta
@@ -60,12 +61,14 @@ def write_shop(folder: Path, **tables: list[dict]) -> str:
     return str(folder)
 
 
-def deliver_file(folder: Path, table: str, rows: list[dict]) -> None:
+def deliver_file(folder: Path, table: str, rows: list[dict], age: timedelta = timedelta()) -> None:
     """Add a file, all at once, to a table that a stream follows."""
     files = folder / f"{table}.parquet"
     files.mkdir(parents=True, exist_ok=True)
     unfinished = files / "_unfinished"
     pq.write_table(arrow_table(table, rows), unfinished)
+    modified = (datetime.now() - age).timestamp()
+    os.utime(unfinished, (modified, modified))
     unfinished.rename(files / f"part-{len(list(files.iterdir()))}.parquet")
 
 

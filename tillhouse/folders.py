@@ -21,10 +21,21 @@ class Folder:
 
     def names(self) -> list[str]:
         """The visible entries, sorted. As in Spark, a leading dot or underscore hides an entry."""
-        if not self.exists():
-            return []
-        names = (entry.getPath().getName() for entry in self._fs.listStatus(self._path))
-        return sorted(name for name in names if not name.startswith((".", "_")))
+        return sorted(self.sizes())
+
+    def sizes(self) -> dict[str, int]:
+        """The bytes of each visible entry; for a folder, the number means nothing."""
+        entries = self._fs.listStatus(self._path) if self.exists() else ()
+        named = ((entry.getPath().getName(), entry) for entry in entries)
+        return {name: entry.getLen() for name, entry in named if not name.startswith((".", "_"))}
+
+    def outermost_files(self) -> set[str]:
+        """The first and the last visible file by name, without listing the others here. A file is both itself."""
+        if self._fs.isFile(self._path):
+            return {self.uri}
+        entries = self._fs.globStatus(self._hadoop_path(self._path, "[^._]*"))
+        ends = (entries[0], entries[len(entries) - 1]) if entries else ()
+        return {entry.getPath().toString() for entry in ends if entry.isFile()}
 
     def size(self) -> int:
         """The bytes of all files below the path."""

@@ -1,12 +1,18 @@
 """A source folder holds each table as `<table>.parquet`: a single file or a folder of files."""
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.folders import Folder
 from tillhouse.sources.schemas import SCHEMAS
 
 # Bounds the work that a stream repeats after a stop while it catches up on a backlog.
 BYTES_PER_BATCH = 256 * 2**30
 
+# Spark would skip a file dated over a week before the newest one, such as a backfill moved in with its times.
+_NO_FILE_EXPIRES = {"maxFileAge": "36500d"}
+
 
 def table_path(source_dir: str, table: str) -> str:
     return f"{source_dir.rstrip('/')}/{table}.parquet"
@@ -14,6 +20,7 @@ def table_path(source_dir: str, table: str) -> str:
 
 def read_table(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
     """A source table under its declared schema."""
+    require_columns(spark, source_dir, table)
     return spark.read.schema(SCHEMAS[table]).parquet(table_path(source_dir, table))
 
 
@@ -21,7 +28,20 @@ def stream_table(
     spark: SparkSession, source_dir: str, table: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """A source table as a stream of the files that it has and gains, oldest first."""
+    require_columns(spark, source_dir, table)
     pace = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": BYTES_PER_BATCH}
     # A file stream takes a folder or a pattern; as a pattern, the path may also be a single file.
     pattern = table_path(source_dir, f"{{{table}}}")
-    return spark.readStream.schema(SCHEMAS[table]).options(**pace).parquet(pattern)
+    return spark.readStream.schema(SCHEMAS[table]).options(**pace, **_NO_FILE_EXPIRES).parquet(pattern)
+
+
+def require_columns(spark: SparkSession, source_dir: str, table: str) -> None:
+    """Raise if the table's first or last file lacks a declared column, which Spark would read as all nulls."""
+    parquet, configuration = spark._jvm.org.apache.parquet.hadoop, spark._jsc.hadoopConfiguration()
+    hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+    for path in Folder(spark, table_path(source_dir, table)).outermost_files():
+        # Reading the footer here spares every query a Spark job per table.
+        schema = parquet.ParquetFileReader.readFooter(configuration, hadoop_path(path)).getFileMetaData().getSchema()
+        present = re.findall(r"^  \w+ \S+ (\w+)", schema.toString().lower(), re.MULTILINE)
+        if missing := [name for name in re.findall(r"(\w+) [a-z]", SCHEMAS[table]) if name not in present]:
+            raise ValueError(f"{path} lacks the columns {', '.join(missing)}")

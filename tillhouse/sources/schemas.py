@@ -1,4 +1,4 @@
-"""Declared schemas. Nothing is inferred from files, so a drifting source fails instead of spreading."""
+"""Declared schemas. Nothing is inferred from files: a source that lacks a column or changes its type fails."""
 
 # The ten tables copied from the shop's database.
 RAW_SCHEMAS = {
