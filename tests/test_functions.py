@@ -61,6 +61,9 @@ def test_json_string_takes_only_top_level_text_of_valid_documents(spark):
         '{"c": "a",}': None,
         '{"c": "a"}}': None,
         '{"c": "a"} junk': None,
+        '{"c": "a"},"x":1': None,
+        '{"c": "a"},"complete":true} junk': None,
+        '{"c": "a"},{"c": "b"}': None,
         '{"c": "a", "d": NaN}': None,
         "{'c': 'a'}": None,
     }

@@ -28,12 +28,14 @@ def json_string(document: ColumnOrName, member: str) -> Column:
     """
     # Spark stops reading after the first value; inside a wrapper, trailing junk is an error.
     wrapped = F.concat(F.lit('{"document":'), document, F.lit(',"complete":true}'))
+    listed = F.concat(F.lit("["), document, F.lit("]"))
     schema = f"document struct<`{member}`: variant>, complete boolean, malformed string"
 
     def string_member(parsed: Column) -> Column:
         value = parsed["document"][member]
-        is_valid = parsed["complete"] & parsed["malformed"].isNull()
-        return F.when(is_valid & (F.schema_of_variant(value) == "STRING"), value.cast("string"))
+        is_string = parsed["complete"] & parsed["malformed"].isNull() & (F.schema_of_variant(value) == "STRING")
+        # Junk such as `,"x":1` passes for more members of the wrapper, but not for the end of an array.
+        return F.when(is_string & (F.json_array_length(listed) == 1), value.cast("string"))
 
     # Going through a one-element array parses the document once instead of once per use.
     return F.transform(F.array(F.from_json(wrapped, schema, _STRICT_JSON)), string_member)[0]

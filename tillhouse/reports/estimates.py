@@ -10,6 +10,7 @@ from tillhouse.functions import month_of
 from tillhouse.functions.sketches import HLL_BITS, merge_group
 from tillhouse.models.orders import sales
 from tillhouse.models.staging import Source, read_shop
+from tillhouse.operators import materialize
 from tillhouse.reports.customers import attributable
 from tillhouse.settings import DEFAULTS, Settings
 from tillhouse.warehouse import Warehouse
@@ -55,14 +56,22 @@ def approx_order_value_quantiles(
     spark: SparkSession, source: Source, settings: Settings = DEFAULTS, *, percents: Sequence[int] = (50, 90, 99)
 ) -> DataFrame:
     """Percentiles of the value of each month's sales. Every value returned is a real order's total."""
-    quantiles = F.percentile_approx("order_total", [percent / 100 for percent in percents], _QUANTILE_ACCURACY)
-    return (
+    totals = materialize(
         sales(read_shop(spark, source), settings)
         .where(F.isnotnull("order_date"))
-        .groupBy(month_of("order_date").alias("month"))
+        .select(month_of("order_date").alias("month"), "order_total", F.col("order_total").cast("double").alias("rough"))
+    )
+    quantiles = F.percentile_approx("rough", [percent / 100 for percent in percents], _QUANTILE_ACCURACY)
+    estimates = (
+        totals.groupBy("month")
         .agg(F.count("*").alias("orders_count"), F.map_from_arrays(F.lit(list(percents)), quantiles).alias("totals"))
-        .select("month", "orders_count", F.explode("totals").alias("percent", "order_total"))
-        .select("month", "percent", "orders_count", "order_total")
+        .select("month", "orders_count", F.explode("totals").alias("percent", "rough"))
+    )
+    # The sketch holds doubles, which lose the cents of large totals. There are a few estimates per month.
+    return (
+        totals.join(F.broadcast(estimates), ["month", "rough"])
+        .groupBy("month", "percent", "orders_count")
+        .agg(F.min("order_total").alias("order_total"))
     )
 
 
