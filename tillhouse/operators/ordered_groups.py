@@ -14,9 +14,9 @@ and without any large group the plan is one ordinary window.
 from collections.abc import Sequence
 from math import ceil
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, StructType
 
 from tillhouse.functions.columns import ColumnOrName, as_column
 
@@ -71,23 +71,20 @@ class OrderedGroups:
         self._position = F.struct(
             self._group.alias("group"), *(key.alias(f"sort_{n}") for n, key in enumerate(self._order))
         )
-        candidates = outline.select(self._position.alias("position"), *carry)
-        self._cuts_type = ArrayType(candidates.schema)
+        candidates = outline.select(self._position.alias("position"), F.struct(*(carry or [F.lit(0)])).alias("carried"))
+        self._types = {field.name: field.dataType for field in candidates.schema}
+        self._types["group"] = StructType([self._types["position"]["group"]])
         self._cuts = _choose_cuts(candidates, size, slice_rows)
         self._rows = self._sliced(rows)
         self._outline = self._rows if outline is rows else self._sliced(outline)
 
     def with_previous(self) -> DataFrame:
         """Add `previous_<name>` for each carried column; null on the first row of a group."""
-        previous = F.lag(F.struct(*self._carry)).over(self._window())
+        rows = self._rows.withColumn("_previous", F.lag(F.struct(*self._carry)).over(self._window()))
         if self._cuts:
-            cut = self._cut(F.col(_SLICE) - 1)
-            previous = F.coalesce(previous, F.struct(*(cut[name].alias(name) for name in self._carry)))
-        return (
-            self._rows.withColumn("_previous", previous)
-            .withColumns({f"previous_{name}": F.col("_previous")[name] for name in self._carry})
-            .drop("_previous", _CUTS_BELOW)
-        )
+            rows = rows.withColumn("_previous", F.coalesce("_previous", self._carried_by_cut(F.col(_SLICE) - 1)))
+        previous = {f"previous_{name}": F.col("_previous")[name] for name in self._carry}
+        return rows.withColumns(previous).drop("_previous", _CUTS_BELOW)
 
     def with_running_totals(self, **amounts: ColumnOrName) -> DataFrame:
         """Add the sum of each non-null amount from the start of the group through the row."""
@@ -110,7 +107,7 @@ class OrderedGroups:
             numbers = per_group.sparkSession.range(len(self._cuts), numPartitions=1)
             index = F.col("id").cast("int")
             later_slices = (
-                numbers.groupBy(self._cut(index)["position"]["group"].alias("group"))
+                numbers.groupBy(self._group_of_cut(index).alias("group"))
                 .agg(F.sequence(F.min(index) + 1, F.max(index) + 1).alias("_later_slices"))
                 .select("group.*", "_later_slices")
             )
@@ -122,13 +119,19 @@ class OrderedGroups:
     def _window(self) -> WindowSpec:
         return Window.partitionBy(*self._keys, _SLICE).orderBy(*self._order)
 
-    def _cut(self, index: Column, cuts: Sequence[str] | None = None) -> Column:
-        """The cut row at a zero-based index, null outside the list."""
-        as_json = F.lit(f"[{','.join(cuts or self._cuts)}]")
-        return F.get(F.from_json(as_json, self._cuts_type, _LOSSLESS_JSON), index)
+    def _part_of_cut(self, part: str, index: Column, cuts: Sequence[Row]) -> Column:
+        """One part of the cut at a zero-based index, null outside the list. Only that part enters the plan."""
+        as_json = F.lit(f"[{','.join(cut[part] for cut in cuts)}]")
+        return F.get(F.from_json(as_json, ArrayType(self._types[part]), _LOSSLESS_JSON), index)
+
+    def _carried_by_cut(self, index: Column) -> Column:
+        return self._part_of_cut("carried", index, self._cuts)
+
+    def _group_of_cut(self, index: Column) -> Column:
+        return self._part_of_cut("group", index, self._cuts)["group"]
 
     def _in_own_group(self, index: Column) -> Column:
-        return self._cut(index)["position"]["group"] == self._group
+        return self._group_of_cut(index) == self._group
 
     def _sliced(self, rows: DataFrame) -> DataFrame:
         """Number the slices: 0 up to a group's first cut, then 1 + the index of the cut before."""
@@ -138,8 +141,8 @@ class OrderedGroups:
         found = F.col(_CUTS_BELOW)
         rows = rows.withColumn(_CUTS_BELOW, F.lit(0))
         for bit in reversed(range(len(self._cuts).bit_length())):
-            pivot = self._cut(found, self._cuts[2**bit - 1 :: 2 ** (bit + 1)])
-            is_past = F.when(pivot["position"] < self._position, 1).otherwise(0)
+            pivot = self._part_of_cut("position", found, self._cuts[2**bit - 1 :: 2 ** (bit + 1)])
+            is_past = F.when(pivot < self._position, 1).otherwise(0)
             rows = rows.withColumn(_CUTS_BELOW, 2 * found + is_past)
         return rows.withColumn(_SLICE, F.when(self._in_own_group(found - 1), found).otherwise(0))
 
@@ -157,8 +160,8 @@ class OrderedGroups:
         )
 
 
-def _choose_cuts(candidates: DataFrame, size: int | None, most_rows: int | None) -> list[str]:
-    """At most MAX_CUTS rows, evenly spaced inside the large groups, ascending, as JSON."""
+def _choose_cuts(candidates: DataFrame, size: int | None, most_rows: int | None) -> list[Row]:
+    """At most MAX_CUTS rows, evenly spaced inside the large groups, ascending: `position`, `group` and `carried` as JSON."""
     slice_rows = int(candidates.sparkSession.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
     slice_rows = min(slice_rows, most_rows or slice_rows)
     stride = ceil(slice_rows / _SAMPLES_PER_SLICE)
@@ -176,6 +179,6 @@ def _choose_cuts(candidates: DataFrame, size: int | None, most_rows: int | None)
         .where(F.col("_place") % _SAMPLES_PER_SLICE == 0)
         .orderBy("position")
         .limit(MAX_CUTS)
-        .select(F.to_json(F.struct(*candidates.columns), _LOSSLESS_JSON))
+        .withColumn("group", F.struct("position.group"))
     )
-    return [cut for (cut,) in cuts.collect()]
+    return cuts.select(*(F.to_json(part, _LOSSLESS_JSON).alias(part) for part in ("position", "group", "carried"))).collect()
