@@ -1,4 +1,6 @@
 import random
+from pathlib import Path
+from unittest.mock import patch
 
 import pyarrow as pa
 import pytest
@@ -7,12 +9,14 @@ from pyspark.sql import functions as F
 from tests.comparing import sorted_rows
 from tests.stopping import stopped_at_commit
 from tillhouse import Warehouse
+from tillhouse.operators.joins import BROADCAST_KEYS_SETTING
+from tillhouse.session import configured
 from tillhouse.warehouse import catalog
 
 
 @pytest.fixture
 def table(warehouse):
-    return warehouse.mart("things")
+    return warehouse.table("live", "things")
 
 
 @pytest.fixture
@@ -31,7 +35,8 @@ def contents(table):
     return stored
 
 
-def test_replacing_leaves_earlier_readers_their_rows(spark, table, rows):
+def test_replacing_leaves_earlier_readers_their_rows(spark, warehouse, rows):
+    table = warehouse.mart("things")
     earlier = table.replace(rows({1: 10}))
     table.replace(rows({2: 20}))
     assert contents(table) == [(2, 20)]
@@ -39,6 +44,16 @@ def test_replacing_leaves_earlier_readers_their_rows(spark, table, rows):
     assert spark.catalog.getTable("marts.things").tableType == "EXTERNAL"
 
 
+def test_no_write_takes_the_name_out_of_the_catalog(table, rows):
+    table.replace(rows({1: 10}))
+    with patch.object(catalog, "drop") as drop:
+        table.upsert(rows({2: 20}), ["key"])
+        table.compact()
+        table.replace(rows({3: 30}))
+    drop.assert_not_called()
+    assert contents(table) == [(3, 30)]
+
+
 def test_replacing_may_change_the_columns(table, rows):
     table.replace(rows({1: 10}))
     table.replace(rows({1: 10}).withColumn("more", F.lit("x")))
@@ -49,24 +64,32 @@ def test_upserts_replace_insert_and_remove_null_keys_too(table, rows):
     table.upsert(rows({1: 10, 2: 20, None: 30}), ["key"])
     table.upsert(rows({2: -1, 3: None, None: 31}), ["key"], remove=F.col("value") < 0)
     assert contents(table) == [(1, 10), (3, None), (None, 31)]
-    table.compact()
-    assert contents(table) == [(1, 10), (3, None), (None, 31)]
-    assert len(table.unused_folders()) == 2
+    assert len(table.unused_paths()) == 1
+    table.upsert(rows({1: -1, 3: -1, None: -1}), ["key"], remove=F.col("value") < 0)
+    assert contents(table) == []
+
+
+def test_an_upsert_rewrites_only_the_files_that_hold_its_keys(spark, table, rows):
+    files = set(table.replace(spark.range(40, numPartitions=4).selectExpr("id AS key", "0L AS value")).inputFiles())
+    table.upsert(rows({15: 1, 99: 1}), ["key"])
+    (rewritten,) = files - set(table.read().inputFiles())
+    assert [Path(path).name for path in table.unused_paths()] == [Path(rewritten).name]
+    assert contents(table) == [(key, int(key in (15, 99))) for key in [*range(40), 99]]
 
 
-@pytest.mark.parametrize("base_rows, rewrites_base", [(10, True), (1000, False)])
-def test_change_sets_do_not_pile_up(table, rows, monkeypatch, base_rows, rewrites_base):
-    monkeypatch.setattr("tillhouse.warehouse.table.MAX_CHANGE_SETS", 2)
-    dice, expected = random.Random(0), dict.fromkeys(range(base_rows), 0)
-    (base_file,) = table.replace(rows(expected)).inputFiles()
+@pytest.mark.parametrize("broadcast_keys", ["0", "1000"])
+def test_small_files_do_not_pile_up(spark, table, rows, monkeypatch, broadcast_keys):
+    monkeypatch.setattr("tillhouse.warehouse.table.MAX_SMALL_FILES", 2)
+    dice, expected = random.Random(0), dict.fromkeys(range(10), 0)
+    table.replace(rows(expected))
     for turn in range(1, 6):
         changes = {key: dice.choice([turn, -1]) for key in dice.sample(range(14), 4)}
-        table.upsert(rows(changes), ["key"], remove=F.col("value") < 0, turn=turn)
+        with configured(spark, {BROADCAST_KEYS_SETTING: broadcast_keys}):
+            table.upsert(rows(changes), ["key"], remove=F.col("value") < 0, turn=turn)
         expected |= changes
     assert contents(table) == sorted((key, value) for key, value in expected.items() if value >= 0)
     assert table.note("turn") == 5
-    assert len({path.rsplit("/", 1)[0] for path in table.read().inputFiles()}) <= 3
-    assert (base_file not in table.read().inputFiles()) == rewrites_base
+    assert len(table.read().inputFiles()) <= 2
 
 
 def test_an_upsert_with_other_columns_is_refused(table, rows):
@@ -98,13 +121,13 @@ def test_wiping_drops_the_derived_layers_only_and_can_be_repeated(spark, tmp_pat
     warehouse.table("raw", "kept").replace(rows({1: 10}))
     warehouse.publish_view("staging", "seen", "SELECT * FROM wiped_raw.kept")
     warehouse.publish_view("intermediate", "stray", "SELECT 1 AS one")
-    warehouse.mart("things").replace(rows({1: 10}))
-    warehouse.mart("things").upsert(rows({2: 20}), ["key"])
-    assert contents(warehouse.mart("things")) == [(1, 10), (2, 20)]
-    checkpoint = warehouse.mart("things").stream_checkpoint()
+    warehouse.mart("fct_order_events").replace(rows({1: 10}))
+    warehouse.mart("fct_order_events").upsert(rows({2: 20}), ["key"])
+    assert contents(warehouse.mart("fct_order_events")) == [(1, 10), (2, 20)]
+    checkpoint = warehouse.mart("fct_order_events").stream_checkpoint()
     warehouse.wipe()
     warehouse.wipe()
     warehouse.republish()
     assert [catalog.names_in(spark, f"wiped_{layer}") for layer in ("staging", "intermediate", "marts")] == [[], [], []]
     assert contents(warehouse.table("raw", "kept")) == [(1, 10)]
-    assert warehouse.mart("things").stream_checkpoint() != checkpoint
+    assert warehouse.mart("fct_order_events").stream_checkpoint() != checkpoint

@@ -40,6 +40,12 @@ def latest_versions(loads: DataFrame, event_id: str = "event_id") -> DataFrame:
     return loads.groupBy(event_id).agg(version.alias("version")).select("version.*")
 
 
+def current_log(raw_events: DataFrame, raw_loads: DataFrame) -> DataFrame:
+    """The raw event log with each id in the version of its latest load, if it has one."""
+    untouched = raw_events.join(raw_loads.select("id").distinct(), "id", "left_anti")
+    return untouched.unionByName(latest_versions(raw_loads, "id").drop("load_date"))
+
+
 def order_context(shop: Shop) -> DataFrame:
     """What the fact shows about each order id. Lines have a total even if their order is missing."""
     return _context(shop.orders, shop.customers, shop.order_items)

@@ -9,12 +9,35 @@ from pyspark.sql.types import DataType, IntegralType, StringType
 BROADCAST_KEYS_SETTING = "spark.tillhouse.broadcastKeys"
 DEFAULT_BROADCAST_KEYS = 4_000_000
 
+# Up to so many keys are spelt out in the plan, where Parquet can use them to skip row groups and pages.
+_MAX_LISTED_KEYS = 500
+
 
 def can_broadcast(spark: SparkSession, keys: int) -> bool:
     """Whether this many counted keys, of a few numbers each, may be sent to every executor."""
     return keys <= int(spark.conf.get(BROADCAST_KEYS_SETTING, str(DEFAULT_BROADCAST_KEYS)))
 
 
+def broadcast_if_few(rows: DataFrame, size: int) -> DataFrame:
+    """Mark at most `size` narrow rows for broadcast if that is allowed, and else leave the choice to Spark."""
+    return F.broadcast(rows) if can_broadcast(rows.sparkSession, size) else rows
+
+
+def prefiltered(table: DataFrame, rows: DataFrame, key: str, size: int) -> DataFrame:
+    """The table, or if the rows are very few, only what has a null key or one of their ids. Its scan skips the rest."""
+    if size > _MAX_LISTED_KEYS or not isinstance(rows.schema[key].dataType, IntegralType):
+        return table
+    ids = {value for (value,) in rows.select(key).collect()}
+    listed = F.expr(f"`{key}` IN ({', '.join(map(str, sorted(ids - {None}))) or 'NULL'})")
+    return table.where(listed | F.isnull(key) if None in ids else listed)
+
+
+def matching(table: DataFrame, rows: DataFrame, key: Sequence[str], size: int) -> DataFrame:
+    """The part of a large table that has the key of one of at most `size` rows. Null equals null."""
+    keys = broadcast_if_few(rows.select(*key), size)
+    return lookup(prefiltered(table, rows, key[0], size), keys, key, "left_semi", nulls_match=True)
+
+
 def narrowed(table: DataFrame, rows: DataFrame, key: str, size: int) -> DataFrame:
     """Cut a large table down, while scanning it, to the keys that at most `size` rows will look up.
 
@@ -23,7 +46,8 @@ def narrowed(table: DataFrame, rows: DataFrame, key: str, size: int) -> DataFram
     """
     if not can_broadcast(rows.sparkSession, size):
         return table
-    return table.join(F.broadcast(rows.select(F.col(key).alias("_wanted"))), F.col(key) == F.col("_wanted"), "semi")
+    wanted = F.broadcast(rows.select(F.col(key).alias("_wanted")))
+    return prefiltered(table, rows, key, size).join(wanted, F.col(key) == F.col("_wanted"), "semi")
 
 
 def lookup(

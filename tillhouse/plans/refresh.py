@@ -1,40 +1,44 @@
-"""Refreshing a warehouse that is already built, and reporting what that changed."""
+"""Refreshing a warehouse, and reporting what that changed."""
+
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.models.events import LINK_COLUMNS, LOGGED_COLUMNS, latest_versions
+from tillhouse.models.events import LINK_COLUMNS, LOGGED_COLUMNS, current_log
 from tillhouse.models.marts import EVENT_FACT, MARTS
 from tillhouse.operators import union_all
 from tillhouse.operators.changes import differs_in, pair_versions
-from tillhouse.plans.build import build_marts
-from tillhouse.plans.event_loads import add_newer_events
+from tillhouse.plans.build import build_marts, build_warehouse
 from tillhouse.plans.raw_layer import raw_shop
 from tillhouse.plans.staging_layer import publish_staging
+from tillhouse.quality.report import CheckReport
 from tillhouse.settings import DEFAULTS, Settings
 from tillhouse.warehouse import Warehouse
 
-_COUNTERS = ("rows_before", "rows_after", "inserted", "deleted", "changed")
+EVENT_FACT_REPAIRS = "event_fact_repairs"
 
 
-def nightly_refresh(warehouse: Warehouse, settings: Settings = DEFAULTS) -> DataFrame:
-    """Replace seven marts from the raw layer and add the newer events to the event fact.
+@dataclass(frozen=True)
+class RefreshResult:
+    """The outcome of a nightly refresh.
 
-    Returns for each mart its rows before and after, and how many were inserted, deleted and
-    changed. Each mart switches to its new rows at once; after a stop, run the refresh again.
+    Attributes:
+        changes: For each mart its rows before and after, and how many were inserted, deleted and changed.
+        checks: The outcome of each data check.
     """
-    shop = raw_shop(warehouse)
-    before = {name: warehouse.mart(name).read() for name in MARTS}
-    touched: dict[str, DataFrame] = {}
 
-    def update_events() -> None:
-        touched[EVENT_FACT] = add_newer_events(warehouse.mart(EVENT_FACT), shop.order_events, shop)
+    changes: DataFrame
+    checks: CheckReport
 
-    warehouse.mart(EVENT_FACT).publish()
-    build_marts(warehouse, shop, settings, update_events)
-    return union_all(
-        _change_counts(name, before[name], warehouse.mart(name).read(), touched.get(name)) for name in MARTS
-    )
+
+def nightly_refresh(
+    warehouse: Warehouse, source_dir: str | None = None, lookup_dir: str | None = None, settings: Settings = DEFAULTS
+) -> RefreshResult:
+    """Run `build_warehouse` and count what it changed. A mart that didn't exist had no rows."""
+    versions = {name: warehouse.mart(name).version() for name in MARTS}
+    checks = build_warehouse(warehouse, source_dir, lookup_dir, settings).checks
+    return RefreshResult(union_all(_change_counts(warehouse, name, versions[name]) for name in MARTS), checks)
 
 
 def full_refresh(
@@ -42,25 +46,25 @@ def full_refresh(
 ) -> DataFrame:
     """Wipe the derived layers, rebuild them from the raw layer, and list the repaired event facts.
 
-    Returns `event_id`, `order_id` and `repair` for each event that the fact lacked ("added"), held
-    in an outdated version ("corrected") or linked to the wrong predecessor ("relinked").
+    Returns, and keeps as `summaries.event_fact_repairs`, the `event_id`, `order_id` and `repair` of each
+    event that the fact lacked ("added"), held in an outdated version ("corrected") or linked to the
+    wrong predecessor ("relinked"). A refresh that is stopped and run again gives the same list.
 
     Args:
         event_loads: Rows of the nightly loads, whose latest versions supersede the raw event log.
     """
     shop = raw_shop(warehouse)
     if event_loads is not None:
-        untouched = shop.raw("raw_order_events").join(event_loads.select("id").distinct(), "id", "left_anti")
-        delivered = latest_versions(event_loads, "id").drop("load_date")
-        shop = shop.with_tables(raw_order_events=untouched.unionByName(delivered))
+        shop = shop.with_tables(raw_order_events=current_log(shop.raw("raw_order_events"), event_loads))
 
-    fact = warehouse.mart(EVENT_FACT)
-    before = fact.read() if fact.exists() else None
+    fact, repairs = warehouse.mart(EVENT_FACT), warehouse.table("summaries", EVENT_FACT_REPAIRS)
+    # The note lasts until the list replaces it, so a restart compares with the same version.
+    if repairs.note("wiped_version") is None:
+        repairs.annotate(wiped_version=fact.version())
     warehouse.wipe()
     publish_staging(warehouse)
     build_marts(warehouse, shop, settings)
-    after = fact.read()
-    return _repairs(after.limit(0) if before is None else before, after)
+    return repairs.replace(_repairs(*fact.rewritten_since(repairs.note("wiped_version"))))
 
 
 def _repairs(before: DataFrame, after: DataFrame) -> DataFrame:
@@ -76,20 +80,25 @@ def _repairs(before: DataFrame, after: DataFrame) -> DataFrame:
     )
 
 
-def _change_counts(name: str, before: DataFrame, after: DataFrame, touched: DataFrame | None) -> DataFrame:
-    """One row of counters. If the keys that were written are known, only those are compared."""
-    key = MARTS[name].key
-    sizes = [before.select(F.lit("rows_before").alias("counter")), after.select(F.lit("rows_after").alias("counter"))]
-    if touched is not None:
-        before, after = (version.join(touched, key, "left_semi") for version in (before, after))
+def _change_counts(warehouse: Warehouse, name: str, since: int) -> DataFrame:
+    """One row of counters, from the files that were rewritten and the footers of the rest."""
+    mart = warehouse.mart(name)
+    before, after = mart.rewritten_since(since)
     # Doubles are ratios of other columns, and comparing them would only add floating-point noise.
     compared = [column for column, data_type in after.dtypes if data_type != "double" and column in before.columns]
-    change = (
-        F.when(F.isnull("before"), "inserted")
-        .when(F.isnull("after"), "deleted")
-        .when(F.col("before") != F.col("after"), "changed")
-    )
-    changes = pair_versions(before, after, key, compared).select(change.alias("counter"))
-    return union_all([*sizes, changes]).agg(
-        F.lit(name).alias("mart"), *(F.count_if(F.col("counter") == counter).alias(counter) for counter in _COUNTERS)
+    inserted, deleted = F.count_if(F.isnull("before")), F.count_if(F.isnull("after"))
+    rows = mart.read().agg(F.count("*")).scalar()
+    return (
+        pair_versions(before, after, MARTS[name].key, compared)
+        .agg(
+            inserted.alias("inserted"),
+            deleted.alias("deleted"),
+            F.count_if(F.col("before") != F.col("after")).alias("changed"),
+        )
+        .select(
+            F.lit(name).alias("mart"),
+            (rows - F.col("inserted") + F.col("deleted")).alias("rows_before"),
+            rows.alias("rows_after"),
+            "*",
+        )
     )

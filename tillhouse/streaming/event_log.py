@@ -1,7 +1,5 @@
 """Streams that maintain one row per event."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -46,7 +44,7 @@ def start_event_log(
         log.replace(shop.order_events.withColumn("load_date", F.lit(None).cast("date")))
 
     def apply_loads(loads: DataFrame, _: int) -> None:
-        stored = log.read(partial(narrowed, rows=loads, key="event_id", size=loads.count()))
+        stored = narrowed(log.read(), loads, "event_id", loads.count())
         # Only rows from other loads can stand in the way, and file statistics skip the rest.
         stored = stored.where(F.isnotnull("load_date")).selectExpr("event_id AS id", "load_date AS stored_load")
         is_superseded = (F.col("event_id") == F.col("id")) & (F.col("load_date") <= F.col("stored_load"))

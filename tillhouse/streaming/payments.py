@@ -5,7 +5,6 @@ key, and an order with very many payments would stall one task and swell its sta
 """
 
 from datetime import timedelta
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tillhouse.functions import money_sum
 from tillhouse.models.codes import payment_is
 from tillhouse.models.staging import Shop, read_shop, stage
-from tillhouse.operators import lookup, materialize, narrowed
+from tillhouse.operators import lookup, matching, materialize, narrowed
 from tillhouse.sources.parquet import stream_table
 from tillhouse.streaming.sinks import start_batches
 from tillhouse.warehouse import Warehouse
@@ -64,7 +63,8 @@ def start_order_payment_matches(
     """Keep in `live.order_payment_matches` each successful payment made `within` its order's entry.
 
     Either side may arrive first. Orders are remembered in `live.orders_seen`; a payment waits in
-    `live.payments_awaiting_order` only until its order has come.
+    `live.payments_awaiting_order` only until its order has come. A batch probes both tables for its own
+    order ids alone, and writes only the rows that it adds or releases.
     """
     matches = warehouse.table("live", ORDER_PAYMENT_MATCHES)
     seen = warehouse.table("live", "orders_seen")
@@ -76,17 +76,22 @@ def start_order_payment_matches(
         # The waiting list is written last, so its note says that the whole batch is done.
         if batch <= awaiting.note("last_batch", -1):
             return
-        seen.upsert(arrivals.where(F.isnull("payment_id")).select(*orders.columns), ["order_id"])
-        unmatched = arrivals.where(F.isnotnull("payment_id")).select(*payments.columns)
+        arrivals = materialize(arrivals)
+        size = arrivals.count()
+        new_orders = arrivals.where(F.isnull("payment_id")).select(*orders.columns)
+        new_payments = arrivals.where(F.isnotnull("payment_id")).select(*payments.columns)
+        seen.upsert(new_orders, ["order_id"])
         if awaiting.exists():
-            unmatched = unmatched.unionByName(awaiting.read())
-        known = seen.read(partial(narrowed, rows=unmatched, key="order_id", size=unmatched.count()))
-        paired = materialize(lookup(unmatched, known.withColumn("has_order", F.lit(True)), "order_id"))
+            new_payments = new_payments.unionByName(matching(awaiting.read(), new_orders, ["order_id"], size))
+        known = narrowed(seen.read(), arrivals, "order_id", size)
+        paired = materialize(lookup(new_payments, known.withColumn("has_order", F.lit(True)), "order_id"))
         in_time = paired.where(F.abs(F.col("paid_at") - F.col("ordered_at")) <= within)
         matches.upsert(
             in_time.select("payment_id", "order_id", "customer_id", "amount", "ordered_at", "paid_at"), ["payment_id"]
         )
-        awaiting.replace(paired.where(F.isnull("has_order")).select(*payments.columns), last_batch=batch)
+        # No waiting payment lacks an order id, so blanking it marks those that wait no longer.
+        waiting = paired.withColumn("order_id", F.when(F.isnull("has_order"), F.col("order_id")))
+        awaiting.upsert(waiting.select(*payments.columns), ["payment_id"], F.isnull("order_id"), last_batch=batch)
 
     return start_batches(orders.unionByName(payments, allowMissingColumns=True), matches, match, every)
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tillhouse.folders import Folder
+from tillhouse.models.marts import EVENT_FACT
 from tillhouse.session import new_shared_folder
 from tillhouse.warehouse import catalog
 from tillhouse.warehouse.table import StoredTable
@@ -15,9 +16,12 @@ from tillhouse.warehouse.table import StoredTable
 DERIVED_LAYERS = ("staging", "intermediate", "marts")
 
 # "rejected" holds rows that the raw load set aside, "live" the tables that streams maintain, and
-# "summaries" the combinable sketches.
+# "summaries" the combinable sketches and the list of what the last full refresh repaired.
 LAYERS = ("raw", "rejected", *DERIVED_LAYERS, "live", "summaries")
 
+# The event fact and the live tables take upserts, which look rows up by these ids.
+_PROBED_BY = ("order_id", "event_id", "payment_id")
+
 
 class Warehouse:
     """Tables below one folder, with a catalog schema for each layer.
@@ -41,7 +45,8 @@ class Warehouse:
         return self._schema_prefix + layer
 
     def table(self, layer: str, name: str) -> StoredTable:
-        return StoredTable(self.spark, self._writable_name(layer, name), f"{self.folder}/{layer}/{name}")
+        probed_by = _PROBED_BY if layer == "live" or name == EVENT_FACT else ()
+        return StoredTable(self.spark, self._writable_name(layer, name), f"{self.folder}/{layer}/{name}", probed_by)
 
     def mart(self, name: str) -> StoredTable:
         return self.table("marts", name)

@@ -1,43 +1,44 @@
 """All-or-nothing replace and upsert on plain Parquet.
 
 Spark's own overwrite deletes before it writes and Parquet has no MERGE. So every write goes to a
-new folder, and then a small numbered JSON file records which folders make up the table. A stop
+new folder, and then a small numbered JSON file records which files make up the table. A stop
 before that file appears leaves the table as it was. A table has one writer at a time.
 
-An upsert writes only its own rows, as a *change set* that readers lay over the *base*. While a
-table has change sets its catalog entry is a view that does the same.
+An upsert rewrites only the files that hold one of its keys, so reading is always a plain scan.
 """
 
 import json
 from bisect import bisect_left
-from collections.abc import Callable, Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import asdict, dataclass, field, replace
+from math import ceil
+from posixpath import basename, dirname
 from typing import Any
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillhouse.folders import Folder
+from tillhouse.operators import broadcast_if_few, lookup, matching, materialize, scratch_scope
 from tillhouse.warehouse import catalog
 
-# When this many change sets have piled up they are merged into one, or into the base if they hold
-# more than the given share of its rows. So a large base is rewritten only once in many upserts.
-MAX_CHANGE_SETS = 8
-MAX_CHANGED_SHARE = 0.1
+# Upserts leave small files behind. When this many have piled up, they are merged.
+MAX_SMALL_FILES = 24
+SMALL_FILE_BYTES = 8 * 2**20
+
+_BLOOM_FILTERS = {"parquet.bloom.filter.adaptive.enabled": True, "parquet.bloom.filter.max.bytes": 2 * 2**20}
 
 
 @dataclass(frozen=True)
 class Version:
-    """The contents of a table at one time. Without a base, the table doesn't exist."""
+    """The contents of a table at one time, as the size of each file. Without columns, the table doesn't exist."""
 
     number: int = 0
     drops: int = 0
     columns: str = ""
-    key: list[str] = field(default_factory=list)
-    base: str | None = None
-    change_sets: list[str] = field(default_factory=list)
+    files: dict[str, int] = field(default_factory=dict)
     notes: dict[str, Any] = field(default_factory=dict)
 
 
@@ -46,16 +47,34 @@ class StoredTable:
 
     Writes accept `notes`, such as the last load or batch applied. They are committed together with
     the rows, which is what lets a restarted job know exactly what is done.
+
+    Args:
+        probed_by: Given for a table that takes upserts: the columns by which rows are looked up. Files
+            have Bloom filters on those that the table has, and are sorted by the first. Such a table
+            is always published as a view of its files, so that no write takes its name away.
     """
 
-    def __init__(self, spark: SparkSession, name: str, folder: str) -> None:
+    def __init__(self, spark: SparkSession, name: str, folder: str, probed_by: Sequence[str] = ()) -> None:
         self.spark = spark
         self.name = name
         self.folder = folder
+        self._probed_by = probed_by
         self._versions = Folder(spark, f"{folder}/_versions")
 
+    def version(self) -> int:
+        """The number of the last commit, 0 if there is none."""
+
+        def is_free(number: int) -> bool:
+            return not self._versions.has(f"{number}.json")
+
+        # Versions are numbered without gaps, so the last is found without listing them all.
+        bound = 1
+        while not is_free(bound):
+            bound *= 2
+        return bisect_left(range(bound), True, lo=bound // 2 + 1, key=is_free) - 1
+
     def exists(self) -> bool:
-        return self._current().base is not None
+        return bool(self._current().columns)
 
     def note(self, name: str, default: Any = None) -> Any:
         return self._current().notes.get(name, default)
@@ -64,60 +83,61 @@ class StoredTable:
         """Where the stream that fills this table keeps its progress. It starts over after a drop."""
         return f"{self.folder}/_stream-{self._current().drops}"
 
-    def read(self, keep: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
-        """The rows as of now. Later writes don't change the returned DataFrame.
-
-        Args:
-            keep: Filters rows, by a semi-join say, before the change sets are joined in. Spark does
-                that by itself only for plain predicates.
-        """
-        version = self._built()
-        base = keep(self._read(version.columns, version.base))
-        if not version.change_sets:
-            return base
-        changed_keys = self._all_changes(version).select(*(F.col(name).alias(f"_new_{name}") for name in version.key))
-        same_key = [F.col(name).eqNullSafe(F.col(f"_new_{name}")) for name in version.key]
-        new_rows = self._latest_changes(version).where(~F.col("_removed")).drop("_removed", "_turn")
-        return base.join(changed_keys, same_key, "left_anti").union(keep(new_rows))
-
-    def written_rows(self) -> int:
-        """An upper bound on the number of rows, from file footers alone: replaced rows still count."""
+    def read(self) -> DataFrame:
+        """The rows as of now. Later writes don't change the returned DataFrame."""
         version = self._built()
-        return self._read(version.columns, version.base, *version.change_sets).count()
+        return self._read(version.columns, version.files)
+
+    def rewritten_since(self, number: int) -> tuple[DataFrame, DataFrame]:
+        """The rows of the files that have gone since a version, and of those that have come. All others are unchanged."""
+        then, now = self._at(number), self._built()
+        gone = self._read(then.columns or now.columns, then.files.keys() - now.files)
+        return gone, self._read(now.columns, now.files.keys() - then.files)
 
     def replace(self, rows: DataFrame, **notes: Any) -> DataFrame:
         """Replace the whole table, and its notes, and return the stored rows."""
-        version = self._current()
-        columns = rows.schema.toNullable().toDDL()
-        base = self._write(rows, "base")
-        self._commit(Version(version.number, version.drops, columns, base=base, notes=notes))
-        return self._read(columns, base)
+        columns, files = rows.schema.toNullable().toDDL(), self._write(rows)
+        self._commit(replace(self._current(), columns=columns, files=files, notes=notes))
+        return self._read(columns, files)
 
     def upsert(self, rows: DataFrame, key: Sequence[str], remove: Column | None = None, **notes: Any) -> None:
         """Replace or insert `rows`, which hold each key once. A null in a key is a value like any other.
 
         Rows for which `remove` is true take their key out of the table instead.
         """
+        if not self._probed_by:
+            raise ValueError(f"{self.name} takes no upserts")
         removed = F.lit(False) if remove is None else remove.eqNullSafe(True)
         version = self._current()
-        if version.base is None:
+        if not version.columns:
             self.replace(rows.where(~removed), **notes)
             return
         if rows.schema.toNullable().toDDL() != version.columns:
             raise ValueError(f"{self.name} has columns ({version.columns}), not ({rows.schema.toDDL()})")
-        if version.change_sets and list(key) != version.key:
-            raise ValueError(f"{self.name} is keyed by {version.key}, not {list(key)}")
-        if len(version.change_sets) >= MAX_CHANGE_SETS:
-            version = self._consolidated(version)
-        changes = rows.withColumns({"_removed": removed, "_turn": F.lit(version.number)})
-        change_sets = [*version.change_sets, self._write(changes, "changes")]
-        self._commit(replace(version, key=list(key), change_sets=change_sets, notes=version.notes | notes))
-
-    def compact(self) -> None:
-        """Rewrite the table without change sets, so that reading it needs no join."""
+        with scratch_scope():
+            changes = materialize(rows)
+            size = changes.count()
+            stored = self._read(version.columns, version.files).select(*key, F.col("_metadata.file_name").alias("_file"))
+            holders = {name for (name,) in matching(stored, changes, key, size).select("_file").distinct().collect()}
+            kept = {path: length for path, length in version.files.items() if basename(path) not in holders}
+            keys = broadcast_if_few(changes.select(*key), size)
+            staying = lookup(self._read(version.columns, version.files.keys() - kept), keys, key, "left_anti", nulls_match=True)
+            written = self._write(staying.union(changes.where(~removed)))
+        self._commit(replace(version, files=kept | written, notes=version.notes | notes))
+        self.compact(MAX_SMALL_FILES)
+
+    def annotate(self, **notes: Any) -> None:
+        """Commit notes alone. The table need not exist."""
+        version = self._current()
+        self._commit(replace(version, notes=version.notes | notes))
+
+    def compact(self, tolerated: int = 1) -> None:
+        """Merge the small files, if there are more than are tolerated."""
         version = self._current()
-        if version.change_sets:
-            self.replace(self.read(), **version.notes)
+        small = {path: length for path, length in version.files.items() if length < SMALL_FILE_BYTES}
+        if self._probed_by and len(small) > tolerated:
+            merged = self._read(version.columns, small).coalesce(ceil(sum(small.values()) / (8 * SMALL_FILE_BYTES)))
+            self._commit(replace(version, files=dict(version.files.items() - small.items()) | self._write(merged)))
 
     def drop(self) -> None:
         """Forget the table's contents and take it out of the catalog. No file is removed."""
@@ -128,26 +148,23 @@ class StoredTable:
         """Point the catalog at the current contents, as after a restart without a metastore."""
         self._publish(self._current())
 
-    def unused_folders(self) -> list[str]:
+    def unused_paths(self) -> list[str]:
         """Data of replaced versions and unfinished writes, for a retention job to clear away."""
-        version = self._current()
-        in_use = {version.base, *version.change_sets}
-        return [f"{self.folder}/{name}" for name in Folder(self.spark, self.folder).names() if name not in in_use]
+        in_use = self._current().files
+        parts = {dirname(path) for path in in_use}
+        unused = [name for name in Folder(self.spark, self.folder).names() if name not in parts]
+        unused += [path for part in sorted(parts) for path in self._files_of(part) if path not in in_use]
+        return [f"{self.folder}/{path}" for path in unused]
 
-    def _current(self) -> Version:
-        def is_free(number: int) -> bool:
-            return not self._versions.has(f"{number}.json")
+    def _at(self, number: int) -> Version:
+        return Version(**json.loads(self._versions.read_text(f"{number}.json"))) if number else Version()
 
-        # Versions are numbered without gaps, so the last is found without listing them all.
-        bound = 1
-        while not is_free(bound):
-            bound *= 2
-        last = bisect_left(range(bound), True, lo=bound // 2 + 1, key=is_free) - 1
-        return Version(**json.loads(self._versions.read_text(f"{last}.json"))) if last else Version()
+    def _current(self) -> Version:
+        return self._at(self.version())
 
     def _built(self) -> Version:
         version = self._current()
-        if version.base is None:
+        if not version.columns:
             raise LookupError(f"{self.name} has not been built in {self.folder}")
         return version
 
@@ -157,48 +174,24 @@ class StoredTable:
         self._publish(version)
 
     def _publish(self, version: Version) -> None:
-        if version.base is None:
+        if not version.columns:
             catalog.drop(self.spark, self.name)
-        elif version.change_sets:
-            catalog.publish_view(self.spark, self.name, self._view_of(version))
+        elif self._probed_by:
+            files = f"{self.folder}/{{{','.join(version.files)}}}"
+            catalog.publish_view(self.spark, self.name, f"SELECT * FROM parquet.`{files}`")
         else:
-            columns = StructType.fromDDL(version.columns)
-            catalog.publish_table(self.spark, self.name, columns, f"{self.folder}/{version.base}")
-
-    def _write(self, rows: DataFrame, role: str) -> str:
-        part = f"{role}-{uuid4().hex}"
-        rows.write.parquet(f"{self.folder}/{part}")
-        return part
-
-    def _read(self, columns: str, *parts: str) -> DataFrame:
-        return self.spark.read.schema(columns).parquet(*(f"{self.folder}/{part}" for part in parts))
-
-    def _all_changes(self, version: Version) -> DataFrame:
-        return self._read(f"{version.columns}, _removed boolean, _turn int", *version.change_sets)
-
-    def _latest_changes(self, version: Version) -> DataFrame:
-        """Each changed key's row from the last change set that has it."""
-        changes = self._all_changes(version)
-        if len(version.change_sets) > 1:
-            recency = F.row_number().over(Window.partitionBy(*version.key).orderBy(F.desc("_turn")))
-            changes = changes.withColumn("_recency", recency).where(F.col("_recency") == 1)
-        return changes.drop("_recency")
-
-    def _consolidated(self, version: Version) -> Version:
-        """The same rows with at most one change set."""
-        base_rows = self._read(version.columns, version.base).count()
-        if self._all_changes(version).count() > MAX_CHANGED_SHARE * base_rows:
-            return replace(version, base=self._write(self.read(), "base"), change_sets=[])
-        return replace(version, change_sets=[self._write(self._latest_changes(version), "changes")])
-
-    def _view_of(self, version: Version) -> str:
-        """`read` as the SQL text that the catalog needs."""
-        changes = f"parquet.`{self.folder}/{{{','.join(version.change_sets)}}}`"
-        same_key = " AND ".join(f"base.{name} <=> changes.{name}" for name in version.key)
-        recency = f"row_number() OVER (PARTITION BY {', '.join(version.key)} ORDER BY _turn DESC)"
-        return f"""
-            WITH changes AS (SELECT * FROM {changes})
-            SELECT * FROM parquet.`{self.folder}/{version.base}` AS base LEFT ANTI JOIN changes ON {same_key}
-            UNION ALL
-            SELECT * EXCEPT (_removed, _turn, _recency) FROM (SELECT *, {recency} AS _recency FROM changes)
-            WHERE _recency = 1 AND NOT _removed"""
+            (part,) = {dirname(path) for path in version.files}
+            catalog.publish_table(self.spark, self.name, StructType.fromDDL(version.columns), f"{self.folder}/{part}")
+
+    def _write(self, rows: DataFrame) -> dict[str, int]:
+        part, probed = f"data-{uuid4().hex}", [column for column in self._probed_by if column in rows.columns]
+        filters = {f"parquet.bloom.filter.enabled#{column}": True for column in probed}
+        ordered = rows.sortWithinPartitions(probed[0]) if probed else rows
+        ordered.write.options(**_BLOOM_FILTERS, **filters).parquet(f"{self.folder}/{part}")
+        return self._files_of(part)
+
+    def _files_of(self, part: str) -> dict[str, int]:
+        return {f"{part}/{name}": length for name, length in Folder(self.spark, f"{self.folder}/{part}").sizes().items()}
+
+    def _read(self, columns: str, files: Iterable[str]) -> DataFrame:
+        return self.spark.read.schema(columns).parquet(*(f"{self.folder}/{path}" for path in sorted(files)))
