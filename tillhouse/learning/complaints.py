@@ -1,17 +1,14 @@
 """Finding what negative reviews keep complaining about, and where."""
 
-from dataclasses import dataclass
-from itertools import filterfalse
-
-import pyarrow as pa
 from pyspark.ml.feature import StopWordsRemover
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions import lower_case
 from tillhouse.learning.wording import NEGATIONS, word_runs
 from tillhouse.models.staging import Shop, Source, read_shop
-from tillhouse.operators import lookup, materialize, spread
+from tillhouse.operators import lookup, materialize, spread, union_all
+from tillhouse.operators.components import connected_components
 
 _LONGEST_PHRASE = 3
 
@@ -22,54 +19,44 @@ _MIN_ODDS_RATIO = 3.0
 # A phrase is only a fragment of a longer one that accounts for this share of its uses.
 _FRAGMENT_SHARE = 0.8
 
-# Topics are formed from this many of the most telling phrases for each topic asked for.
-_PHRASES_PER_TOPIC = 50
-
-
-@dataclass
-class Topic:
-    """Phrases that say the same thing, most telling first, and the first one's words apart from fillers."""
-
-    keywords: set[str]
-    phrases: list[str]
+# A phrase goes with another that leads this share of its reviews, far more often than chance would have it.
+_COMPANION_SHARE = 0.5
+_COMPANION_LIFT = 2.0
+_COMPANION_Z_SCORE = 5.0
 
 
 def review_complaint_topics(spark: SparkSession, source: Source, *, top: int = 12) -> DataFrame:
     """The `top` themes of reviews rated 2 or less, by the categories and suppliers that they concern.
 
-    A theme is a phrase of up to three words that sets negative reviews apart from the other rated
-    ones, with its variants. There is one row per `topic` and `scope` ("shop", "category" or
-    "supplier") that has such a complaint. `complaints` counts the scope's negative reviews that
-    raise the topic, `complaint_share` is their share of its `negative_reviews`, and `lift` sets that
-    share against the whole shop's, so a lift well above 1 points at a particular problem.
+    Phrases of up to three words that set the bodies of negative reviews apart form one theme if one is a
+    variant of the other, or if reviewers keep using them together. Titles pass verdicts rather than name
+    faults, so they can raise a theme but form none. Themes rank by the reviews that raise them.
+
+    There is one row per `topic` and `scope` ("shop", "category" or "supplier") that has such a complaint.
+    `complaints` counts the scope's negative reviews that raise the topic, `complaint_share` is their share
+    of its `negative_reviews`, and `lift` sets that share against the whole shop's, so a lift well above 1
+    points at a particular problem.
     """
     shop = read_shop(spark, source)
-    fillers = set(StopWordsRemover.loadDefaultStopWords("english")) | set(NEGATIONS)
-    reviews = shop.reviews.where(F.isnotnull("rating")).withColumn("is_negative", F.col("rating") <= 2)
-    topics = _group_into_topics(_telling_phrases(reviews, fillers, top * _PHRASES_PER_TOPIC), fillers)[:top]
-
-    # Every negative review also raises rank 0, which thereby counts them.
-    raised = [
-        F.when(F.arrays_overlap("phrases", F.lit(topic.phrases)), rank) for rank, topic in enumerate(topics, start=1)
-    ]
-    complaints = _with_phrases(reviews.where("is_negative")).select(
-        "product_id", F.explode(F.array(F.lit(0), *raised)).alias("topic_rank")
-    )
-    counts = materialize(_count_by_scope(complaints.where(F.isnotnull("topic_rank")), shop))
-
-    in_shop = dict(counts.where(F.col("scope") == "shop").select("topic_rank", "complaints").collect())
-    described = pa.table(
-        {
-            "topic_rank": pa.array(range(1, len(topics) + 1), pa.int32()),
-            "topic": pa.array([topic.phrases[0] for topic in topics], pa.string()),
-            "shop_share": pa.array([in_shop[rank + 1] / in_shop[0] for rank in range(len(topics))], pa.float64()),
-        }
-    )
-    sizes = counts.where(F.col("topic_rank") == 0).selectExpr("scope", "scope_id", "complaints AS negative_reviews")
+    reviews = spread(shop.reviews.where(F.isnotnull("rating"))).withColumn("is_negative", F.col("rating") <= 2)
+    rated, negatives = reviews.agg(F.count("*"), F.count_if("is_negative")).first()
+    phrases = materialize(_telling_phrases(reviews, negatives / max(rated, 1)))
+
+    negative = reviews.where("is_negative")
+    wording = F.concat_ws(".", "review_title", "review_body")
+    used = negative.select("review_id", "product_id", F.explode_outer(_phrases(wording)).alias("phrase"))
+    mentions = materialize(lookup(used, phrases, "phrase", "inner"))
+    themes = materialize(_themes(phrases, mentions, negatives))
+    raised = materialize(lookup(mentions, themes, "id", "inner").select("review_id", "product_id", "topic").distinct())
+
+    by_reviews = [F.desc("count"), F.asc("topic")]
+    ranked = raised.groupBy("topic").count().orderBy(*by_reviews).limit(top)
+    ranked = ranked.withColumn("topic_rank", F.row_number().over(Window.orderBy(*by_reviews)))
+    counts = _count_by_scope(raised.join(F.broadcast(ranked), "topic"), shop, "topic_rank", "topic", "count")
+    sizes = _count_by_scope(negative, shop).withColumnRenamed("complaints", "negative_reviews")
     share = F.col("complaints") / F.col("negative_reviews")
     return (
         lookup(counts, sizes, ["scope", "scope_id"], "inner", nulls_match=True)
-        .join(spark.createDataFrame(described), "topic_rank")
         .join(_scope_names(shop), ["scope", "scope_id"], "left")
         .select(
             "topic_rank",
@@ -80,69 +67,82 @@ def review_complaint_topics(spark: SparkSession, source: Source, *, top: int = 1
             "complaints",
             "negative_reviews",
             share.alias("complaint_share"),
-            (share / F.col("shop_share")).alias("lift"),
+            (share * negatives / F.col("count")).alias("lift"),
         )
     )
 
 
-def _with_phrases(reviews: DataFrame) -> DataFrame:
-    """Add the distinct `phrases` of title and body."""
-    text = F.regexp_replace(lower_case(F.concat_ws(".", "review_title", "review_body")), r"\h+", " ")
-    runs = [word_runs(F.col("text"), length) for length in range(1, _LONGEST_PHRASE + 1)]
-    return spread(reviews).withColumn("text", text).withColumn("phrases", F.array_distinct(F.concat(*runs)))
+def _phrases(text: Column, longest: int = _LONGEST_PHRASE) -> Column:
+    """The distinct runs of words in a text."""
+
+    def runs(plain: Column) -> Column:
+        return F.array_distinct(F.concat(*(word_runs(plain, length) for length in range(1, longest + 1))))
 
+    # Going through a one-element array prepares the text once instead of once per length.
+    return F.transform(F.array(F.regexp_replace(lower_case(text), r"\h+", " ")), runs)[0]
 
-def _telling_phrases(reviews: DataFrame, fillers: set[str], most: int) -> dict[str, int]:
-    """The phrases most over-represented in negative reviews, by z-score, with how many use each.
+
+def _telling_phrases(reviews: DataFrame, base_rate: float) -> DataFrame:
+    """Every phrase over-represented in negative bodies: its `id`, their number as `uses`, and its `strength`.
 
     A phrase can't end on a filler word, or start with one other than a negation.
     """
-    base_rate = reviews.agg(F.avg(F.col("is_negative").cast("int"))).first()[0]
-    if base_rate in (None, 0, 1):
-        return {}
+    fillers = set(StopWordsRemover.loadDefaultStopWords("english")) | set(NEGATIONS)
     expected = F.col("reviews") * base_rate
-    z_score = (F.col("negative") - expected) / F.sqrt(expected * (1 - base_rate))
-    odds_ratio = F.col("negative") / (F.col("reviews") - F.col("negative") + 1) * (1 - base_rate) / base_rate
-    telling = (
-        _with_phrases(reviews)
-        .select("is_negative", F.explode_outer("phrases").alias("phrase"))
+    z_score = F.try_divide(F.col("uses") - expected, F.sqrt(expected * (1 - base_rate)))
+    odds_ratio = F.try_divide(F.col("uses") * (1 - base_rate), (F.col("reviews") - F.col("uses") + 1) * base_rate)
+    strength = F.struct(z_score.alias("z_score"), F.length("phrase").alias("length"), "phrase")
+    return (
+        reviews.select("is_negative", F.explode_outer(_phrases(F.col("review_body"))).alias("phrase"))
         .where(~F.substring_index("phrase", " ", 1).isin(sorted(fillers - set(NEGATIONS))))
         .where(~F.substring_index("phrase", " ", -1).isin(sorted(fillers)))
         .groupBy("phrase")
-        .agg(F.count("*").alias("reviews"), F.count_if("is_negative").alias("negative"))
+        .agg(F.count("*").alias("reviews"), F.count_if("is_negative").alias("uses"))
         .where((z_score >= _MIN_Z_SCORE) & (odds_ratio >= _MIN_ODDS_RATIO))
-        .orderBy(z_score.desc(), "phrase")
-        .limit(most)
+        .select("phrase", F.xxhash64("phrase").alias("id"), "uses", strength.alias("strength"))
     )
-    return dict(telling.select("phrase", "negative").collect())
 
 
-def _group_into_topics(uses: dict[str, int], fillers: set[str]) -> list[Topic]:
-    """A phrase joins the first topic with which it shares a keyword, or else starts a new one."""
+def _themes(phrases: DataFrame, mentions: DataFrame, negatives: int) -> DataFrame:
+    """For each phrase `id` its `topic`: the strongest phrase linked to it that is no mere fragment."""
+    inside = phrases.withColumn("part", F.explode(_phrases(F.col("phrase"), _LONGEST_PHRASE - 1)))
+    parts = phrases.toDF("part", "part_id", "part_uses", "part_strength")
+    nested = materialize(lookup(inside.where(F.col("part") != F.col("phrase")), parts, "part", "inner"))
+    fragments = nested.where(F.col("uses") >= _FRAGMENT_SHARE * F.col("part_uses")).select("id", "part_id")
+    # A variant joins only its strongest part, or every "cheap and flimsy" would fuse two themes.
+    variants = nested.where("part_strength > strength").groupBy("id").agg(F.max_by("part_id", "part_strength"))
+    companions = _companions(mentions, negatives).join(variants, "id", "left_anti")
+
+    linked = connected_components(union_all(links.toDF("a", "b") for links in (fragments, variants, companions)))
+    members = phrases.join(linked.toDF("id", "theme"), "id", "left").withColumn("theme", F.coalesce("theme", "id"))
+    whole = members.join(fragments.select(F.col("part_id").alias("id")), "id", "left_anti")
+    names = whole.groupBy("theme").agg(F.max("strength")["phrase"].alias("topic"))
+    return lookup(members, names, "theme").select("id", "topic")
 
-    def is_fragment(phrase: str) -> bool:
-        longer = (other for other in uses if other != phrase and f" {phrase} " in f" {other} ")
-        return any(uses[other] >= _FRAGMENT_SHARE * uses[phrase] for other in longer)
 
-    topics: list[Topic] = []
-    for phrase in filterfalse(is_fragment, uses):
-        keywords = set(phrase.split()) - fillers
-        if topic := next((topic for topic in topics if topic.keywords & keywords), None):
-            topic.phrases.append(phrase)
-        else:
-            topics.append(Topic(keywords, [phrase]))
-    return topics
+def _companions(mentions: DataFrame, negatives: int) -> DataFrame:
+    """Phrases, and the phrase that mostly leads their reviews. Pairing with the lead alone keeps long reviews cheap."""
+    leads = mentions.groupBy("review_id").agg(F.max_by(F.struct("id", "uses"), "strength").alias("lead"))
+    expected = F.col("uses") * F.col("lead.uses") / max(negatives, 1)
+    return (
+        mentions.join(leads, "review_id")
+        .groupBy("id", "uses", "lead")
+        .count()
+        .where(F.col("count") > _COMPANION_SHARE * F.col("uses"))
+        .where(F.col("count") >= F.greatest(_COMPANION_LIFT * expected, expected + _COMPANION_Z_SCORE * F.sqrt(expected)))
+        .select("id", F.col("lead.id").alias("lead_id"))
+    )
 
 
-def _count_by_scope(complaints: DataFrame, shop: Shop) -> DataFrame:
+def _count_by_scope(reviews: DataFrame, shop: Shop, *by: str) -> DataFrame:
     scopes = "stack(3, 'shop', bigint(NULL), 'category', category_id, 'supplier', supplier_id) AS (scope, scope_id)"
     return (
-        complaints.groupBy("product_id", "topic_rank")
-        .count()
+        reviews.groupBy("product_id", *by)
+        .agg(F.count("*").alias("reviews"))
         .join(shop.products, "product_id", "left")
-        .selectExpr("topic_rank", "count", scopes)
-        .groupBy("topic_rank", "scope", "scope_id")
-        .agg(F.sum("count").alias("complaints"))
+        .selectExpr(*by, "reviews", scopes)
+        .groupBy(*by, "scope", "scope_id")
+        .agg(F.sum("reviews").alias("complaints"))
     )
 
 

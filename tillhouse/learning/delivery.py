@@ -1,7 +1,5 @@
 """Predicting at shipping time how long a parcel will take."""
 
-from pyspark.ml.feature import CountVectorizer
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,16 +9,19 @@ from tillhouse.operators import lookup, materialize
 from tillhouse.reports.lifecycle import shipments
 from tillhouse.settings import DEFAULTS, Settings
 
-# The commonest carriers and countries get an effect of their own; any others count as average.
-_MAX_EFFECTS = 2_000
+_TRAITS = ("carrier", "country")
+_SWEEPS = 3
+
+# An effect is shrunk as if this many average parcels had been seen too, so that rare values stay modest.
+_PRIOR_PARCELS = 2
 
 
 def delivery_time_model(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """`predicted_hours` beside `actual_hours` for each order shipped from the cutoff on.
 
-    Carrier and destination country each stretch the transit time by a factor, fitted by ridge
-    regression on the parcels delivered before the cutoff. Working in logarithms aims at the typical
-    parcel rather than at a mean that a few lost ones inflate.
+    Every carrier and destination country stretches the transit time by a factor of its own, fitted by
+    ridge regression on the parcels delivered before the cutoff. Working in logarithms aims at the
+    typical parcel rather than at a mean that a few lost ones inflate.
     """
     shop = read_shop(spark, source)
     parcels = shipments(shop).join(shop.orders.select("order_id", "customer_id"), "order_id", "left")
@@ -30,27 +31,35 @@ def delivery_time_model(spark: SparkSession, source: Source, settings: Settings
             "shipped_at",
             "delivered_at",
             F.col("transit_hours").alias("actual_hours"),
-            F.array(_trait("carrier"), _trait("country")).alias("route"),
+            *map(_trait, _TRAITS),
         )
     )
     examples = parcels.where(F.col("delivered_at").cast("date") < settings.training_cutoff)
     others = parcels.where(F.col("shipped_at").cast("date") >= settings.training_cutoff)
-    if examples.isEmpty():
-        predicted = others.withColumn("prediction", F.lit(0.0))
-    else:
-        encoder = CountVectorizer(inputCol="route", outputCol="features", vocabSize=_MAX_EFFECTS).fit(examples)
-        # Least squares on each route's mean, weighted by its parcels, fits as on the parcels themselves.
-        routes = examples.groupBy("route").agg(
-            F.avg(F.log1p("actual_hours")).alias("label"), F.count("*").alias("parcels")
-        )
-        ridge = LinearRegression(weightCol="parcels", regParam=1e-3, solver="normal")
-        regression = ridge.fit(encoder.transform(routes))
-        predicted = regression.transform(encoder.transform(others))
-    return predicted.select(
-        "order_id", "shipped_at", "actual_hours", F.greatest(F.expm1("prediction"), F.lit(0.0)).alias("predicted_hours")
+    typical = examples.agg(F.zeroifnull(F.avg(F.log1p("actual_hours")))).first()[0]
+    # Least squares on each route's mean, weighted by its parcels, fits as on the parcels themselves.
+    routes = examples.groupBy(*_TRAITS).agg(
+        (F.avg(F.log1p("actual_hours")) - typical).alias("excess"), F.count("*").alias("parcels")
+    )
+    prediction = F.lit(typical)
+    for trait, effects in _backfit(materialize(routes)).items():
+        others = lookup(others, effects.withColumnRenamed("effect", f"{trait}_effect"), trait)
+        prediction += F.zeroifnull(f"{trait}_effect")
+    return others.select(
+        "order_id", "shipped_at", "actual_hours", F.greatest(F.expm1(prediction), F.lit(0.0)).alias("predicted_hours")
     )
 
 
+def _backfit(routes: DataFrame) -> dict[str, DataFrame]:
+    """The `effect` of each value of each trait, fitted in turn to what the other trait's effects leave over."""
+    effects, unexplained = {}, routes
+    for trait in _TRAITS * _SWEEPS:
+        shrunk_mean = F.sum(F.col("excess") * F.col("parcels")) / (F.sum("parcels") + _PRIOR_PARCELS)
+        effects[trait] = unexplained.groupBy(trait).agg(shrunk_mean.alias("effect"))
+        unexplained = lookup(routes, effects[trait], trait).selectExpr(*_TRAITS, "excess - effect AS excess", "parcels")
+    return effects
+
+
 def _trait(column: str) -> Column:
-    """A feature name such as "country=norway" that doesn't depend on case or padding."""
-    return F.concat_ws("=", F.lit(column), lower_case(F.trim(column)))
+    """The value without regard to case or padding. A missing one is a value too."""
+    return lower_case(F.trim(F.coalesce(column, F.lit("")))).alias(column)

@@ -2,7 +2,7 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions import days_between, total
@@ -11,12 +11,9 @@ from tillhouse.models.staging import Source, read_shop
 from tillhouse.operators import lookup, materialize
 from tillhouse.settings import DEFAULTS, Settings
 
-# A day's weight in a category's level halves every twelve weeks.
-_DAILY_DECAY = 0.5 ** (1 / 84)
-
-# A day counts for at most this many times the category's median day, so one bulk order doesn't
-# lift the forecast for weeks.
-_SPIKE_FACTOR = 5
+# A week's weight in a category's level halves in so many weeks.
+_HALF_LIFE_WEEKS = 12
+_LATEST_WEEK_WEIGHT = 2**20
 
 
 def category_demand_forecast(
@@ -24,8 +21,10 @@ def category_demand_forecast(
 ) -> DataFrame:
     """`forecast_units` beside `actual_units` for each category and day, from the cutoff on.
 
-    The forecast is the category's exponentially smoothed level times the shop's weekly rhythm.
-    Pooling the rhythm keeps it steady for categories that sell only a few units a day.
+    The forecast is the category's level times the shop's weekly rhythm. The level is the median of its
+    weekly units, with recent weeks weighing more, and the rhythm comes from each weekday's median. Every day
+    counts as it is, yet one bulk order or mass return moves neither. Pooling the rhythm keeps it steady for
+    categories that sell only a few units a day.
     """
     shop = read_shop(spark, source)
     first_day = settings.training_cutoff
@@ -36,16 +35,15 @@ def category_demand_forecast(
         .groupBy("category_id", F.col("order_date").alias("sale_date"))
         .agg(total("quantity").alias("units"))
     )
-    spike = _SPIKE_FACTOR * F.median("units").over(Window.partitionBy("category_id"))
-    history = daily.where((F.col("sale_date") < first_day) & (F.col("units") > 0)).withColumn(
-        "units", F.least("units", spike)
-    )
-
-    age = days_between("sale_date", F.lit(first_day))
-    # Days without a sale have no row, so the weights of all days since the first are summed in closed form.
-    all_weights = (1 - F.pow(_DAILY_DECAY, F.max(age))) / (1 - _DAILY_DECAY)
-    levels = history.groupBy("category_id").agg(
-        (F.sum(F.col("units") * F.pow(_DAILY_DECAY, age - 1)) / all_weights).alias("level")
+    history = daily.where(F.col("sale_date") < first_day)
+    weeks_ago = F.floor((days_between("sale_date", F.lit(first_day)) - 1) / 7).alias("weeks_ago")
+    weekly = history.groupBy("category_id", weeks_ago).agg(F.sum("units").alias("units"))
+    every_week = weekly.groupBy("category_id").agg(F.explode(F.sequence(F.lit(0), F.max("weeks_ago"))).alias("weeks_ago"))
+    weight = F.ceil(_LATEST_WEEK_WEIGHT * F.pow(0.5, F.col("weeks_ago") / _HALF_LIFE_WEEKS))
+    levels = (
+        every_week.join(weekly, ["category_id", "weeks_ago"], "left")
+        .groupBy("category_id")
+        .agg(F.greatest(F.percentile(F.zeroifnull("units"), 0.5, weight) / 7, F.lit(0.0)).alias("level"))
     )
     rhythm = F.lit(_weekday_factors(history))[F.weekday("sale_date")]
     return (
@@ -62,7 +60,8 @@ def category_demand_forecast(
 
 
 def _weekday_factors(history: DataFrame) -> list[float]:
-    """Each weekday's units, Monday first, relative to the average weekday's."""
-    sold = dict(history.groupBy(F.weekday("sale_date")).sum("units").collect())
-    smoothed = [sold.get(weekday, 0) + 1 for weekday in range(7)]
+    """Each weekday's median units, Monday first, relative to the average weekday's."""
+    days = history.groupBy("sale_date").agg(F.sum("units").alias("units"))
+    sold = dict(days.groupBy(F.weekday("sale_date")).agg(F.median("units")).collect())
+    smoothed = [max(sold.get(weekday, 0), 0) + 1 for weekday in range(7)]
     return [7 * units / sum(smoothed) for units in smoothed]

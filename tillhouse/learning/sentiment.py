@@ -1,45 +1,53 @@
 """Telling a review's sentiment from its wording."""
 
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer
+from math import log
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions import lower_case
 from tillhouse.learning.wording import affirmed_words, negated_words
-from tillhouse.models.reviews import sentiment
+from tillhouse.models.reviews import SENTIMENTS, sentiment
 from tillhouse.models.staging import Source, read_shop
-from tillhouse.operators import materialize, spread
+from tillhouse.operators import lookup, materialize, spread
 from tillhouse.settings import DEFAULTS, Settings
 
+# Every review has this term once, so its counts are the reviews per sentiment, and no review is without terms.
+_ANY_REVIEW = ":"
+
 
 def review_sentiment_model(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Learn sentiment from the rated reviews before the cutoff and predict it for all others.
 
     Returns `review_id`, the `sentiment` of its rating, if it has one, and `predicted_sentiment`.
-    The model is naive Bayes over the words of title and body, which trains in one pass.
+    The model is naive Bayes over the words of title and body, which trains in one pass. Its counts stay
+    in a table that the other reviews' words are joined to, so the vocabulary has no limit.
     """
     rating = F.col("rating")
     is_example = rating.isNotNull() & (F.col("reviewed_at").cast("date") < settings.training_cutoff).eqNullSafe(True)
     reviews = spread(read_shop(spark, source).reviews).withColumns(
         {
             "sentiment": F.when(rating.isNotNull(), sentiment(rating)),
-            # The constant term keeps the vocabulary from being empty when no review has text.
-            "terms": F.concat(F.array(F.lit(":")), _terms("review_title", "title:"), _terms("review_body", "")),
+            "terms": F.concat(F.array(F.lit(_ANY_REVIEW)), _terms("review_title", "title:"), _terms("review_body", "")),
         }
     )
-    examples = materialize(reviews.where(is_example).select("sentiment", "terms"))
-    others = reviews.where(~is_example)
-    labels = sorted(label for (label,) in examples.select("sentiment").distinct().collect())
-    if not labels:
-        return others.select("review_id", "sentiment", F.lit("neutral").alias("predicted_sentiment"))
-
-    vocabulary = CountVectorizer(inputCol="terms", outputCol="features").fit(examples)
-    label_index = F.array_position(F.lit(labels), F.col("sentiment")) - 1
-    classifier = NaiveBayes().fit(vocabulary.transform(examples).withColumn("label", label_index))
-    return classifier.transform(vocabulary.transform(others)).select(
-        "review_id", "sentiment", F.lit(labels)[F.col("prediction").cast("int")].alias("predicted_sentiment")
-    )
+    terms = reviews.withColumn("term", F.explode_outer("terms"))
+    uses = (F.count_if(F.col("sentiment") == label).alias(label) for label in SENTIMENTS)
+    counts = materialize(terms.where(is_example).groupBy("term").agg(*uses))
+    is_prior = F.col("term") == _ANY_REVIEW
+    vocabulary, *totals = counts.agg(F.count("*"), *(F.sum(label) for label in SENTIMENTS)).first()
+
+    def log_chance(label: str, total: int) -> Column:
+        return F.sum(F.when(is_prior, F.log(label)).otherwise(F.log1p(label) - log(total + vocabulary)))
+
+    guesses = [
+        F.struct(F.round(log_chance(label, total), 9).alias("score"), F.lit(label).alias("label"))
+        for label, total in zip(SENTIMENTS, totals)
+        if total
+    ]
+    best = F.array_max(F.array(*guesses))["label"] if guesses else F.lit("neutral")
+    known = lookup(terms.where(~is_example).select("review_id", "sentiment", "term"), counts, "term")
+    return known.groupBy("review_id", "sentiment").agg(best.alias("predicted_sentiment"))
 
 
 def _terms(column: str, prefix: str) -> Column:
