@@ -1,11 +1,13 @@
 """Properties of the physical plans that matter on large tables."""
 
 import re
+from collections import Counter
 
 import pytest
 
 from tillhouse import Settings, read_shop
 from tillhouse.models.marts import MARTS, Marts
+from tillhouse.quality.violations import check_not_null, check_unique
 from tillhouse.reports.products import top_products_per_category
 
 
@@ -60,3 +62,10 @@ def test_review_texts_are_shuffled_once(marts, plan_of):
 
 def test_top_products_are_cut_before_the_shuffle(spark, awkward_dir, plan_of):
     assert "row_number(), 5, Partial" in plan_of(top_products_per_category(spark, awkward_dir))
+
+
+@pytest.mark.parametrize("check", [check_unique, check_not_null])
+def test_checks_read_each_underlying_column_once(spark, awkward_dir, as_if_large, plan_of, check):
+    scans = Counter(scanned(plan_of(check(spark, awkward_dir))))
+    assert scans["raw_order_events"] == scans["raw_payments"] == scans["raw_reviews"] == 1
+    assert max(scans.values()) <= 3 and scans.total() <= 16

@@ -7,7 +7,7 @@ Only `NotNull` objects to nulls.
 
 from collections import defaultdict
 from collections.abc import Callable, Hashable, Iterable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 from operator import attrgetter, or_
 from typing import ClassVar, Protocol, TypeVar
@@ -27,6 +27,9 @@ class Relations(Protocol):
     def row_id(self, relation: str) -> Column:
         """A bigint by which someone can find an offending row."""
 
+    def origin(self, relation: str, column: str) -> tuple[str, str]:
+        """The simplest relation and column that have the same value and row id in every row."""
+
 
 @dataclass(frozen=True)
 class Check:
@@ -99,11 +102,14 @@ def repeated_values(relations: Relations, checks: Sequence[Unique]) -> DataFrame
     def column_type(check: Check) -> str:
         return relations.rows(check.relation).schema[check.column].dataType.simpleString()
 
-    # Columns of one type share a shuffle, and only the few repeated values are turned into text.
-    return union_all(
-        _value_counts(relations, alike, value_type).where(F.col("occurrences") > 1)
-        for value_type, alike in _grouped(checks, column_type).items()
-    )
+    def repeats(own: Sequence[Unique]) -> DataFrame:
+        # Columns of one type share a shuffle, and only the few repeated values are turned into text.
+        return union_all(
+            _value_counts(relations, alike, value_type).where(F.col("occurrences") > 1)
+            for value_type, alike in _grouped(own, column_type).items()
+        )
+
+    return _once_per_origin(relations, checks, repeats)
 
 
 def unexpected_values(relations: Relations, checks: Sequence[AcceptedValues]) -> DataFrame:
@@ -113,7 +119,9 @@ def unexpected_values(relations: Relations, checks: Sequence[AcceptedValues]) ->
 
 def rows_without_value(relations: Relations, checks: Sequence[NotNull]) -> DataFrame:
     """The `row_id` of each row that is null in a checked column."""
-    return _suspect_cells(relations, checks, "string").select(*_names(checks), "row_id")
+    return _once_per_origin(
+        relations, checks, lambda own: _suspect_cells(relations, own, "string").select(*_names(own), "row_id")
+    )
 
 
 def rows_out_of_range(relations: Relations, checks: Sequence[AcceptedRange]) -> DataFrame:
@@ -134,6 +142,18 @@ def rows_without_parent(relations: Relations, checks: Sequence[Relationship]) ->
     return union_all(orphans(*target, children) for target, children in _grouped(checks, attrgetter("target")).items())
 
 
+def _once_per_origin(relations: Relations, checks: Sequence[C], find: Callable[[Sequence[C]], DataFrame]) -> DataFrame:
+    """Evaluate the checks of one underlying column once, and report what is found under each one's own names."""
+    sharing = _grouped(checks, lambda check: relations.origin(check.relation, check.column))
+    found = find([replace(own[0], relation=relation, column=column) for (relation, column), own in sharing.items()])
+
+    def names(own: Sequence[C]) -> str:
+        return ", ".join(f"named_struct('relation', '{check.relation}', 'column_name', '{check.column}')" for check in own)
+
+    cases = " ".join(f"WHEN '{relation}.{column}' THEN array({names(own)})" for (relation, column), own in sharing.items())
+    return found.selectExpr(f"inline(CASE concat(relation, '.', column_name) {cases} END)", *found.columns[2:])
+
+
 def _value_counts(relations: Relations, checks: Sequence[Check], value_type: str) -> DataFrame:
     return (
         _suspect_cells(relations, checks, value_type)

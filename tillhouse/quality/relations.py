@@ -1,41 +1,75 @@
 """Finding the shop's relations by name, in a warehouse or computed from the source."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
-from tillhouse.models.marts import MARTS, Marts
-from tillhouse.models.staging import STAGING_VIEWS, Shop
+from tillhouse.functions import month_of
+from tillhouse.models.marts import EVENT_FACT, MARTS, Marts
+from tillhouse.models.orders import counted_orders, sales
+from tillhouse.models.staging import STAGING_VIEWS, Shop, raw_table_of
 from tillhouse.quality.suite import KEYS
 from tillhouse.settings import Settings
 from tillhouse.warehouse import Warehouse
 
+# The rows of the order fact and of the monthly mart, before anything is looked up for them.
+_SKELETONS = {
+    "counted_orders": counted_orders,
+    "sales_months": lambda shop, settings: sales(shop, settings).select(month_of("order_date").alias("month")).distinct(),
+}
+_KEYS = KEYS | {"counted_orders": "order_id", "sales_months": "month"}
+
+# Relations that have one row for each row of another, under the same key. For the marts that holds because
+# they look things up by ids, whose uniqueness has checks of its own.
+_SAME_ROWS = {
+    **{raw_table_of(view): view for view in STAGING_VIEWS},
+    "dim_customers": "stg_customers",
+    "dim_products": "stg_products",
+    "fct_reviews": "stg_reviews",
+    EVENT_FACT: "stg_order_events",
+    "fct_daily_sales": "dim_dates",
+    "fct_orders": "counted_orders",
+    "monthly_revenue": "sales_months",
+}
+_ORIGINS = {
+    **{(relation, _KEYS[relation]): (origin, _KEYS[origin]) for relation, origin in _SAME_ROWS.items()},
+    **{("fct_orders", column): ("counted_orders", column) for column in ("customer_id", "order_total")},
+}
+
 
 class ShopRelations:
     """The raw tables, staging views and marts, as the checks see them."""
 
-    def __init__(self, open_relation: Callable[[str], DataFrame]) -> None:
+    def __init__(self, open_relation: Callable[[str], DataFrame], origins: Mapping[tuple[str, str], tuple[str, str]]) -> None:
         self.rows = cache(open_relation)
+        self._origins = origins
 
     @classmethod
     def published_in(cls, warehouse: Warehouse) -> "ShopRelations":
-        """What readers of the warehouse get."""
-        return cls(lambda name: warehouse.published(_layer_of(name), name))
+        """What readers of the warehouse get. Each relation is read for itself, since a stored one may be out of date."""
+        return cls(lambda name: warehouse.published(_layer_of(name), name), {})
 
     @classmethod
     def computed_from(cls, shop: Shop, settings: Settings) -> "ShopRelations":
         """What a build would publish. Nothing is stored, and only the checked columns are computed."""
         layers = {"raw": shop.raw, "staging": shop.staged, "marts": Marts(shop, settings).__getitem__}
-        return cls(lambda name: layers[_layer_of(name)](name))
+
+        def open_relation(name: str) -> DataFrame:
+            return _SKELETONS[name](shop, settings) if name in _SKELETONS else layers[_layer_of(name)](name)
+
+        return cls(open_relation, _ORIGINS)
 
     def row_id(self, relation: str) -> Column:
         """The relation's key; null in the marts that are keyed by a date."""
-        key = self.rows(relation).schema[KEYS[relation]]
+        key = self.rows(relation).schema[_KEYS[relation]]
         return F.col(key.name) if key.dataType == LongType() else F.lit(None).cast("bigint")
 
+    def origin(self, relation: str, column: str) -> tuple[str, str]:
+        return self._origins.get((relation, column), (relation, column))
+
 
 def _layer_of(relation: str) -> str:
     if relation in MARTS:
