@@ -16,7 +16,7 @@ from tillhouse.learning import clusters, complaints, delivery, demand, recommend
 from tillhouse.models.marts import MARTS
 from tillhouse.models.staging import Shop, read_shop
 from tillhouse.plans import build, event_loads, raw_layer, refresh, single_marts, staging_layer
-from tillhouse.quality import audits, freshness, profile, violations
+from tillhouse.quality import audits, freshness, profile, violations, volume
 from tillhouse.quality.report import CheckReport, check_warehouse
 from tillhouse.reports import baskets, categories, customers, estimates, lifecycle, payments, products, sales
 from tillhouse.session import create_session
@@ -40,6 +40,7 @@ REPORTS = {
         violations.check_completed_orders_paid,
         violations.check_negative_order_totals,
         profile.approx_column_profile,
+        volume.source_volume_anomalies,
         audits.revenue_reconciliation,
         audits.order_status_mismatches,
         audits.review_purchase_audit,
@@ -48,11 +49,13 @@ REPORTS = {
         sales.revenue_by_country_month,
         sales.order_outcomes_by_month,
         sales.open_order_backlog,
+        sales.monthly_revenue_bridge,
         products.top_products_per_category,
         products.product_revenue_pareto,
         products.supplier_scorecard,
         products.discount_impact,
         products.inventory_reorder_list,
+        products.idle_stock_by_warehouse,
         categories.category_paths,
         categories.category_subtree_sales,
         categories.category_nps_trend,
@@ -137,9 +140,9 @@ def _load_extracts(run: Run) -> None:
 
 
 def _build(run: Run) -> int:
-    """Publish the staging views, build all marts and run the data checks."""
+    """The first and every later run: rebuild the marts, create or extend the event fact, and run the checks."""
     result = build.build_warehouse(run.warehouse, run.options.source, run.options.lookups, run.settings)
-    run.deliver(result.marts)
+    run.deliver(build.run_summary(run.warehouse, result.checks).orderBy("relation"))
     return _check_status(result.checks)
 
 
@@ -148,17 +151,19 @@ def _mart(run: Run) -> None:
     run.deliver(single_marts.build_mart(run.options.name, run.spark, run.shop, run.settings, run.warehouse))
 
 
-def _refresh(run: Run) -> None:
-    """Replace seven marts, add newer events to the event fact, and count what changed."""
-    run.publish_source()
-    run.deliver(refresh.nightly_refresh(run.warehouse, run.settings))
+def _refresh(run: Run) -> int:
+    """Do what `build` does, and count the rows of each mart that changed."""
+    result = refresh.nightly_refresh(run.warehouse, run.options.source, run.options.lookups, run.settings)
+    run.deliver(result.changes)
+    return _check_status(result.checks)
 
 
-def _full_refresh(run: Run) -> None:
-    """Wipe and rebuild everything derived, and list the event facts that were repaired."""
+def _full_refresh(run: Run) -> int:
+    """Wipe and rebuild everything derived, list the event facts that were repaired, and run the checks."""
     run.publish_source()
     loads = run.shop.raw(EVENT_LOADS) if run.options.with_event_loads else None
     run.deliver(refresh.full_refresh(run.warehouse, loads, run.settings))
+    return _check_status(check_warehouse(run.warehouse))
 
 
 def _load_events(run: Run) -> None:
@@ -202,16 +207,16 @@ def _stream(run: Run) -> None:
 
 
 def _compact(run: Run) -> None:
-    """Fold all pending upserts into their tables."""
+    """Merge the small files that upserts have left."""
     for table in run.warehouse.stored_tables():
         table.compact()
 
 
 def _unused(run: Run) -> None:
-    """List the data folders that no table uses any more. Nothing is removed."""
+    """List the data files and folders that no table uses any more. Nothing is removed."""
     for table in run.warehouse.stored_tables():
-        for folder in table.unused_folders():
-            print(folder)
+        for path in table.unused_paths():
+            print(path)
 
 
 def _wipe(run: Run) -> None:
@@ -246,9 +251,9 @@ def _parser() -> argparse.ArgumentParser:
         return options
 
     command(_load_extracts, "warehouse").add_argument("extracts", help="folder of <table>.csv")
-    command(_build, "warehouse").add_argument("--lookups", help="folder with the two lookup files")
+    for nightly in (_build, _refresh):
+        command(nightly, "warehouse").add_argument("--lookups", help="folder with the two lookup files")
     command(_mart, "warehouse").add_argument("name", choices=MARTS)
-    command(_refresh, "warehouse")
     command(_full_refresh, "warehouse").add_argument(
         "--with-event-loads", action="store_true", help="let the source's nightly loads supersede its event log"
     )

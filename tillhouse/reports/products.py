@@ -5,7 +5,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions import money, money_sum, month_of, safe_divide, total
+from tillhouse.functions import days_between, money, money_sum, month_of, safe_divide, total
 from tillhouse.models.orders import completed_lines, lines_of
 from tillhouse.models.products import return_rate
 from tillhouse.models.staging import Source, read_shop
@@ -165,3 +165,40 @@ def inventory_reorder_list(spark: SparkSession, source: Source, settings: Settin
         F.zeroifnull("units").alias("units_30d"),
         F.when(F.col("units") > 0, 30.0 * F.col("available") / F.col("units")).alias("days_of_cover"),
     )
+
+
+def idle_stock_by_warehouse(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
+    """Each warehouse's stock at cost, by how many days its products have gone without a completed sale.
+
+    Reserved units count as stock. Units whose product or cost is unknown are `uncosted_units` and have no value.
+    """
+    shop = read_shop(spark, source)
+    last_sales = (
+        completed_lines(shop)
+        .where((F.col("quantity") > 0) & (F.col("order_date") <= settings.today))
+        .groupBy("product_id")
+        .agg(days_between(F.max("order_date"), F.lit(settings.today)).alias("idle_days"))
+    )
+    stock = (
+        shop.inventory.where(F.col("quantity_on_hand") > 0)
+        .groupBy("product_id", "warehouse_location")
+        .agg(F.sum("quantity_on_hand").alias("units"))
+    )
+    days = F.col("idle_days")
+    band = (
+        F.when(days <= 30, "0_30")
+        .when(days <= 90, "31_90")
+        .when(days <= 180, "91_180")
+        .when(days > 180, "over_180")
+        .otherwise("never_sold")
+    )
+    return (
+        lookup(lookup(stock, last_sales, "product_id"), shop.products.select("product_id", "cost"), "product_id")
+        .groupBy("warehouse_location", band.alias("idle_band"))
+        .agg(
+            F.count("product_id").alias("product_count"),
+            F.sum("units").alias("units_on_hand"),
+            money_sum(F.col("units") * F.col("cost")).alias("stock_value"),
+            total(F.when(F.isnull("cost"), F.col("units"))).alias("uncosted_units"),
+        )
+    )

@@ -1,13 +1,16 @@
 """Orders and sales over time."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from decimal import Decimal
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions import days_between, mean, money, money_sum, month_of
 from tillhouse.models.codes import ORDER_STATUSES, order_is
 from tillhouse.models.dates import calendar_days
-from tillhouse.models.orders import counted_orders, sales
+from tillhouse.models.orders import counted_orders, lines_of, sales
 from tillhouse.models.staging import Source, read_shop
+from tillhouse.operators import materialize
 from tillhouse.settings import DEFAULTS, Settings
 
 
@@ -99,3 +102,54 @@ def open_order_backlog(spark: SparkSession, source: Source, settings: Settings =
             days_between("oldest_order", "date_key").alias("oldest_age_days"),
         )
     )
+
+
+def monthly_revenue_bridge(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
+    """Why each month's revenue differs from the month before's, in four effects that add up to the cent.
+
+    For a product that sold in both months, the change in units at the old average price is `volume_effect`
+    and the rest is `price_effect`. Any other product's whole change is `started_effect` if it sells now,
+    and `stopped_effect` if not. Months without a sale between the first and the last have a row too.
+    """
+    shop = read_shop(spark, source)
+    sold = materialize(
+        lines_of(shop, sales(shop, settings))
+        .where(F.isnotnull("order_date") & F.isnotnull("line_total"))
+        .groupBy("product_id", month_of("order_date").alias("month"))
+        .agg(F.sum("quantity").alias("units"), money_sum("line_total").alias("revenue"))
+    )
+    units, units_before = F.col("units"), F.col("units_before")
+    compared = (
+        sold.selectExpr(
+            "product_id",
+            "stack(2, month, true, add_months(month, 1), false) AS (bridged, is_current)",
+            "units",
+            "revenue",
+        )
+        .groupBy("product_id", F.col("bridged").alias("month"))
+        .agg(
+            *(F.sum(F.when(F.col("is_current"), F.col(name)).otherwise(0)).alias(name) for name in ("units", "revenue")),
+            *(F.sum(F.when(F.col("is_current"), 0).otherwise(F.col(name))).alias(f"{name}_before") for name in ("units", "revenue")),
+        )
+    )
+    change = F.col("revenue") - F.col("revenue_before")
+    volume = F.when((units > 0) & (units_before > 0), _share_in_cents("revenue_before", units - units_before, units_before))
+    effects = {
+        "previous_revenue": F.col("revenue_before"),
+        "gross_revenue": F.col("revenue"),
+        "volume_effect": volume,
+        "price_effect": change - volume,
+        "started_effect": F.when((units > 0) & (units_before <= 0), change),
+        "stopped_effect": F.when(units <= 0, change),
+    }
+    totals = compared.groupBy("month").agg(*(F.sum(effect).alias(name) for name, effect in effects.items()))
+    every_month = F.sequence(F.min("month"), F.max("month"), F.expr("INTERVAL 1 MONTH"))
+    months = sold.agg(every_month.alias("months")).select(F.posexplode("months").alias("number", "month"))
+    return months.where("number > 0").join(totals, "month", "left").select("month", *(money(name).alias(name) for name in effects))
+
+
+def _share_in_cents(amount: str, numerator: Column, denominator: Column) -> Column:
+    """`amount * numerator / denominator` with halves rounded away from zero. Dividing decimals would round twice."""
+    cents = (F.col(amount).cast("decimal(30,2)") * 100).cast("decimal(32,0)") * numerator.cast("decimal(19,0)")
+    doubled = F.call_function("div", 2 * cents, denominator.cast("decimal(19,0)"))
+    return (doubled - F.call_function("div", doubled, F.lit(2))).cast("decimal(19,0)") * Decimal("0.01")
