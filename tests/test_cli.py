@@ -11,8 +11,9 @@ def test_a_report_is_written_with_the_given_settings(spark, awkward_dir, tmp_pat
     assert_matches_definition(spark.read.parquet(output), "receivables_aging", awkward_dir)
 
 
-def test_failed_checks_set_the_exit_status(spark, awkward_dir, tmp_path, capsys):
-    assert main(["build", "--source", awkward_dir, "--warehouse", str(tmp_path), "--schema-prefix=cli_"], spark) == 1
+@pytest.mark.parametrize("command", ["build", "refresh"])
+def test_failed_checks_set_the_exit_status(spark, awkward_dir, tmp_path, capsys, command):
+    assert main([command, "--source", awkward_dir, "--warehouse", str(tmp_path), "--schema-prefix=cli_"], spark) == 1
     printed = capsys.readouterr().out
     assert "monthly_revenue" in printed and "data checks failed" in printed
     assert spark.catalog.tableExists("cli_marts.fct_orders")

@@ -5,6 +5,7 @@ from bisect import bisect_left, bisect_right
 import pytest
 
 from tests.comparing import run_sql, sorted_rows
+from tests.result_types import typed_as
 from tillhouse.definitions import definition
 from tillhouse.quality.profile import approx_column_profile
 from tillhouse.reports.estimates import (
@@ -21,6 +22,13 @@ def source_dir(request):
     return request.getfixturevalue(request.param)
 
 
+@pytest.mark.parametrize(
+    "job", [approx_best_sellers, approx_column_profile, approx_order_value_quantiles, approx_unique_customers]
+)
+def test_result_types(spark, empty_dir, job):
+    typed_as(job.__name__, job(spark, empty_dir))
+
+
 def test_unique_customers(spark, source_dir, warehouse):
     periods = f"""
         SELECT unnest(['day', 'month', 'all']) AS grain, unnest([order_date, month, NULL]) AS start, customer_id
@@ -69,3 +77,11 @@ def test_column_profile(spark, source_dir):
             distinct = pytest.approx(len(column.drop_null().unique()), rel=0.04)
             expected.append((table, name, rows.num_rows, column.null_count, distinct))
     assert sorted_rows(approx_column_profile(spark, source_dir)) == sorted(expected)
+
+
+def test_a_quantile_keeps_the_cents_of_a_huge_total(spark, shop_with):
+    shop = shop_with(
+        raw_orders=[{"status": "completed", "order_date": "2024-05-01"}],
+        raw_order_items=[{"order_id": 1, "quantity": 2_000_001, "unit_price": "99999999.99"}],
+    )
+    assert {str(row.order_total) for row in approx_order_value_quantiles(spark, shop).collect()} == {"200000099979999.99"}

@@ -1,10 +1,15 @@
-"""Each stream gets its rows out of order, in several batches, and is stopped and restarted on the way."""
+"""Each stream gets its rows out of order, in several batches, and is stopped and restarted on the way.
 
+Its last file comes after one more restart and is dated a month back, like a backfill that was moved in.
+"""
+
+from datetime import timedelta
 from functools import partial
 
 import pytest
 
 from tests.comparing import assert_matches_definition
+from tests.result_types import typed_as
 from tests.shops import awkward_shop, deliver_file
 from tests.stopping import stopped_at_commit
 from tillhouse import read_shop
@@ -15,13 +20,20 @@ BATCHES = 3
 
 
 @pytest.fixture
-def stream(spark, tmp_path):
+def backfills():
+    """The deliveries that are still to come."""
+    return []
+
+
+@pytest.fixture
+def stream(spark, tmp_path, backfills):
     """A table of the awkward shop, whose rows are in no order of time, as a stream of one file per batch."""
     tables = awkward_shop(seed=1)
 
     def open_stream(table):
-        for batch in range(BATCHES):
+        for batch in range(1, BATCHES):
             deliver_file(tmp_path, table, tables[table][batch::BATCHES])
+        backfills.append(partial(deliver_file, tmp_path, table, tables[table][::BATCHES], timedelta(days=30)))
         return stream_table(spark, str(tmp_path), table, files_per_batch=1)
 
     return open_stream
@@ -32,38 +44,45 @@ def shop(spark, awkward_dir):
     return read_shop(spark, awkward_dir)
 
 
-def run_with_a_stop(start, table, *, just_after):
-    with stopped_at_commit(table, 2, just_after=just_after):
+@pytest.fixture
+def run_with_a_stop(backfills):
+    def run(start, table, *, just_after):
+        with stopped_at_commit(table, 2, just_after=just_after):
+            start().awaitTermination()
+        start().awaitTermination()
+        for deliver in backfills:
+            deliver()
         start().awaitTermination()
-    start().awaitTermination()
+
+    return run
 
 
-def test_event_fact(spark, stream, shop, warehouse, awkward_dir):
+def test_event_fact(spark, stream, run_with_a_stop, shop, warehouse, awkward_dir):
     start = partial(event_log.start_event_fact, stream("raw_order_events"), shop, warehouse)
     run_with_a_stop(start, "fct_order_events", just_after=True)
     assert_matches_definition(spark.table("marts.fct_order_events"), "fct_order_events", awkward_dir)
 
 
-def test_event_log(spark, stream, shop, warehouse, awkward_dir):
+def test_event_log(spark, stream, run_with_a_stop, shop, warehouse, awkward_dir):
     start = partial(event_log.start_event_log, stream("order_event_loads"), shop, warehouse)
     run_with_a_stop(start, "order_event_log", just_after=True)
     assert_matches_definition(spark.table("live.order_event_log"), "order_event_log", awkward_dir)
 
 
-def test_hourly_event_counts(spark, stream, warehouse, awkward_dir):
+def test_hourly_event_counts(spark, stream, run_with_a_stop, warehouse, awkward_dir):
     start = partial(order_activity.start_hourly_event_counts, stream("raw_order_events"), warehouse)
     run_with_a_stop(start, "hourly_event_counts", just_after=True)
     assert_matches_definition(spark.table("live.hourly_event_counts"), "hourly_event_counts", awkward_dir)
 
 
-def test_order_state(spark, stream, warehouse, awkward_dir):
+def test_order_state(spark, stream, run_with_a_stop, warehouse, awkward_dir):
     start = partial(order_activity.start_order_state, stream("raw_order_events"), warehouse)
     run_with_a_stop(start, "order_state", just_after=False)
     assert_matches_definition(spark.table("live.order_state"), "order_state", awkward_dir)
 
 
 @pytest.mark.parametrize("just_after", [False, True])
-def test_late_shipment_alerts(spark, stream, warehouse, awkward_dir, just_after):
+def test_late_shipment_alerts(spark, stream, run_with_a_stop, warehouse, awkward_dir, just_after):
     start = partial(shipment_alerts.start_late_shipment_alerts, stream("raw_order_events"), warehouse)
     run_with_a_stop(start, "orders_awaiting_shipment", just_after=just_after)
     assert not spark.table("live.late_shipment_alerts").isEmpty()
@@ -71,14 +90,14 @@ def test_late_shipment_alerts(spark, stream, warehouse, awkward_dir, just_after)
 
 
 @pytest.mark.parametrize("just_after", [False, True])
-def test_daily_collections(spark, stream, shop, warehouse, awkward_dir, just_after):
+def test_daily_collections(spark, stream, run_with_a_stop, shop, warehouse, awkward_dir, just_after):
     start = partial(payments.start_daily_collections, stream("raw_payments"), shop, warehouse)
     run_with_a_stop(start, "daily_collections", just_after=just_after)
     assert_matches_definition(spark.table("live.daily_collections"), "daily_collections", awkward_dir)
 
 
 @pytest.mark.parametrize("just_after", [False, True])
-def test_order_payment_matches(spark, stream, warehouse, awkward_dir, just_after):
+def test_order_payment_matches(spark, stream, run_with_a_stop, warehouse, awkward_dir, just_after):
     start = partial(payments.start_order_payment_matches, stream("raw_orders"), stream("raw_payments"), warehouse)
     run_with_a_stop(start, "payments_awaiting_order", just_after=just_after)
     assert_matches_definition(spark.table("live.order_payment_matches"), "order_payment_matches", awkward_dir)
@@ -126,4 +145,4 @@ def test_a_running_stream_sees_orders_that_were_added_after_it_started(spark, wa
     ],
 )
 def test_catching_up_on_the_sample_shop(spark, sample_dir, catch_up, definition):
-    assert_matches_definition(catch_up(spark, sample_dir), definition, sample_dir)
+    assert_matches_definition(typed_as(catch_up.__name__, catch_up(spark, sample_dir)), definition, sample_dir)
