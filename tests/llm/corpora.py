@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 from tillhouse.definitions import definition
 
 # Names that operators use on the way, that differ from an input's only in case, or that need quoting.
-CLASHING = ("key", "end", "rank", "lot", "found", "verdict", "features", "path", "count", "carried_2", "_slice", "TEXT", "a.b")
+CLASHING = (
+    "key", "end", "rank", "lot", "found", "verdict", "features", "path", "count", "carried_2", "_slice", "TEXT", "a.b"
+)
 
 ODD_TEXTS = [None, "", " \t\n", "one", "ÉCOLE école 折り紙 😀", "nul\x00byte", "a\x0bb\x0cc\r\nd e", "x" * 5_000]
 
@@ -34,10 +36,14 @@ def edited(text: str, seed: object, edits: int) -> str:
 
 def table(texts: Sequence[str | None], ids: Iterable[int | None] | None = None, **more: Sequence) -> pa.Table:
     ids = pa.array(range(len(texts)) if ids is None else ids, pa.int64())
-    return pa.table({"doc_id": ids, **{name: pa.array(values, pa.string()) for name, values in {"text": texts, **more}.items()}})
+    return pa.table(
+        {"doc_id": ids, **{name: pa.array(values, pa.string()) for name, values in {"text": texts, **more}.items()}}
+    )
 
 
-def documents(spark: SparkSession, texts: Sequence[str | None], ids: Iterable[int | None] | None = None, **more) -> DataFrame:
+def documents(
+    spark: SparkSession, texts: Sequence[str | None], ids: Iterable[int | None] | None = None, **more
+) -> DataFrame:
     return spark.createDataFrame(table(texts, ids, **more))
 
 
@@ -50,7 +56,9 @@ def assert_clashing_columns_survive(rows: DataFrame | pa.Table) -> None:
     assert {name: set(rows[name].to_pylist()) for name in CLASHING} == {name: {name} for name in CLASHING}
 
 
-def write_corpus(folder: Path, texts: Sequence[str | None], items: Sequence[str | None] = (), toxic: Sequence = ()) -> str:
+def write_corpus(
+    folder: Path, texts: Sequence[str | None], items: Sequence[str | None] = (), toxic: Sequence = ()
+) -> str:
     """A source folder with documents from three sources and a null one, a benchmark and labels."""
     sources = [("web", "books", "web", "Émigré", None)[n % 5] for n in range(len(texts))]
     pq.write_table(table(texts, source=sources), folder / "documents.parquet")

@@ -21,7 +21,9 @@ def corpus(spark, counts):
 
 def test_what_a_source_cannot_supply_is_shared_out_again(spark):
     docs = corpus(spark, {"tiny": 2, "small": 11, "large": 60, None: 22, "unlisted": 5})
-    plan = plan_curriculum(docs, schedules(spark, {"tiny": [5.0], "small": [2.0], "large": [1.0], None: [1.0]})).collect()
+    plan = plan_curriculum(
+        docs, schedules(spark, {"tiny": [5.0], "small": [2.0], "large": [1.0], None: [1.0]})
+    ).collect()
     # Of 1,000 words "tiny" gives 60. That lifts "small" past its 330, and the last two share the other 610.
     targets = {"tiny": 60, "small": 330, "large": 305, None: 305, "unlisted": 0}
     assert {row.source: row.target for row in plan} == targets
@@ -43,7 +45,9 @@ def test_at_every_moment_each_source_has_had_the_area_under_its_schedule(spark,
 
 def test_the_stream_is_in_order_of_position_however_the_rows_are_partitioned(spark):
     docs, weights = corpus(spark, {"a": 40, "b": 10}), schedules(spark, {"a": [1.0, 0.0], "b": [0.0, 1.0]})
-    draws = sorted((position, row.doc_id) for row in plan_curriculum(docs, weights).collect() for position in row.positions)
+    draws = sorted(
+        (position, row.doc_id) for row in plan_curriculum(docs, weights).collect() for position in row.positions
+    )
     stream = mix_sources(docs.repartition(7), weights)
     assert stream.columns == docs.columns
     assert [row.doc_id for row in stream.collect()] == [doc_id for _, doc_id in draws]
@@ -59,7 +63,9 @@ def test_schedules_are_dealt_by_code_point_with_null_last(spark):
 def test_odd_texts_ids_weights_and_columns(spark):
     texts = [*ODD_TEXTS, "twice", "twice", "word " * 200_000]
     docs = with_clashing_columns(documents(spark, texts, [None] * 8 + [1, 1, 2], source=[None] * 11))
-    stream = mix_sources(docs, schedules(spark, {None: [None, -1.0, float("nan"), 1.0], "absent": [9.0]}), budget=5).toArrow()
+    stream = mix_sources(
+        docs, schedules(spark, {None: [None, -1.0, float("nan"), 1.0], "absent": [9.0]}), budget=5
+    ).toArrow()
     assert Counter(stream["text"].to_pylist()) == Counter(texts[3:] * 3)
     assert_clashing_columns_survive(stream)
 

@@ -69,14 +69,18 @@ def test_case_and_punctuation_do_not_hide_a_leak_and_no_match_spans_two_document
 def test_the_longest_match_of_each_item_is_located_across_shards(spark):
     item = prose("item", 20_000, vocabulary=10**9).split()
     texts = [" ".join(item[:12]), "a b " + " ".join(item[7:19_007]), "c " + " ".join(item[3:9]), None]
-    found = longest_matches(documents(spark, texts), benchmark(spark, [" ".join(item), "c", "absent", ""]), shard_bytes=50)
+    found = longest_matches(
+        documents(spark, texts), benchmark(spark, [" ".join(item), "c", "absent", ""]), shard_bytes=50
+    )
     assert sorted(map(tuple, found.collect())) == [("0", 19_000, 7, 1, 2), ("1", 1, 0, 2, 0)]
 
 
 def test_null_and_repeated_ids_and_clashing_columns(spark):
     docs = with_clashing_columns(documents(spark, ["a leak", "a leak", "clean", "clean", None], [None, 1, 1, 1, None]))
     items = benchmark(spark, ["leak", "leak", "a"], [7, 7, None])
-    assert sorted(row.item_ids for row in find_contamination(docs, items).collect()) == [[], [], [], ["", "7"], ["", "7"]]
+    assert sorted(row.item_ids for row in find_contamination(docs, items).collect()) == [
+        [], [], [], ["", "7"], ["", "7"]
+    ]
     kept = decontaminate(docs, items)
     assert kept.columns == docs.columns and kept.count() == 3
     assert_clashing_columns_survive(kept)

@@ -10,7 +10,9 @@ from tillhouse.llm.fingerprints import CHARACTERS, likeness, order_minhash
 
 def likenesses(spark, pairs, **options):
     rows = documents(spark, [one for one, _ in pairs], other=[other for _, other in pairs])
-    prints = rows.select("doc_id", order_minhash("text", **options).alias("a"), order_minhash("other", **options).alias("b"))
+    prints = rows.select(
+        "doc_id", order_minhash("text", **options).alias("a"), order_minhash("other", **options).alias("b")
+    )
     return [value for _, value in sorted(prints.select("doc_id", likeness("a", "b")).collect())]
 
 
@@ -22,7 +24,9 @@ def test_the_fingerprint_equals_the_method_done_step_by_step(spark):
         seen[kmer] += 1
     numbered = spark.createDataFrame(kmers, "position int, first string, second string, occurrence int")
     bins = defaultdict(list)
-    for position, value in numbered.select("position", F.hash(F.hash("first", "second").cast("long"), "occurrence")).collect():
+    for position, value in numbered.select(
+        "position", F.hash(F.hash("first", "second").cast("long"), "occurrence")
+    ).collect():
         bins[value % 2**32 >> 29].append((value, position))
     tuples = [(n, [value for value, _ in sorted(sorted(own)[:3], key=lambda kmer: kmer[1])]) for n, own in bins.items()]
     hashed = spark.createDataFrame(tuples, "bin int, lowest array<long>").select("bin", F.xxhash64("lowest")).collect()

@@ -9,7 +9,14 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.comparing import sorted_rows
-from tests.llm.corpora import ODD_TEXTS, assert_clashing_columns_survive, documents, edited, prose, with_clashing_columns
+from tests.llm.corpora import (
+    ODD_TEXTS,
+    assert_clashing_columns_survive,
+    documents,
+    edited,
+    prose,
+    with_clashing_columns,
+)
 from tillhouse.llm.jaccard import JaccardJoin, drop_near_duplicates
 from tillhouse.llm.shingle_sets import BAND_MASK, ShingleSets, SizeBands, Tile
 
@@ -53,7 +60,11 @@ def test_groups_and_pairs_equal_brute_force(spark, texts, width, threshold, bloc
     assert sorted_rows(join.groups()) == groups
 
     copies = {later for (later, _), jaccard in links.items() if jaccard == 1}
-    wanted = [(*pair, jaccard) for pair, jaccard in links.items() if pair[1] not in copies and (jaccard == 1 or pair[0] not in copies)]
+    wanted = [
+        (*pair, jaccard)
+        for pair, jaccard in links.items()
+        if pair[1] not in copies and (jaccard == 1 or pair[0] not in copies)
+    ]
     assert sorted_rows(join.pairs()) == sorted(wanted)
 
 
@@ -61,7 +72,9 @@ def test_groups_and_pairs_equal_brute_force(spark, texts, width, threshold, bloc
 @given(st.integers(1, 300), st.integers(0, 30), st.integers(0, 30), st.sampled_from(["1/2", "4/5", "9/10", "1"]))
 def test_neither_bands_nor_bitmaps_rule_out_a_similar_pair(shared, only_first, only_second, threshold):
     threshold, common = Fraction(threshold), [f"c{n}" for n in range(shared)]
-    pair = [" ".join(common + [f"{side}{n}" for n in range(own)]) for side, own in (("a", only_first), ("b", only_second))]
+    pair = [
+        " ".join(common + [f"{side}{n}" for n in range(own)]) for side, own in (("a", only_first), ("b", only_second))
+    ]
     sets, bands = ShingleSets(pa.array(pair), 1), SizeBands(threshold)
     is_similar = Fraction(shared, shared + only_first + only_second) >= threshold
     assert len(Tile(sets, np.arange(2), threshold).matches(0, np.array([1]))[0]) == is_similar

@@ -56,8 +56,28 @@ def model(spark):
 
 def test_base_spans_equal_the_plain_patterns(spark):
     dice = random.Random(0)
-    pieces = ["a@b.c", "_d", "@", ".", " ", "-", "+1", "(", ")", "😀", "é", "\n", "0255", "256", "1.2", "55 01", "4111111111111111"]
-    texts = ["".join(dice.choices(pieces, k=dice.randrange(60))) for _ in range(1_500)] + ODD_TEXTS + ["a@b.c_d@e.f", "1.2.3.4\n"]
+    pieces = [
+        "a@b.c",
+        "_d",
+        "@",
+        ".",
+        " ",
+        "-",
+        "+1",
+        "(",
+        ")",
+        "😀",
+        "é",
+        "\n",
+        "0255",
+        "256",
+        "1.2",
+        "55 01",
+        "4111111111111111",
+    ]
+    texts = [
+        "".join(dice.choices(pieces, k=dice.randrange(60))) for _ in range(1_500)
+    ] + ODD_TEXTS + ["a@b.c_d@e.f", "1.2.3.4\n"]
     rows = documents(spark, texts).select("text", base_spans(F.col("text"))).collect()
     assert {span.kind for _, spans in rows for span in spans} == set(KINDS)
     for text, spans in rows:
@@ -79,7 +99,9 @@ def test_redaction_keeps_base_spans_and_unites_overlaps(spark, model):
         "4111 1111 1111 1111": "[CARD]",
         "We invoice 555-010-0199 today": "We invoice 555-010-0199 today",
     } | {text: text for text in ODD_TEXTS}
-    redacted = redact_pii(with_clashing_columns(documents(spark, list(texts) * 2, [None, 1] * len(texts))), model).toArrow()
+    redacted = redact_pii(
+        with_clashing_columns(documents(spark, list(texts) * 2, [None, 1] * len(texts))), model
+    ).toArrow()
     assert redacted["text"].to_pylist() == list(texts.values()) * 2
     assert_clashing_columns_survive(redacted)
 
@@ -93,5 +115,7 @@ def test_long_runs_and_many_matches_take_neither_deep_stacks_nor_ages(spark, mod
 
 def test_without_annotations_only_base_spans_are_found(spark):
     untaught = fit_pii(spark.createDataFrame([], ANNOTATED))
-    assert redact_pii(documents(spark, ["call 555-010-0199 or a@b.test"]), untaught).first().text == "call 555-010-0199 or [EMAIL]"
+    assert redact_pii(
+        documents(spark, ["call 555-010-0199 or a@b.test"]), untaught
+    ).first().text == "call 555-010-0199 or [EMAIL]"
     assert find_pii(documents(spark, []), untaught).count() == 0

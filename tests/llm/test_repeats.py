@@ -3,7 +3,14 @@ import random
 import pytest
 
 from tests.comparing import sorted_rows
-from tests.llm.corpora import ODD_TEXTS, assert_clashing_columns_survive, documents, edited, prose, with_clashing_columns
+from tests.llm.corpora import (
+    ODD_TEXTS,
+    assert_clashing_columns_survive,
+    documents,
+    edited,
+    prose,
+    with_clashing_columns,
+)
 from tillhouse.llm.repeats import remove_repeats
 
 
@@ -23,15 +30,21 @@ def brute_force(texts, window):
 def test_removals_equal_brute_force(spark, window, shard_bytes):
     dice, long_text = random.Random(window), prose("long", 3_000)
     passages = [prose(("passage", n), dice.randrange(15, 70)) for n in range(8)]
-    texts = [*ODD_TEXTS, *ODD_TEXTS, long_text, long_text, edited(long_text, 0, 40), "a " * 21, "b c " * 400, "d e f " * 7]
+    texts = [
+        *ODD_TEXTS, *ODD_TEXTS, long_text, long_text, edited(long_text, 0, 40), "a " * 21, "b c " * 400, "d e f " * 7
+    ]
     texts += [prose(n, dice.randrange(200), vocabulary=2) for n in range(20)]
-    texts += ["\n".join(edited(dice.choice(passages), dice.random(), dice.randrange(2)) for _ in range(3)) for _ in range(40)]
+    texts += [
+        "\n".join(edited(dice.choice(passages), dice.random(), dice.randrange(2)) for _ in range(3)) for _ in range(40)
+    ]
     dice.shuffle(texts)
 
     rows = remove_repeats(documents(spark, texts), window, shard_bytes=shard_bytes).orderBy("doc_id").collect()
     for row, (kept, removed) in zip(rows, brute_force(texts, window), strict=True):
         assert {word for span in row.spans for word in range(span.start, span.end)} == removed
-        assert ((row.text or "").encode().split(), row.n_words, row.n_removed) == (kept, len(kept) + len(removed), len(removed))
+        assert ((row.text or "").encode().split(), row.n_words, row.n_removed) == (
+            kept, len(kept) + len(removed), len(removed)
+        )
 
 
 def test_spacing_is_kept_and_no_occurrence_spans_two_documents(spark):
@@ -42,7 +55,9 @@ def test_spacing_is_kept_and_no_occurrence_spans_two_documents(spark):
 
 def test_null_and_repeated_ids_long_texts_and_clashing_columns(spark):
     text = prose("long", 100_000, vocabulary=10**6)
-    cleaned = remove_repeats(with_clashing_columns(documents(spark, [text] * 5, [None, -1, -1, 2**40, 2**40]))).toArrow()
+    cleaned = remove_repeats(
+        with_clashing_columns(documents(spark, [text] * 5, [None, -1, -1, 2**40, 2**40]))
+    ).toArrow()
     expected = [(-1, 0), (-1, 0), (2**40, 100_000), (2**40, 100_000), (None, 0)]
     assert sorted_rows(cleaned.select(["doc_id", "n_removed"])) == expected
     assert_clashing_columns_survive(cleaned)

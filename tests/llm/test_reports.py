@@ -14,7 +14,9 @@ from tillhouse.llm import reports
 def corpus_dir(tmp_path_factory):
     """The smallest sample corpus with some odd documents and benchmark items added."""
     sample = Path(os.environ["TEST_DATA_DIR"], "sf0.001")
-    texts, items = (pq.read_table(sample / f"{name}.parquet")["text"].to_pylist() for name in ("documents", "benchmark"))
+    texts, items = (
+        pq.read_table(sample / f"{name}.parquet")["text"].to_pylist() for name in ("documents", "benchmark")
+    )
     return write_corpus(tmp_path_factory.mktemp("corpus"), texts + ODD_TEXTS * 2, items + ODD_TEXTS)
 
 
@@ -42,5 +44,7 @@ def test_the_mix_takes_each_source_by_its_weight(spark, corpus_dir, docs):
     assert mix["size"].tolist() == [len(text.encode().split()) for text in mix.text]
     sources = mix.groupby("source").agg(target=("target", "first"), taken=("taken", "sum"), largest=("size", "max"))
     assert sources.target.sum() == pytest.approx(mix["size"].sum())
-    assert (sources.target / sources.target.min()).to_dict() == pytest.approx({"books": 5, "web": 2, "Émigré": 1, "": 5})
+    assert (sources.target / sources.target.min()).to_dict() == pytest.approx(
+        {"books": 5, "web": 2, "Émigré": 1, "": 5}
+    )
     assert ((sources.taken - sources.target).abs() <= sources.largest / 2).all()

@@ -55,7 +55,9 @@ def test_held_out_false_positives_go_by_path_neighbours_and_dictionary(spark, mo
 def test_redaction_reaches_the_end_of_long_texts_whatever_the_ids_and_columns(spark, model):
     padding = "é plain words " * 100_000
     texts = [padding + 'api token = "q8Zr2LmX0vTb7KpW3nYc5Hd1"', *ODD_TEXTS[:-1]] * 2
-    redacted = redact_secrets(with_clashing_columns(documents(spark, texts, [None, 1] * 8)), model, F.lit("src/app.py")).toArrow()
+    redacted = redact_secrets(
+        with_clashing_columns(documents(spark, texts, [None, 1] * 8)), model, F.lit("src/app.py")
+    ).toArrow()
     assert redacted["text"].to_pylist() == [padding + 'api token = "[SECRET]"', *ODD_TEXTS[:-1]] * 2
     assert_clashing_columns_survive(redacted)
 
@@ -63,5 +65,7 @@ def test_redaction_reaches_the_end_of_long_texts_whatever_the_ids_and_columns(sp
 def test_without_reviews_every_candidate_is_reported(spark):
     untaught = fit_secret_filter(spark.createDataFrame([], REVIEWED))
     scanned = scan_secrets(documents(spark, ["password=changeme", "x" * 500_000, None]), untaught).orderBy("doc_id")
-    assert [[(one.start, one.end) for one in row.findings] for row in scanned.collect()] == [[(9, 17)], [(0, 500_000)], []]
+    assert [[(one.start, one.end) for one in row.findings] for row in scanned.collect()] == [
+        [(9, 17)], [(0, 500_000)], []
+    ]
     assert scan_secrets(documents(spark, []), untaught).count() == 0

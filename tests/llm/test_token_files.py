@@ -42,10 +42,14 @@ def test_every_text_can_be_read_back_from_where_the_scan_finds_it(spark, tmp_pat
     order = write_token_files(docs, str(folder), vocabulary, file_bytes=1_000)
     found = order.join(count_tokens(spark, str(folder), vocabulary.separator, block_bytes=50_000), ["file", "ordinal"])
 
-    encoding = tiktoken.Encoding("test", pat_str=vocabulary.pattern, mergeable_ranks=vocabulary.ranks, special_tokens={})
+    encoding = tiktoken.Encoding(
+        "test", pat_str=vocabulary.pattern, mergeable_ranks=vocabulary.ranks, special_tokens={}
+    )
 
     def text_of(row):
-        return encoding.decode(np.fromfile(folder / Path(row.file).name, "<u2", row.n_tokens, offset=2 * row.start).tolist())
+        return encoding.decode(
+            np.fromfile(folder / Path(row.file).name, "<u2", row.n_tokens, offset=2 * row.start).tolist()
+        )
 
     expected = [(row[0], row[1] or "") for row in docs.collect()]
     assert sorted(((row.doc_id, text_of(row)) for row in found.collect()), key=str) == sorted(expected, key=str)

@@ -58,7 +58,9 @@ def test_odd_texts_stay_and_insults_at_the_end_of_a_long_one_count(spark, model)
     long_text = prose(0, 100_000, 300) + " skarn morgul" * 2_000
     docs = with_clashing_columns(documents(spark, [*ODD_TEXTS, *ODD_TEXTS, long_text], [None, 1] * 8 + [1]))
     kept = drop_toxic(docs, model).toArrow()
-    assert kept.column_names == docs.columns and sorted(kept["text"].to_pylist(), key=str) == sorted(ODD_TEXTS * 2, key=str)
+    assert kept.column_names == docs.columns and sorted(
+        kept["text"].to_pylist(), key=str
+    ) == sorted(ODD_TEXTS * 2, key=str)
     assert_clashing_columns_survive(kept)
     assert drop_toxic(documents(spark, []), model).count() == 0
 

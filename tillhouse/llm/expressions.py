@@ -56,7 +56,7 @@ def count_below(ascending: Sequence[int], value: Column) -> Column:
 
 
 class Pattern(NamedTuple):
-    """A regular expression that never matches nothing. Texts without the `mark` that all its matches have are skipped."""
+    """A regular expression without empty matches. Texts that lack the `mark` of all its matches are skipped."""
 
     kind: str
     regex: str
@@ -108,9 +108,9 @@ def merged(spans: Column) -> Column:
     """
 
     def unions(ordered: Column, reach: Column) -> Column:
-        openers = F.array_compact(F.transform(ordered, lambda span, n: F.when((n == 0) | (span["start"] > reach[n]), n)))
+        openers = F.transform(ordered, lambda span, n: F.when((n == 0) | (span["start"] > reach[n]), n))
         return bind(
-            F.concat(openers, F.array(F.size(ordered))),
+            F.concat(F.array_compact(openers), F.array(F.size(ordered))),
             lambda borders: F.transform(
                 F.slice(borders, 2, F.size(borders)),
                 lambda border, n: ordered[borders[n]].withField("end", reach[border]),

@@ -14,7 +14,7 @@ one shingle. Null and blank texts, and rows without an id, are linked with nothi
 are one document, which links through any of its texts.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from fractions import Fraction
 from functools import partial
 from itertools import pairwise
@@ -43,6 +43,10 @@ _PROFILE = """struct<
     n_shingles: long, digest: struct<high: long, low: long>,
     bands: array<struct<band: long, fewest: long>>, signatures: array<long>>"""
 
+# A member of a tile, the members that it links with, and their similarities; and a way to find those in a tile.
+_Links = tuple[int, np.ndarray, np.ndarray]
+_Search = Callable[[Tile, np.ndarray], Iterator[_Links]]
+
 
 class JaccardJoin:
     """The links between documents whose sets of `width`-word shingles have a similarity of `threshold` or more.
@@ -78,7 +82,7 @@ class JaccardJoin:
         A copy appears only once, with the document that stands for it.
         """
         unlabelled = self._members.withColumns({"label": F.col("doc_id"), "settled": F.lit(False)})
-        return self._compare(self._across_blocks(unlabelled), every_link=True).distinct().unionByName(self._copies)
+        return self._compare(self._across_blocks(unlabelled), _every_link).distinct().unionByName(self._copies)
 
     def groups(self) -> DataFrame:
         """Per row: `doc_id`, `n_shingles` and `component_id`, the smallest id that its links reach or its own."""
@@ -89,9 +93,9 @@ class JaccardJoin:
         )
 
     def _labels(self) -> DataFrame:
-        block_count = self._blocks_for(F.lit(True)).alias("blocks")
-        tiles = stored(self._members.groupBy("tile").agg(block_count, F.count("*").alias("members")).where("members > 1"))
-        links = self._compare(_within_blocks(lookup(self._members, tiles, "tile", "inner")))
+        sizes = self._members.groupBy("tile").agg(self._blocks_for(F.lit(True)), F.count("*"))
+        tiles = stored(sizes.toDF("tile", "blocks", "members").where("members > 1"))
+        links = self._compare(_within_blocks(lookup(self._members, tiles, "tile", "inner")), _spanning_links)
         labels = connected_components(links.unionByName(self._copies).select("doc_id", "other_id"))
         split = tiles.where("blocks > 1")
         if split.isEmpty():
@@ -101,7 +105,7 @@ class JaccardJoin:
         cells = stored(self._across_blocks(_with_labels(lookup(self._members, split, "tile", "left_semi"), labels)))
         if cells.isEmpty():
             return labels
-        merges = stored(connected_components(self._compare(cells).select("doc_id", "other_id")))
+        merges = stored(connected_components(self._compare(cells, _spanning_links).select("doc_id", "other_id")))
         relabelled = lookup(labels, merges.toDF("component", "into"), "component")
         first_linked_now = merges.join(labels, "node", "left_anti")
         return relabelled.select("node", F.coalesce("into", "component").alias("component")).union(first_linked_now)
@@ -123,10 +127,10 @@ class JaccardJoin:
         placed = lookup(members, tiles.where(unsettled_blocks > 0), "tile", "inner")
         return placed.withColumn("other", F.explode(others)).select(cell.alias("cell"), "doc_id", "label")
 
-    def _compare(self, cells: DataFrame, *, every_link: bool = False) -> DataFrame:
+    def _compare(self, cells: DataFrame, search: _Search) -> DataFrame:
         """Links between the labels in each cell. Only the texts of the cells' members are shuffled."""
         texts = filter_by_ids(self._docs, self._members, keep=True).groupBy("doc_id").agg(F.collect_set("text"))
-        compare = partial(_links, width=self._width, threshold=self._threshold, every_link=every_link)
+        compare = partial(_links, width=self._width, threshold=self._threshold, search=search)
         return (
             cells.join(texts.toDF("doc_id", "texts"), "doc_id")
             .select("cell", F.col("label").cast("long"), F.explode("texts").alias("text"))
@@ -207,7 +211,8 @@ def _within_blocks(members: DataFrame) -> DataFrame:
 
 def _with_labels(members: DataFrame, labels: DataFrame) -> DataFrame:
     """Add each member's group as its `label`, and whether it is `settled` in its tile's largest group."""
-    labelled = lookup(members, labels.toDF("doc_id", "label"), "doc_id").withColumn("label", F.coalesce("label", "doc_id"))
+    labelled = lookup(members, labels.toDF("doc_id", "label"), "doc_id")
+    labelled = labelled.withColumn("label", F.coalesce("label", "doc_id"))
     largest = labelled.groupBy("tile", "label").count().groupBy("tile").agg(F.max(F.struct("count", "label")))
     return lookup(labelled, largest.toDF("tile", "largest"), "tile").select(
         *labelled.columns, (F.col("label") == F.col("largest.label")).alias("settled")
@@ -215,35 +220,39 @@ def _with_labels(members: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def _links(
-    batches: Iterator[pa.RecordBatch], width: int, threshold: Fraction, every_link: bool
+    batches: Iterator[pa.RecordBatch], width: int, threshold: Fraction, search: _Search
 ) -> Iterator[pa.RecordBatch]:
     for rows in _whole_cells(batches):
-        sets, labels = ShingleSets(rows["text"], width), rows["label"].to_numpy()
-        found = []
-        for start, end in pairwise([*np.flatnonzero(changes(rows["cell"].to_numpy())), len(labels)]):
-            found += _links_in(Tile(sets, np.arange(start, end), threshold), labels[start:end], every_link)
+        sets, found = ShingleSets(rows["text"], width), []
+        for start, end in pairwise([*np.flatnonzero(changes(rows["cell"].to_numpy())), len(rows)]):
+            labels = rows["label"][start:end].to_numpy()
+            for member, others, jaccard in search(Tile(sets, np.arange(start, end), threshold), labels):
+                ends = labels[member], labels[others]
+                found.append((np.maximum(*ends), np.minimum(*ends), jaccard))
         if found:
             yield pa.record_batch(list(map(np.concatenate, zip(*found))), names=["doc_id", "other_id", "jaccard"])
 
 
-def _links_in(tile: Tile, labels: np.ndarray, every_link: bool) -> Iterator[tuple[np.ndarray, ...]]:
-    """Every link of a tile, or just enough of them: members already known to be connected aren't compared."""
-    waiting, reached = np.arange(len(labels)), []
-    newcomers = waiting[:0]
-    while len(waiting):
-        if not reached and not len(newcomers):
-            newcomers = waiting[:1]
-        if len(newcomers):
-            joining = np.isin(labels[waiting], labels[newcomers])
-            reached += waiting[joining].tolist()
-            waiting = waiting[~joining]
-        if not len(waiting):
-            return
-        member = reached.pop()
-        partners, jaccard = tile.matches(member, waiting)
-        if len(partners):
-            yield np.maximum(labels[partners], labels[member]), np.minimum(labels[partners], labels[member]), jaccard
-        newcomers = partners[:0] if every_link else partners
+def _every_link(tile: Tile, labels: np.ndarray) -> Iterator[_Links]:
+    for member in range(len(labels) - 1):
+        later = member + np.flatnonzero(labels[member:] != labels[member])
+        yield member, *tile.matches(member, later)
+
+
+def _spanning_links(tile: Tile, labels: np.ndarray) -> Iterator[_Links]:
+    """Just enough links to connect all that can be. Members already known to be connected aren't compared."""
+    outside, frontier = np.arange(len(labels)), []
+    while len(outside):
+        if frontier:
+            member = frontier.pop()
+            reached, jaccard = tile.matches(member, outside)
+            yield member, reached, jaccard
+        else:
+            reached = outside[:1]
+        if len(reached):
+            joining = np.isin(labels[outside], labels[reached])
+            frontier += outside[joining].tolist()
+            outside = outside[~joining]
 
 
 def _whole_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

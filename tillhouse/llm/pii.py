@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm.corpus import Carried, only, stored
 from tillhouse.llm.expressions import Pattern, bind, matches, replaced, running, total
-from tillhouse.llm.trees import Cues, feature_array, fit_trees, tree_sums, words_in
+from tillhouse.llm.trees import Cues, feature_array, fit_trees, tree_sums, words_around
 from tillhouse.operators import scratch_scope
 
 KINDS = ("email", "ip", "card", "phone")
@@ -74,7 +74,8 @@ def fit_pii(labelled: DataFrame, *, precision: float = 0.98, max_examples: int =
     candidate = F.col("candidate")
     is_true = F.exists("spans", lambda span: _place(span) == _place(candidate))
     with scratch_scope():
-        proposed = only(labelled, "text", "spans").withColumn("candidate", F.explode(matches(F.col("text"), _GENERATORS)))
+        texts = only(labelled, "text", "spans")
+        proposed = texts.withColumn("candidate", F.explode(matches(F.col("text"), _GENERATORS)))
         judged = proposed.select("candidate", F.coalesce(is_true, F.lit(False)).alias("label"))
         sample = stored(judged.orderBy(F.xxhash64("candidate")).limit(max_examples))
         is_held_back = F.pmod(F.hash("candidate"), 4) == 0
@@ -88,7 +89,8 @@ def fit_pii(labelled: DataFrame, *, precision: float = 0.98, max_examples: int =
         held_back = examples.where(is_held_back).withColumn("features", F.array("features"))
         sums = stored(held_back.select("candidate.kind", "label", tree_sums(trees, "features")[0].alias("sum")))
         model = PiiModel(cues, trees, *_calibration(sums), {})
-        return model._replace(thresholds=_thresholds(sums.withColumn("p", _probability(F.col("sum"), model)), precision))
+        calibrated = sums.withColumn("p", _probability(F.col("sum"), model))
+        return model._replace(thresholds=_thresholds(calibrated, precision))
 
 
 def find_pii(docs: DataFrame, model: PiiModel) -> DataFrame:
@@ -100,10 +102,11 @@ def find_pii(docs: DataFrame, model: PiiModel) -> DataFrame:
         return F.when(_probability(tree_sum, model) >= thresholds[candidate["kind"]], _place(candidate))
 
     rows = (
-        carried.rows.withColumns({"base_spans": base_spans(F.col("text")), "candidates": matches(F.col("text"), _GENERATORS)})
+        carried.rows.withColumn("base_spans", base_spans(F.col("text")))
+        .withColumn("candidates", matches(F.col("text"), _GENERATORS))
         .withColumn("features", F.transform("candidates", lambda candidate: _features(candidate, model.cues)))
-        .withColumn("selected", F.array_compact(F.zip_with("candidates", tree_sums(model.trees, "features"), if_selected)))
-        .withColumn("spans", _in_order(_with_outermost(F.col("base_spans"), F.col("selected"))))
+        .withColumn("selected", F.zip_with("candidates", tree_sums(model.trees, "features"), if_selected))
+        .withColumn("spans", _in_order(_with_outermost(F.col("base_spans"), F.array_compact("selected"))))
     )
     return carried.restore(rows, "base_spans", "spans")
 
@@ -166,7 +169,10 @@ def _with_outermost(base: Column, selected: Column) -> Column:
         return F.transform(
             spans,
             lambda span: F.struct(
-                span["start"].alias("start"), (-span["end"]).alias("back"), F.lit(optional).alias("optional"), span.alias("span")
+                span["start"].alias("start"),
+                (-span["end"]).alias("longest_first"),
+                F.lit(optional).alias("optional"),
+                span.alias("span"),
             ),
         )
 
@@ -181,7 +187,7 @@ def _with_outermost(base: Column, selected: Column) -> Column:
 
 def _neighbours(candidate: Column) -> Column:
     """The three words before a candidate and the one after, each marked with its kind."""
-    near = F.concat(F.slice(F.reverse(words_in(candidate["before"])), 1, 3), F.slice(words_in(candidate["after"]), 1, 1))
+    near = words_around(candidate, before=3, after=1)
     return F.transform(near, lambda word: F.concat_ws(" ", candidate["kind"], word))
 
 

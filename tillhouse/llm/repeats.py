@@ -79,7 +79,8 @@ def _segments(texts: pa.Array, window: int) -> pa.Array:
     anchors = words.run_hashes(slice(None, -anchor_words), slice(anchor_words, None))
 
     # The place rides along in the low bits, so the minimum is the leftmost of the lowest hashes.
-    lowest, covered, choices = anchors >> 32 << 32 | np.arange(len(anchors), dtype=np.uint64), 1, window - anchor_words + 1
+    lowest = anchors >> 32 << 32 | np.arange(len(anchors), dtype=np.uint64)
+    covered, choices = 1, window - anchor_words + 1
     while covered < choices:
         step = min(covered, choices - covered)
         lowest, covered = np.minimum(lowest[:-step], lowest[step:]), covered + step
@@ -137,7 +138,7 @@ def _earliest(runs: DataFrame) -> DataFrame:
 
 
 def _later(runs: DataFrame, earliest: DataFrame) -> DataFrame:
-    origins = earliest.select("hash", "anchor", F.col("doc_id").alias("origin_id"), F.col("start").alias("origin_start"))
+    origins = earliest.selectExpr("hash", "anchor", "doc_id AS origin_id", "start AS origin_start")
     return (
         lookup(runs, origins, ["hash", "anchor"], "inner")
         .where("doc_id != origin_id OR start != origin_start")
@@ -174,7 +175,8 @@ def _with_text(wanted: DataFrame, texts: DataFrame, window: int) -> DataFrame:
     each = bind(_words(), lambda words: F.transform("wanted", lambda number: page(words, number)))
     pages = _fetch(texts, wanted, F.col("page")).select("doc_id", F.inline(each))
     length = F.col("windows") + window - 1
-    through_end = F.call_function("substring_index", F.col("text"), F.lit(" "), F.col("origin_start") % _PAGE_WINDOWS + length)
+    end_on_page = F.col("origin_start") % _PAGE_WINDOWS + length
+    through_end = F.call_function("substring_index", F.col("text"), F.lit(" "), end_on_page)
     passage = F.call_function("substring_index", through_end, F.lit(" "), -length)
     return (
         lookup(wanted, pages, ["doc_id", "page"], "inner")
@@ -204,7 +206,9 @@ def _clean_shard(docs: pa.Table, passages: pa.Table) -> pa.Table:
     removed = np.bincount(words.owners[first], end - first, len(docs)).astype(np.int64)
     kept = pa.array(_without(docs["text"], words, spans), docs["text"].type)
     docs = docs.set_column(docs.column_names.index("text"), "text", kept).drop_columns("shard")
-    return docs.append_column("n_words", [words.counts]).append_column("n_removed", [removed]).append_column("spans", spans)
+    for name, values in {"n_words": words.counts, "n_removed": removed, "spans": spans}.items():
+        docs = docs.append_column(name, [values])
+    return docs
 
 
 def _later_occurrences(words: Words, doc_ids: pa.ChunkedArray, passages: pa.Table) -> tuple[np.ndarray, np.ndarray]:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm.corpus import Carried, only, stored
 from tillhouse.llm.expressions import Pattern, bind, matches, replaced
-from tillhouse.llm.trees import Cues, feature_array, fit_trees, tree_sums, words_in
+from tillhouse.llm.trees import Cues, feature_array, fit_trees, tree_sums, words_around, words_in
 from tillhouse.operators import scratch_scope
 
 MAX_EXAMPLES = 50_000
@@ -68,7 +68,7 @@ def fit_secret_filter(
     reviewed = only(findings, "path", "value", "before", "after", "is_secret").dropna(subset=["value", "is_secret"])
     candidate, path = F.col("candidate"), F.col("path")
     with scratch_scope():
-        rows = reviewed.select("path", F.struct("value", "before", "after").alias("candidate"), F.col("is_secret").alias("label"))
+        rows = reviewed.selectExpr("path", "struct(value, before, after) AS candidate", "is_secret AS label")
         sample = stored(rows.orderBy(F.xxhash64("candidate", "path")).limit(max_examples))
         model = SecretFilter(
             _dictionary(sample.where(~F.col("label")), dictionary_words),
@@ -78,7 +78,8 @@ def fit_secret_filter(
         )
         if sample.select("label").distinct().count() < 2:
             return model
-        examples = stored(sample.select("label", bind(candidate, lambda one: _features(one, path, model)).alias("features")))
+        features = bind(candidate, lambda one: _features(one, path, model))
+        examples = stored(sample.select("label", features.alias("features")))
         # Regression trees on 0 and 1 split as classification trees do, and their leaves hold probabilities.
         forest = RandomForestRegressor(numTrees=_TREES, maxDepth=8, minInstancesPerNode=3, seed=0)
         return model._replace(trees=f"({fit_trees(forest, examples)}) / {_TREES}")
@@ -100,7 +101,8 @@ def scan_secrets(docs: DataFrame, model: SecretFilter, path: Column | None = Non
         carried.rows.withColumn("candidates", candidates(F.col("text")))
         .withColumn("features", F.transform("candidates", lambda candidate: _features(candidate, F.col("path"), model)))
         .withColumn("n_candidates", F.size("candidates").cast("long"))
-        .withColumn("findings", F.array_compact(F.zip_with("candidates", tree_sums(model.trees, "features"), if_secret)))
+        .withColumn("judged", F.zip_with("candidates", tree_sums(model.trees, "features"), if_secret))
+        .withColumn("findings", F.array_compact("judged"))
     )
     return carried.restore(rows, "n_candidates", "findings")
 
@@ -117,7 +119,7 @@ def candidates(text: Column) -> Column:
 
     def described(match: Column, name: Column) -> Column:
         value = F.substr(match["value"], F.length(name) + 1)
-        detector = F.when(value.rlike(f"^(?:{_KNOWN_FORMAT})"), "format").when(name != "", "assignment").otherwise("string")
+        detector = F.when(_has_known_format(value), "format").when(name != "", "assignment").otherwise("string")
         return F.struct(
             (match["start"] + F.length(name)).alias("start"),
             match["end"].alias("end"),
@@ -133,6 +135,10 @@ def candidates(text: Column) -> Column:
     )
 
 
+def _has_known_format(value: Column) -> Column:
+    return value.rlike(f"^(?:{_KNOWN_FORMAT})")
+
+
 def _dictionary(harmless: DataFrame, size: int) -> list[str]:
     words = harmless.select(F.explode(F.array_distinct(words_in(F.col("candidate.value")))).alias("word"))
     # Runs of the letters a to f come up in every hexadecimal number.
@@ -141,14 +147,14 @@ def _dictionary(harmless: DataFrame, size: int) -> list[str]:
 
 
 def _neighbours(candidate: Column) -> Column:
-    return F.concat(F.slice(F.reverse(words_in(candidate["before"])), 1, 3), F.slice(words_in(candidate["after"]), 1, 2))
+    return words_around(candidate, before=3, after=2)
 
 
 def _features(candidate: Column, path: Column, model: SecretFilter) -> Column:
     value = candidate["value"]
     length = F.greatest(F.length(value), F.lit(1))
     classes = ("[a-z]", "[A-Z]", "[0-9]", "[^A-Za-z0-9]")
-    transitions = ("[a-z](?=[A-Z])", "[A-Z](?=[a-z])", "[A-Za-z](?=[0-9])|[0-9](?=[A-Za-z])", r"\w(?=\W)|_", r"(.)(?=\1)")
+    transitions = ("[a-z](?=[A-Z])", "[A-Z](?=[a-z])", r"[A-Za-z](?=\d)|\d(?=[A-Za-z])", r"\w(?=\W)|_", r"(.)(?=\1)")
     known_words = "|".join(sorted(model.dictionary, key=len, reverse=True))
     return feature_array(
         [
@@ -156,7 +162,7 @@ def _features(candidate: Column, path: Column, model: SecretFilter) -> Column:
             *(F.regexp_count(value, F.lit(pattern)) / length for pattern in (*classes, *transitions)),
             F.size(F.array_distinct(F.split(value, ""))),
             1 - F.length(F.regexp_replace(F.lower(value), known_words, "")) / length,
-            value.rlike(f"^(?:{_KNOWN_FORMAT})"),
+            _has_known_format(value),
             candidate["before"].rlike(rf"{_ASSIGNMENT}\z"),
             *model.neighbours.counts(_neighbours(candidate)),
             *model.paths.counts(words_in(path)),

@@ -129,4 +129,5 @@ class Tile:
         return others[linked], (shared / (both_sizes - shared))[linked]
 
     def _enough(self, shared: np.ndarray, both_sizes: np.ndarray) -> np.ndarray:
-        return (shared > 0) & (shared * self._threshold.denominator >= (both_sizes - shared) * self._threshold.numerator)
+        union = both_sizes - shared
+        return (shared > 0) & (shared * self._threshold.denominator >= union * self._threshold.numerator)

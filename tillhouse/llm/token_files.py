@@ -136,7 +136,8 @@ def _scan_blocks(
             first, end = block["first"], min(block["first"] + block_tokens, block["length"])
             file_system, path = _locate(block["file"])
             with file_system.open_input_file(path) as file:
-                tokens = np.frombuffer(file.read_at((end - first) * token_bytes, first * token_bytes), f"<u{token_bytes}")
+                data = file.read_at((end - first) * token_bytes, first * token_bytes)
+            tokens = np.frombuffer(data, f"<u{token_bytes}")
             ends = first + np.flatnonzero(tokens == separator)
             if end == block["length"] and tokens[-1] != separator:
                 ends = np.append(ends, end)
@@ -166,7 +167,8 @@ def _write_partition(
 
 def _encoded(batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary) -> Iterator[tuple[pa.Array, bytes]]:
     """The ids and the stored form of one block of documents after another."""
-    encoding = tiktoken.Encoding("corpus", pat_str=vocabulary.pattern, mergeable_ranks=vocabulary.ranks, special_tokens={})
+    ranks, pattern = vocabulary
+    encoding = tiktoken.Encoding("corpus", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
     separator, token_type = vocabulary.separator, f"<u{vocabulary.token_bytes}"
     for batch in batches:
         for block in blocks(batch["text"]):

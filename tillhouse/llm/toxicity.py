@@ -23,7 +23,7 @@ from tillhouse.llm.ordinal import chances_above, fit_ordinal
 from tillhouse.operators import scratch_scope
 
 MAX_EXAMPLES = 30_000
-MAX_FEATURES = 2_048
+MAX_FEATURES = 4_096
 
 # Below one half, because training on a toxic document costs more than losing a harmless one.
 CUTOFF = 0.3
@@ -60,7 +60,8 @@ def fit_toxicity(
         max_features: The most features to offer to the fit.
         l1, l2: Penalties on the weights and their squares, against the log-likelihood of the whole sample.
     """
-    graded = only(grades, "doc_id", "grade").dropna().groupBy("doc_id").agg(F.max("grade").cast("double").alias("grade"))
+    highest = F.max("grade").cast("double").alias("grade")
+    graded = only(grades, "doc_id", "grade").dropna().groupBy("doc_id").agg(highest)
     drawn = graded.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples)
     with scratch_scope():
         joined = only(docs, "doc_id", "text").join(F.broadcast(drawn), "doc_id")

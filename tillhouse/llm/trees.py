@@ -47,6 +47,12 @@ def words_in(text: Column) -> Column:
     return F.regexp_extract_all(F.lower(spaced), F.lit(r"\p{L}+"), 0)
 
 
+def words_around(candidate: Column, before: int, after: int) -> Column:
+    """The nearest words on either side of a match."""
+    earlier, later = F.reverse(words_in(candidate["before"])), words_in(candidate["after"])
+    return F.concat(F.slice(earlier, 1, before), F.slice(later, 1, after))
+
+
 class Cues(NamedTuple):
     """Words seen mostly near true findings, and words seen mostly near false ones."""
 
@@ -56,14 +62,22 @@ class Cues(NamedTuple):
     @classmethod
     def learn(cls, examples: DataFrame, words: Column) -> "Cues":
         """The commonest words, up to a fixed number, that at least halve the share of one `label` or the other."""
-        (prior,) = examples.agg(F.avg(F.col("label").cast("double"))).first()
-        sightings = examples.select("label", F.explode(F.array_distinct(words)).alias("word"))
-        counted = sightings.groupBy("word").agg(F.count("*").alias("seen"), F.avg(F.col("label").cast("double")).alias("rate"))
-        telling, excusing = 1 - F.col("rate") < (1 - (prior or 0.0)) / 2, F.col("rate") < (prior or 0.0) / 2
-        ranked = counted.where((F.col("seen") >= _FEWEST_SIGHTINGS) & (telling | excusing)).orderBy(F.desc("seen"), "word")
-        chosen = ranked.limit(_MOST_CUES).select("word", telling).collect()
+        share_true = F.avg(F.col("label").cast("double"))
+        prior = examples.agg(F.zeroifnull(share_true)).first()[0]
+        telling, excusing = 1 - F.col("share") < (1 - prior) / 2, F.col("share") < prior / 2
+        chosen = (
+            examples.select("label", F.explode(F.array_distinct(words)).alias("word"))
+            .groupBy("word")
+            .agg(F.count("*").alias("seen"), share_true.alias("share"))
+            .where((F.col("seen") >= _FEWEST_SIGHTINGS) & (telling | excusing))
+            .orderBy(F.desc("seen"), "word")
+            .limit(_MOST_CUES)
+            .select("word", telling)
+            .collect()
+        )
         return cls([word for word, tells in chosen if tells], [word for word, tells in chosen if not tells])
 
     def counts(self, words: Column) -> list[Column]:
         """How many of the words are telling, and how many excusing."""
-        return [F.size(F.array_intersect(F.from_json(F.lit(json.dumps(side)), "array<string>"), words)) for side in self]
+        sides = (F.from_json(F.lit(json.dumps(side)), "array<string>") for side in self)
+        return [F.size(F.array_intersect(side, words)) for side in sides]
