@@ -84,4 +84,6 @@ def test_a_quantile_keeps_the_cents_of_a_huge_total(spark, shop_with):
         raw_orders=[{"status": "completed", "order_date": "2024-05-01"}],
         raw_order_items=[{"order_id": 1, "quantity": 2_000_001, "unit_price": "99999999.99"}],
     )
-    assert {str(row.order_total) for row in approx_order_value_quantiles(spark, shop).collect()} == {"200000099979999.99"}
+    assert {
+        str(row.order_total) for row in approx_order_value_quantiles(spark, shop).collect()
+    } == {"200000099979999.99"}

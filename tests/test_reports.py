@@ -32,7 +32,12 @@ def ordered(*orders):
 def logged(*events):
     """The log of events given as (order, type, hour of the first of March, and perhaps data)."""
     rows = [
-        {"order_id": order_id, "event_type": kind, "created_at": hour and f"2024-03-01 {hour:02}:00", "event_data": "".join(data)}
+        {
+            "order_id": order_id,
+            "event_type": kind,
+            "created_at": hour and f"2024-03-01 {hour:02}:00",
+            "event_data": "".join(data),
+        }
         for order_id, kind, hour, *data in events
     ]
     return {"raw_order_events": rows}
@@ -71,28 +76,50 @@ def test_each_line_falls_in_the_first_bucket_that_applies(spark, shop_with):
 
 
 def test_of_closing_events_at_one_time_the_higher_id_tells_the_status(spark, shop_with):
-    log = logged((1, "refunded", 5), (1, "delivered", 5), (2, "delivered", 5), (2, "refunded", 5), (3, "placed", 1), (4, "cancelled", None))
+    log = logged(
+        (1, "refunded", 5),
+        (1, "delivered", 5),
+        (2, "delivered", 5),
+        (2, "refunded", 5),
+        (3, "placed", 1),
+        (4, "cancelled", None),
+    )
     found = audits.order_status_mismatches(spark, shop_with(**ordered(*[order()] * 4), **log))
-    assert picked(found, "order_id", "implied_status", "closing_event_id") == [(2, "returned", 4), (3, "processing", None)]
+    assert picked(found, "order_id", "implied_status", "closing_event_id") == [
+        (2, "returned", 4), (3, "processing", None)
+    ]
 
 
 def test_a_review_on_the_day_of_the_purchase_is_not_before_it(spark, shop_with):
     reviews = [(1, "2024-03-01"), (1, "2024-02-29 23:59:59"), (2, None)]
-    rows = [{"customer_id": 1, "product_id": product, "created_at": time, "is_verified_purchase": True} for product, time in reviews]
+    rows = [
+        {"customer_id": 1, "product_id": product, "created_at": time, "is_verified_purchase": True}
+        for product, time in reviews
+    ]
     found = audits.review_purchase_audit(spark, shop_with(**ordered(order(1, status="cancelled")), raw_reviews=rows))
-    assert picked(found, "review_id", "finding") == [(1, "repeat"), (2, "before_purchase"), (3, "verified_without_purchase")]
+    assert picked(found, "review_id", "finding") == [
+        (1, "repeat"), (2, "before_purchase"), (3, "verified_without_purchase")
+    ]
 
 
 def test_only_case_and_outer_spaces_are_ignored_in_emails(spark, shop_with):
     accounts = [("é@x.test", None), (" É@X.TEST ", "2024-01-01"), ("é@x.test\t", None), ("", None), (" ", None)]
-    shop = shop_with(raw_customers=[{"email": email, "created_at": time} for email, time in accounts], **ordered(order()))
-    assert sorted_rows(audits.duplicate_customer_accounts(spark, shop)) == [(1, "é@x.test", 2, 2, 1, 1), (2, "é@x.test", 2, 2, 0, 1)]
+    shop = shop_with(
+        raw_customers=[{"email": email, "created_at": time} for email, time in accounts], **ordered(order())
+    )
+    assert sorted_rows(audits.duplicate_customer_accounts(spark, shop)) == [
+        (1, "é@x.test", 2, 2, 1, 1), (2, "é@x.test", 2, 2, 0, 1)
+    ]
 
 
 def test_half_and_twice_the_usual_volume_still_pass(spark, shop_with):
-    usual = {JANUARY + timedelta(days=day - 7 * weeks): 9 if day == 4 else 10 for day in range(5) for weeks in (1, 3, 5, 7)}
+    usual = {
+        JANUARY + timedelta(days=day - 7 * weeks): 9 if day == 4 else 10 for day in range(5) for weeks in (1, 3, 5, 7)
+    }
     counts = usual | {JANUARY + timedelta(days=day): count for day, count in enumerate([4, 5, 20, 21, 99])}
-    shop = shop_with(raw_reviews=[{"created_at": f"{day} 23:59"} for day, count in counts.items() for _ in range(count)])
+    shop = shop_with(
+        raw_reviews=[{"created_at": f"{day} 23:59"} for day, count in counts.items() for _ in range(count)]
+    )
     found = volume.source_volume_anomalies(spark, shop)
     first_days = found.where("table_name = 'raw_reviews' AND row_count > 0")
     expected = [(4, 10, "low"), (5, 10, "pass"), (20, 10, "pass"), (21, 10, "high"), (99, 9, "skipped")]
@@ -101,8 +128,12 @@ def test_half_and_twice_the_usual_volume_still_pass(spark, shop_with):
 
 
 def test_a_class_ends_once_exactly_80_or_95_percent_lie_before_a_product(spark, shop_with):
-    shop = shop_with(**ordered(order((2, 1, 40), (1, 1, 40), (3, 1, 15), (4, 1, 5), (5, 1, 0), (9, 1, 70))), raw_products=[{}] * 5)
-    assert picked(products.product_revenue_pareto(spark, shop), "product_id", "sales_rank", "cumulative_revenue", "abc_class") == [
+    shop = shop_with(
+        **ordered(order((2, 1, 40), (1, 1, 40), (3, 1, 15), (4, 1, 5), (5, 1, 0), (9, 1, 70))), raw_products=[{}] * 5
+    )
+    assert picked(
+        products.product_revenue_pareto(spark, shop), "product_id", "sales_rank", "cumulative_revenue", "abc_class"
+    ) == [
         (1, 1, 40, "A"),
         (2, 2, 80, "A"),
         (3, 3, 95, "B"),
@@ -113,7 +144,9 @@ def test_a_class_ends_once_exactly_80_or_95_percent_lie_before_a_product(spark,
 def test_a_tie_for_the_fifth_place_goes_to_the_lower_id(spark, shop_with):
     lines = [(product, 1, 2 if product == 6 else 1) for product in range(1, 7)]
     shop = shop_with(**ordered(order(*lines)), raw_products=[{"category_id": 1}] * 6, raw_categories=[{"name": "Tea"}])
-    assert picked(products.top_products_per_category(spark, shop), "sales_rank", "product_id") == list(enumerate([6, 1, 2, 3, 4], 1))
+    assert picked(products.top_products_per_category(spark, shop), "sales_rank", "product_id") == list(
+        enumerate([6, 1, 2, 3, 4], 1)
+    )
 
 
 def test_a_supplier_has_an_order_once_however_many_of_its_products_are_in_it(spark, shop_with):
@@ -131,7 +164,9 @@ def test_a_supplier_has_an_order_once_however_many_of_its_products_are_in_it(spa
 
 
 def test_the_list_price_and_a_premium_are_no_discount(spark, shop_with):
-    shop = shop_with(**ordered(order((1, 5, 5), (1, 3, 10), (1, 1, 15), (2, 9, -1))), raw_products=[{"price": "10"}, {"price": "0"}])
+    shop = shop_with(
+        **ordered(order((1, 5, 5), (1, 3, 10), (1, 1, 15), (2, 9, -1))), raw_products=[{"price": "10"}, {"price": "0"}]
+    )
     assert sorted_rows(products.discount_impact(spark, shop)) == [(None, 3, 1, 25, 5, 2, approx(4))]
 
 
@@ -141,7 +176,13 @@ def test_stock_at_the_reorder_point_is_low_and_cover_looks_back_30_days(spark, s
         **ordered(*(order((1, 2, 1), day=TODAY - timedelta(days=age)) for age in (0, 1, 30, 31))),
         raw_products=[{}],
         raw_inventory=[
-            {"product_id": 1, "warehouse_location": place, "quantity_on_hand": units, "quantity_reserved": 1, "reorder_point": 5}
+            {
+                "product_id": 1,
+                "warehouse_location": place,
+                "quantity_on_hand": units,
+                "quantity_reserved": 1,
+                "reorder_point": 5,
+            }
             for place, units in stock
         ],
     )
@@ -181,7 +222,9 @@ def test_the_bridge_rounds_halves_away_from_zero_and_spans_empty_months(spark, s
 
 
 def test_subtotals_count_a_customer_once_and_differ_from_an_unknown_country(spark, shop_with):
-    assert sorted_rows(sales.revenue_by_country_month(spark, shop_with(**ordered(order(10), order(20, day=None), order(9.99))))) == [
+    assert sorted_rows(
+        sales.revenue_by_country_month(spark, shop_with(**ordered(order(10), order(20, day=None), order(9.99))))
+    ) == [
         ("country", None, None, 2, 1, 30),
         ("country_month", None, MARCH, 1, 1, 10),
         ("country_month", None, None, 1, 1, 20),
@@ -226,16 +269,29 @@ def test_aging_bands_include_their_last_day_and_overpayments_offset_nothing(spar
 
 
 def test_a_month_that_nets_nothing_gives_every_method_no_share(spark, shop_with):
-    attempts = [("paypal", "5", "success"), ("paypal", "7", "SUCCESS"), (None, "-5", "success"), (None, "3", "refunded")]
-    shop = shop_with(raw_payments=[{"method": method, "amount": amount, "status": status} for method, amount, status in attempts])
-    found = picked(payments.payment_method_mix(spark, shop), "payment_method", "success_rate", "collected", "refunded", "collected_share")
+    attempts = [
+        ("paypal", "5", "success"), ("paypal", "7", "SUCCESS"), (None, "-5", "success"), (None, "3", "refunded")
+    ]
+    shop = shop_with(
+        raw_payments=[{"method": method, "amount": amount, "status": status} for method, amount, status in attempts]
+    )
+    found = picked(
+        payments.payment_method_mix(spark, shop),
+        "payment_method",
+        "success_rate",
+        "collected",
+        "refunded",
+        "collected_share",
+    )
     assert found == [("paypal", 0.5, 5, 0, 0), (None, 0.5, -5, 3, 0)]
 
 
 def test_customers_who_tie_get_the_same_score(spark, shop_with):
     orders = [(1, JANUARY, 10), (2, JANUARY, 20), (3, FEBRUARY, 20), (4, MARCH, 50), (5, JANUARY, 10), (5, MARCH, 10)]
     shop = shop_with(**ordered(*(order(total, day=day, customer=customer) for customer, day, total in orders)))
-    assert picked(customers.customer_rfm_scores(spark, shop), "customer_id", "recency_score", "frequency_score", "monetary_score") == [
+    assert picked(
+        customers.customer_rfm_scores(spark, shop), "customer_id", "recency_score", "frequency_score", "monetary_score"
+    ) == [
         (1, 1, 1, 1),
         (2, 1, 1, 2),
         (3, 3, 1, 2),
@@ -252,7 +308,13 @@ def test_cohorts_go_by_calendar_months_and_counted_orders(spark, shop_with):
 
 
 def test_a_tier_begins_at_its_amount_and_orders_of_one_day_act_together(spark, shop_with):
-    orders = [order(240, day=JANUARY), order(250, day=JANUARY), order(10, day=FEBRUARY), order(1_500, day=MARCH), order(10, day=MAY)]
+    orders = [
+        order(240, day=JANUARY),
+        order(250, day=JANUARY),
+        order(10, day=FEBRUARY),
+        order(1_500, day=MARCH),
+        order(10, day=MAY),
+    ]
     assert sorted_rows(customers.customer_segment_history(spark, shop_with(**ordered(*orders)))) == [
         (1, JANUARY, FEBRUARY, "returning", "low"),
         (1, FEBRUARY, MARCH, "returning", "medium"),
@@ -261,9 +323,23 @@ def test_a_tier_begins_at_its_amount_and_orders_of_one_day_act_together(spark, s
 
 
 def test_a_customer_is_active_on_the_day_of_a_sale_and_the_6_or_29_after(spark, shop_with):
-    shop = shop_with(**ordered(order(10, day="2023-12-31"), order(10, day="2024-01-02"), order(10, day="2024-01-09", customer=2)))
-    days = {day.timetuple().tm_yday: tuple(rest) for day, *rest in sorted_rows(customers.rolling_active_customers(spark, shop))}
-    expected = {1: (1, 1, 0), 2: (1, 1, 0), 8: (1, 1, 0), 9: (1, 2, 1), 15: (1, 2, 0), 16: (0, 2, 0), 31: (0, 2, 0), 32: (0, 1, 0)}
+    shop = shop_with(
+        **ordered(order(10, day="2023-12-31"), order(10, day="2024-01-02"), order(10, day="2024-01-09", customer=2))
+    )
+    days = {
+        day.timetuple().tm_yday: tuple(rest)
+        for day, *rest in sorted_rows(customers.rolling_active_customers(spark, shop))
+    }
+    expected = {
+        1: (1, 1, 0),
+        2: (1, 1, 0),
+        8: (1, 1, 0),
+        9: (1, 2, 1),
+        15: (1, 2, 0),
+        16: (0, 2, 0),
+        31: (0, 2, 0),
+        32: (0, 1, 0),
+    }
     assert {day: days[day] for day in expected} == expected
 
 
@@ -274,33 +350,53 @@ def test_the_funnel_takes_its_steps_in_order_and_equal_times_count(spark, shop_w
         *((3, "confirmed", 1), (3, "placed", 2), (3, "confirmed", 3), (3, "shipped", 4)),
         *((4, "placed", 1, '{"channel": "app"}'), (4, "placed", 1, '{"channel": "web"}'), (4, "delivered", 2)),
     )
-    assert sorted_rows(lifecycle.order_funnel_by_channel(spark, shop_with(**log))) == [("app", 1, 0, 0, 0, 0), (None, 3, 3, 2, 1, 1 / 3)]
+    assert sorted_rows(lifecycle.order_funnel_by_channel(spark, shop_with(**log))) == [
+        ("app", 1, 0, 0, 0, 0), (None, 3, 3, 2, 1, 1 / 3)
+    ]
 
 
 def test_milestones_are_first_events_and_may_lie_before_the_placing(spark, shop_with):
-    log = logged((1, "shipped", 2, '{"carrier": "A", "tracking": 7}'), (1, "shipped", 2, '{"carrier": "B"}'), (1, "placed", 5))
+    log = logged(
+        (1, "shipped", 2, '{"carrier": "A", "tracking": 7}'), (1, "shipped", 2, '{"carrier": "B"}'), (1, "placed", 5)
+    )
     found = lifecycle.order_milestones(spark, shop_with(**log, **ordered(order(), order())))
-    assert picked(found, "order_id", "carrier", "tracking", "hours_to_ship") == [(1, "A", None, -3), (2, None, None, None)]
+    assert picked(found, "order_id", "carrier", "tracking", "hours_to_ship") == [
+        (1, "A", None, -3), (2, None, None, None)
+    ]
 
 
 def test_a_delivery_before_the_shipment_is_none(spark, shop_with):
-    log = logged((1, "delivered", 1), (1, "shipped", 2), (2, "shipped", 2), (2, "delivered", 2), (3, "shipped", 1), (3, "delivered", 7), (3, "delivered", 9))
+    log = logged(
+        (1, "delivered", 1),
+        (1, "shipped", 2),
+        (2, "shipped", 2),
+        (2, "delivered", 2),
+        (3, "shipped", 1),
+        (3, "delivered", 7),
+        (3, "delivered", 9),
+    )
     assert sorted_rows(lifecycle.carrier_delivery_times(spark, shop_with(**log))) == [(None, MARCH, 3, 2, 3, 6)]
 
 
 def test_transition_percentiles_are_interpolated(spark, shop_with):
     log = logged(*((1, "ping", hour) for hour in (1, 2, 4, 8)), (2, "ping", 1), (2, "ping", 15))
-    assert sorted_rows(lifecycle.event_transition_times(spark, shop_with(**log))) == [("ping", "ping", 4, 2, 5.25, 3, approx(11))]
+    assert sorted_rows(lifecycle.event_transition_times(spark, shop_with(**log))) == [
+        ("ping", "ping", 4, 2, 5.25, 3, approx(11))
+    ]
 
 
 def test_an_order_is_lost_once_for_its_first_reason(spark, shop_with):
-    log = logged((1, "refunded", None, '{"reason": "broken"}'), (1, "cancelled", 9, '{"reason": "late"}'), (2, "refunded", None))
+    log = logged(
+        (1, "refunded", None, '{"reason": "broken"}'), (1, "cancelled", 9, '{"reason": "late"}'), (2, "refunded", None)
+    )
     found = lifecycle.lost_revenue_by_reason(spark, shop_with(**log, **ordered(order(1, 2), order(1))))
     assert sorted_rows(found) == [("cancelled", "late", 1, 3, 0.75), ("refunded", None, 1, 1, 0.25)]
 
 
 def test_category_paths_end_at_the_top_a_gap_or_a_loop(spark, shop_with):
-    shop = shop_with(raw_categories=[{"name": "same", "parent_category_id": parent} for parent in (None, 1, 9, 4, 6, 5)])
+    shop = shop_with(
+        raw_categories=[{"name": "same", "parent_category_id": parent} for parent in (None, 1, 9, 4, 6, 5)]
+    )
     assert picked(categories.category_paths(spark, shop), "category_id", "outcome", "root_id", "path_ids") == [
         (1, "rooted", 1, [1]),
         (2, "rooted", 1, [1, 2]),

@@ -129,7 +129,8 @@ def _companions(mentions: DataFrame, negatives: int) -> DataFrame:
         .groupBy("id", "uses", "lead")
         .count()
         .where(F.col("count") > _COMPANION_SHARE * F.col("uses"))
-        .where(F.col("count") >= F.greatest(_COMPANION_LIFT * expected, expected + _COMPANION_Z_SCORE * F.sqrt(expected)))
+        .where(F.col("count") >= _COMPANION_LIFT * expected)
+        .where(F.col("count") >= expected + _COMPANION_Z_SCORE * F.sqrt(expected))
         .select("id", F.col("lead.id").alias("lead_id"))
     )
 

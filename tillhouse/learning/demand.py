@@ -38,7 +38,8 @@ def category_demand_forecast(
     history = daily.where(F.col("sale_date") < first_day)
     weeks_ago = F.floor((days_between("sale_date", F.lit(first_day)) - 1) / 7).alias("weeks_ago")
     weekly = history.groupBy("category_id", weeks_ago).agg(F.sum("units").alias("units"))
-    every_week = weekly.groupBy("category_id").agg(F.explode(F.sequence(F.lit(0), F.max("weeks_ago"))).alias("weeks_ago"))
+    since_first_sale = F.explode(F.sequence(F.lit(0), F.max("weeks_ago")))
+    every_week = weekly.groupBy("category_id").agg(since_first_sale.alias("weeks_ago"))
     weight = F.ceil(_LATEST_WEEK_WEIGHT * F.pow(0.5, F.col("weeks_ago") / _HALF_LIFE_WEEKS))
     levels = (
         every_week.join(weekly, ["category_id", "weeks_ago"], "left")

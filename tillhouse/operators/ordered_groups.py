@@ -161,7 +161,7 @@ class OrderedGroups:
 
 
 def _choose_cuts(candidates: DataFrame, size: int | None, most_rows: int | None) -> list[Row]:
-    """At most MAX_CUTS rows, evenly spaced inside the large groups, ascending: `position`, `group` and `carried` as JSON."""
+    """At most MAX_CUTS rows, evenly spaced inside the large groups, ascending, with each of their parts as JSON."""
     slice_rows = int(candidates.sparkSession.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
     slice_rows = min(slice_rows, most_rows or slice_rows)
     stride = ceil(slice_rows / _SAMPLES_PER_SLICE)
@@ -181,4 +181,5 @@ def _choose_cuts(candidates: DataFrame, size: int | None, most_rows: int | None)
         .limit(MAX_CUTS)
         .withColumn("group", F.struct("position.group"))
     )
-    return cuts.select(*(F.to_json(part, _LOSSLESS_JSON).alias(part) for part in ("position", "group", "carried"))).collect()
+    parts = (F.to_json(part, _LOSSLESS_JSON).alias(part) for part in ("position", "group", "carried"))
+    return cuts.select(*parts).collect()

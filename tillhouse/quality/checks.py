@@ -147,10 +147,10 @@ def _once_per_origin(relations: Relations, checks: Sequence[C], find: Callable[[
     sharing = _grouped(checks, lambda check: relations.origin(check.relation, check.column))
     found = find([replace(own[0], relation=relation, column=column) for (relation, column), own in sharing.items()])
 
-    def names(own: Sequence[C]) -> str:
-        return ", ".join(f"named_struct('relation', '{check.relation}', 'column_name', '{check.column}')" for check in own)
+    def names(check: Check) -> str:
+        return f"named_struct('relation', '{check.relation}', 'column_name', '{check.column}')"
 
-    cases = " ".join(f"WHEN '{relation}.{column}' THEN array({names(own)})" for (relation, column), own in sharing.items())
+    cases = " ".join(f"WHEN '{'.'.join(key)}' THEN array({', '.join(map(names, own))})" for key, own in sharing.items())
     return found.selectExpr(f"inline(CASE concat(relation, '.', column_name) {cases} END)", *found.columns[2:])
 
 

@@ -15,11 +15,13 @@ from tillhouse.quality.suite import KEYS
 from tillhouse.settings import Settings
 from tillhouse.warehouse import Warehouse
 
+
+def _sales_months(shop: Shop, settings: Settings) -> DataFrame:
+    return sales(shop, settings).select(month_of("order_date").alias("month")).distinct()
+
+
 # The rows of the order fact and of the monthly mart, before anything is looked up for them.
-_SKELETONS = {
-    "counted_orders": counted_orders,
-    "sales_months": lambda shop, settings: sales(shop, settings).select(month_of("order_date").alias("month")).distinct(),
-}
+_SKELETONS = {"counted_orders": counted_orders, "sales_months": _sales_months}
 _KEYS = KEYS | {"counted_orders": "order_id", "sales_months": "month"}
 
 # Relations that have one row for each row of another, under the same key. For the marts that holds because
@@ -43,13 +45,15 @@ _ORIGINS = {
 class ShopRelations:
     """The raw tables, staging views and marts, as the checks see them."""
 
-    def __init__(self, open_relation: Callable[[str], DataFrame], origins: Mapping[tuple[str, str], tuple[str, str]]) -> None:
+    def __init__(
+        self, open_relation: Callable[[str], DataFrame], origins: Mapping[tuple[str, str], tuple[str, str]]
+    ) -> None:
         self.rows = cache(open_relation)
         self._origins = origins
 
     @classmethod
     def published_in(cls, warehouse: Warehouse) -> "ShopRelations":
-        """What readers of the warehouse get. Each relation is read for itself, since a stored one may be out of date."""
+        """What readers of the warehouse get. Each relation is read for itself, as a stored one may be out of date."""
         return cls(lambda name: warehouse.published(_layer_of(name), name), {})
 
     @classmethod

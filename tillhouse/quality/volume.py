@@ -31,7 +31,8 @@ def source_volume_anomalies(
     every_day = offsets.select(
         F.explode(F.lit(list(GROWING_TABLES))), F.date_add(F.lit(first_day), F.col("id").cast("int")), F.lit(0)
     )
-    arrivals = (shop.raw(table).select(F.lit(table), F.col("created_at").cast("date"), F.lit(1)) for table in GROWING_TABLES)
+    day = F.col("created_at").cast("date")
+    arrivals = (shop.raw(table).select(F.lit(table), day, F.lit(1)) for table in GROWING_TABLES)
     counts = (
         union_all(rows.toDF("table_name", "date_key", "rows") for rows in (every_day, *arrivals))
         .where((F.col("date_key") >= first_day) & (F.col("date_key") < settings.today))
@@ -39,7 +40,8 @@ def source_volume_anomalies(
         .agg(F.sum("rows").alias("row_count"))
     )
 
-    weeks_before = Window.partitionBy("table_name", F.weekday("date_key")).orderBy("date_key").rowsBetween(-_WEEKS_COMPARED, -1)
+    same_weekday = Window.partitionBy("table_name", F.weekday("date_key")).orderBy("date_key")
+    weeks_before = same_weekday.rowsBetween(-_WEEKS_COMPARED, -1)
     rows, expected = F.col("row_count"), F.col("expected_rows")
     status = (
         F.when(expected < fewest_rows, "skipped")

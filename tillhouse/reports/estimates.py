@@ -59,7 +59,8 @@ def approx_order_value_quantiles(
     totals = materialize(
         sales(read_shop(spark, source), settings)
         .where(F.isnotnull("order_date"))
-        .select(month_of("order_date").alias("month"), "order_total", F.col("order_total").cast("double").alias("rough"))
+        .select(month_of("order_date").alias("month"), "order_total")
+        .withColumn("rough", F.col("order_total").cast("double"))
     )
     quantiles = F.percentile_approx("rough", [percent / 100 for percent in percents], _QUANTILE_ACCURACY)
     estimates = (

@@ -118,22 +118,21 @@ def monthly_revenue_bridge(spark: SparkSession, source: Source, settings: Settin
         .groupBy("product_id", month_of("order_date").alias("month"))
         .agg(F.sum("quantity").alias("units"), money_sum("line_total").alias("revenue"))
     )
-    units, units_before = F.col("units"), F.col("units_before")
+    # Each product's month counts once for itself and once as the month before the next.
     compared = (
-        sold.selectExpr(
-            "product_id",
-            "stack(2, month, true, add_months(month, 1), false) AS (bridged, is_current)",
-            "units",
-            "revenue",
-        )
-        .groupBy("product_id", F.col("bridged").alias("month"))
+        sold.selectExpr("product_id", "stack(2, month, true, add_months(month, 1), false)", "units", "revenue")
+        .toDF("product_id", "month", "is_own", "units", "revenue")
+        .groupBy("product_id", "month")
         .agg(
-            *(F.sum(F.when(F.col("is_current"), F.col(name)).otherwise(0)).alias(name) for name in ("units", "revenue")),
-            *(F.sum(F.when(F.col("is_current"), 0).otherwise(F.col(name))).alias(f"{name}_before") for name in ("units", "revenue")),
+            F.expr("sum(if(is_own, units, 0)) AS units"),
+            F.expr("sum(if(is_own, revenue, 0)) AS revenue"),
+            F.expr("sum(if(is_own, 0, units)) AS units_before"),
+            F.expr("sum(if(is_own, 0, revenue)) AS revenue_before"),
         )
     )
-    change = F.col("revenue") - F.col("revenue_before")
-    volume = F.when((units > 0) & (units_before > 0), _share_in_cents("revenue_before", units - units_before, units_before))
+    units, units_before, change = F.col("units"), F.col("units_before"), F.col("revenue") - F.col("revenue_before")
+    at_old_price = _share_in_cents("revenue_before", units - units_before, units_before)
+    volume = F.when((units > 0) & (units_before > 0), at_old_price)
     effects = {
         "previous_revenue": F.col("revenue_before"),
         "gross_revenue": F.col("revenue"),
@@ -145,7 +144,8 @@ def monthly_revenue_bridge(spark: SparkSession, source: Source, settings: Settin
     totals = compared.groupBy("month").agg(*(F.sum(effect).alias(name) for name, effect in effects.items()))
     every_month = F.sequence(F.min("month"), F.max("month"), F.expr("INTERVAL 1 MONTH"))
     months = sold.agg(every_month.alias("months")).select(F.posexplode("months").alias("number", "month"))
-    return months.where("number > 0").join(totals, "month", "left").select("month", *(money(name).alias(name) for name in effects))
+    bridged = months.where("number > 0").join(totals, "month", "left")
+    return bridged.select("month", *(money(name).alias(name) for name in effects))
 
 
 def _share_in_cents(amount: str, numerator: Column, denominator: Column) -> Column:

@@ -9,7 +9,7 @@ An upsert rewrites only the files that hold one of its keys, so reading is alway
 
 import json
 from bisect import bisect_left
-from collections.abc import Iterable, Sequence
+from collections.abc import Container, Iterable, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from math import ceil
 from posixpath import basename, dirname
@@ -41,6 +41,9 @@ class Version:
     files: dict[str, int] = field(default_factory=dict)
     notes: dict[str, Any] = field(default_factory=dict)
 
+    def exchanging(self, old: Container[str], new: dict[str, int]) -> "Version":
+        return replace(self, files={path: size for path, size in self.files.items() if path not in old} | new)
+
 
 class StoredTable:
     """A table in `folder`, published in the catalog as `name`.
@@ -89,7 +92,7 @@ class StoredTable:
         return self._read(version.columns, version.files)
 
     def rewritten_since(self, number: int) -> tuple[DataFrame, DataFrame]:
-        """The rows of the files that have gone since a version, and of those that have come. All others are unchanged."""
+        """The rows of the files that have gone since a version, and of those that have come."""
         then, now = self._at(number), self._built()
         gone = self._read(then.columns or now.columns, then.files.keys() - now.files)
         return gone, self._read(now.columns, now.files.keys() - then.files)
@@ -117,13 +120,11 @@ class StoredTable:
         with scratch_scope():
             changes = materialize(rows)
             size = changes.count()
-            stored = self._read(version.columns, version.files).select(*key, F.col("_metadata.file_name").alias("_file"))
-            holders = {name for (name,) in matching(stored, changes, key, size).select("_file").distinct().collect()}
-            kept = {path: length for path, length in version.files.items() if basename(path) not in holders}
+            touched = self._files_holding(version, changes, key, size)
             keys = broadcast_if_few(changes.select(*key), size)
-            staying = lookup(self._read(version.columns, version.files.keys() - kept), keys, key, "left_anti", nulls_match=True)
+            staying = lookup(self._read(version.columns, touched), keys, key, "left_anti", nulls_match=True)
             written = self._write(staying.union(changes.where(~removed)))
-        self._commit(replace(version, files=kept | written, notes=version.notes | notes))
+        self._commit(replace(version.exchanging(touched, written), notes=version.notes | notes))
         self.compact(MAX_SMALL_FILES)
 
     def annotate(self, **notes: Any) -> None:
@@ -137,7 +138,7 @@ class StoredTable:
         small = {path: length for path, length in version.files.items() if length < SMALL_FILE_BYTES}
         if self._probed_by and len(small) > tolerated:
             merged = self._read(version.columns, small).coalesce(ceil(sum(small.values()) / (8 * SMALL_FILE_BYTES)))
-            self._commit(replace(version, files=dict(version.files.items() - small.items()) | self._write(merged)))
+            self._commit(version.exchanging(small, self._write(merged)))
 
     def drop(self) -> None:
         """Forget the table's contents and take it out of the catalog. No file is removed."""
@@ -183,6 +184,11 @@ class StoredTable:
             (part,) = {dirname(path) for path in version.files}
             catalog.publish_table(self.spark, self.name, StructType.fromDDL(version.columns), f"{self.folder}/{part}")
 
+    def _files_holding(self, version: Version, rows: DataFrame, key: Sequence[str], size: int) -> set[str]:
+        stored = self._read(version.columns, version.files).select(*key, F.col("_metadata.file_name").alias("_file"))
+        names = {name for (name,) in matching(stored, rows, key, size).select("_file").distinct().collect()}
+        return {path for path in version.files if basename(path) in names}
+
     def _write(self, rows: DataFrame) -> dict[str, int]:
         part, probed = f"data-{uuid4().hex}", [column for column in self._probed_by if column in rows.columns]
         filters = {f"parquet.bloom.filter.enabled#{column}": True for column in probed}
@@ -191,7 +197,8 @@ class StoredTable:
         return self._files_of(part)
 
     def _files_of(self, part: str) -> dict[str, int]:
-        return {f"{part}/{name}": length for name, length in Folder(self.spark, f"{self.folder}/{part}").sizes().items()}
+        sizes = Folder(self.spark, f"{self.folder}/{part}").sizes()
+        return {f"{part}/{name}": size for name, size in sizes.items()}
 
     def _read(self, columns: str, files: Iterable[str]) -> DataFrame:
         return self.spark.read.schema(columns).parquet(*(f"{self.folder}/{path}" for path in sorted(files)))
