@@ -148,10 +148,12 @@ class OrderedGroups:
 
     def _starting_totals(self, amounts: dict[str, ColumnOrName]) -> DataFrame:
         """For each slice that follows a cut, its group's totals through that cut."""
-        through_cut = Window.partitionBy(*self._keys).orderBy(_CUTS_BELOW)
+        cut = F.col(_CUTS_BELOW)
+        through_cut = Window.partitionBy(self._group_of_cut(cut)).orderBy(cut)
+        # Rows after their group's last cut go under null. A filter instead would be pushed into the binary
+        # search, whose expression then doubles with every step.
         return (
-            self._outline.where(self._in_own_group(F.col(_CUTS_BELOW)))
-            .groupBy(*self._keys, _CUTS_BELOW)
+            self._outline.groupBy(F.when(self._in_own_group(cut), cut).alias(_CUTS_BELOW))
             .agg(*(F.sum(amount).alias(name) for name, amount in amounts.items()))
             .select(
                 (F.col(_CUTS_BELOW) + 1).alias(_SLICE),
