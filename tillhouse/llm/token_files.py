@@ -13,7 +13,7 @@ import os
 import re
 from collections.abc import Iterator
 from functools import partial
-from itertools import count, pairwise
+from itertools import chain, pairwise
 from pathlib import Path
 from typing import NamedTuple
 from urllib.parse import quote
@@ -110,8 +110,8 @@ def count_tokens(
 def write_token_files(docs: DataFrame, folder: str, vocabulary: Vocabulary, file_bytes: int = FILE_BYTES) -> DataFrame:
     """Tokenize every row into flat files in a new or empty folder. Returns each one's `doc_id`, `file` and `ordinal`.
 
-    A null text is an empty document; ids are only passed on. A file gets its name once it is complete, and
-    a task that is run again replaces its own files.
+    A null text is an empty document; ids are only passed on. Tasks write hidden drafts, and only those of
+    the attempts that Spark accepted are given their names, so a lost or repeated task doubles no document.
     """
     target = Folder(docs.sparkSession, folder)
     if target.names():
@@ -120,7 +120,9 @@ def write_token_files(docs: DataFrame, folder: str, vocabulary: Vocabulary, file
     file_system.create_dir(path)
     write = partial(_write_partition, folder=target.uri, vocabulary=vocabulary, file_bytes=file_bytes)
     rows = only(docs, "doc_id", "text").withColumn("doc_id", F.col("doc_id").cast("long"))
-    return stored(rows.mapInArrow(write, "doc_id long, file string, ordinal long"))
+    written = stored(rows.mapInArrow(write, "doc_id long, file string, ordinal long, draft string"))
+    written.select("draft", "file").distinct().foreach(lambda names: _publish(*names))
+    return written.drop("draft")
 
 
 def _locate(uri: str) -> tuple[FileSystem, str]:
@@ -147,22 +149,26 @@ def _scan_blocks(
 def _write_partition(
     batches: Iterator[pa.RecordBatch], folder: str, vocabulary: Vocabulary, file_bytes: int
 ) -> Iterator[pa.RecordBatch]:
-    file_system, path = _locate(folder)
     encoded = _encoded(batches, vocabulary)
-    pending = next(encoded, None)
-    for number in count():
-        if pending is None:
-            return
-        name, draft = f"tokens-{TaskContext.get().partitionId():06}-{number:04}.bin", f"{path}/_draft-{uuid4().hex}"
-        written = 0
-        with file_system.open_output_stream(draft) as file:
-            while pending is not None and file.tell() < file_bytes:
-                doc_ids, tokens = pending
+    for number, first_block in enumerate(encoded):
+        name = f"{folder}/tokens-{TaskContext.get().partitionId():06}-{number:04}.bin"
+        draft, documents = f"{folder}/_draft-{uuid4().hex}", 0
+        file_system, path = _locate(draft)
+        with file_system.open_output_stream(path) as file:
+            for doc_ids, tokens in chain([first_block], encoded):
                 file.write(tokens)
-                files, ordinals = pa.repeat(f"{folder}/{name}", len(doc_ids)), written + np.arange(len(doc_ids))
-                yield pa.record_batch({"doc_id": doc_ids, "file": files, "ordinal": ordinals})
-                written, pending = written + len(doc_ids), next(encoded, None)
-        file_system.move(draft, f"{path}/{name}")
+                rows = len(doc_ids)
+                columns = [doc_ids, pa.repeat(name, rows), documents + np.arange(rows), pa.repeat(draft, rows)]
+                yield pa.record_batch(columns, names=["doc_id", "file", "ordinal", "draft"])
+                documents += rows
+                if file.tell() >= file_bytes:
+                    break
+
+
+def _publish(draft: str, name: str) -> None:
+    file_system, path = _locate(name)
+    if not file_system.get_file_info(path).is_file:
+        file_system.move(_locate(draft)[1], path)
 
 
 def _encoded(batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary) -> Iterator[tuple[pa.Array, bytes]]:
