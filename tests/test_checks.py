@@ -11,7 +11,7 @@ from tillhouse.quality import checks
 from tillhouse.quality.freshness import source_freshness
 
 
-class Tables(dict):
+class Tables(dict, checks.Relations):
     def rows(self, relation):
         return self[relation]
 

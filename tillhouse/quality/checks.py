@@ -29,6 +29,7 @@ class Relations(Protocol):
 
     def origin(self, relation: str, column: str) -> tuple[str, str]:
         """The simplest relation and column that have the same value and row id in every row."""
+        return relation, column
 
 
 @dataclass(frozen=True)
