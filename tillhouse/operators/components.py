@@ -1,11 +1,13 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020)."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.frames import materialize
 from tillhouse.operators.joins import lookup
 
+_PASSES_BY_ID = 3
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label the nodes of an undirected graph, given as two columns of bigint ids.
@@ -14,12 +16,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     Each pass merges every node into whichever of its neighbours, or itself, hashes lowest. That
     shrinks any graph, long chains included, by a constant factor on average, and no pass has more
-    edges than the one before.
+    edges than the one before. A large star would take many such passes, so the first few go by the
+    ids themselves, which folds a star around its smallest id at once.
     """
     edges = materialize(edges.toDF("a", "b"))
     merges: list[DataFrame] = []
     while not merges or not edges.isEmpty():
-        merges.append(materialize(_merge_targets(edges, seed=len(merges))))
+        merges.append(materialize(_merge_targets(edges, len(merges))))
         edges = materialize(_contracted(edges, merges[-1]))
 
     labels = merges.pop()
@@ -31,13 +34,15 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return labels
 
 
-def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
-    a_is_lower = F.xxhash64(F.lit(seed), "a") < F.xxhash64(F.lit(seed), "b")
+def _merge_targets(edges: DataFrame, number: int) -> DataFrame:
+    def rank(node: str) -> Column:
+        return F.col(node) if number < _PASSES_BY_ID else F.xxhash64(F.lit(number), node)
+
     offers = edges.select(
         F.explode(F.array("a", "b")).alias("node"),
-        F.when(a_is_lower, F.col("a")).otherwise(F.col("b")).alias("target"),
+        F.when(rank("a") < rank("b"), F.col("a")).otherwise(F.col("b")).alias("target"),
     )
-    return offers.groupBy("node").agg(F.min_by("target", F.xxhash64(F.lit(seed), "target")).alias("component"))
+    return offers.groupBy("node").agg(F.min_by("target", rank("target")).alias("component"))
 
 
 def _contracted(edges: DataFrame, targets: DataFrame) -> DataFrame:
