@@ -5,7 +5,7 @@
    common. Two similar sets always meet in a tile; a set like no other enters none.
 3. Within a tile, bitmaps bound each overlap from above, and the pairs left are intersected exactly.
 
-A tile too large for one task is split into blocks. For groups, each block is first connected in itself;
+A large tile is split into blocks for separate tasks. For groups, each block is first connected in itself;
 after that, only sets outside a tile's largest group are compared across blocks. So a vast group of near
 copies takes work in proportion to its size, and no link that would join two groups is lost.
 
@@ -36,6 +36,8 @@ BLOCK_SHINGLES = 400_000
 
 # What a member adds to a block's load besides its shingles, so that blocks of tiny sets are bounded too.
 _MEMBER_LOAD = 100
+# A large tile is spread over blocks of so many members, which costs little as long as they all turn out connected.
+_BLOCK_MEMBERS = 64
 # One member in so many also visits a second block of its tile, which ties the blocks' groups together.
 _VISITOR_RATE = 8
 
@@ -54,7 +56,7 @@ class JaccardJoin:
     Creating it reads the documents once and stores each one's size, copies and tiles.
 
     Args:
-        block_shingles: About how many shingles of a tile one task takes at a time. It doesn't change results.
+        block_shingles: About the most shingles of a tile that make one block. It doesn't change results.
     """
 
     def __init__(
@@ -93,7 +95,8 @@ class JaccardJoin:
         )
 
     def _labels(self) -> DataFrame:
-        sizes = self._members.groupBy("tile").agg(self._blocks_for(F.lit(True)), F.count("*"))
+        block_count = F.greatest(self._blocks_for(F.lit(True)), F.ceil(F.count("*") / _BLOCK_MEMBERS))
+        sizes = self._members.groupBy("tile").agg(block_count, F.count("*"))
         tiles = stored(sizes.toDF("tile", "blocks", "members").where("members > 1"))
         links = self._compare(_within_blocks(lookup(self._members, tiles, "tile", "inner")), _spanning_links)
         labels = connected_components(links.unionByName(self._copies).select("doc_id", "other_id"))
@@ -117,8 +120,10 @@ class JaccardJoin:
     def _across_blocks(self, members: DataFrame) -> DataFrame:
         """Cells of two blocks each, in which all members of a tile meet, except two `settled` ones."""
         settled, unsettled_blocks, all_blocks = F.col("settled"), F.col("open"), F.col("open") + F.col("closed")
+        # Each settled block gets its own copy of the unsettled members, so it has no fewer members than they.
+        spread_out = F.ceil(F.count_if(settled) / F.greatest(F.count_if(~settled), F.lit(_BLOCK_MEMBERS)))
         tiles = members.groupBy("tile").agg(
-            self._blocks_for(~settled).alias("open"), self._blocks_for(settled).alias("closed")
+            self._blocks_for(~settled).alias("open"), F.greatest(self._blocks_for(settled), spread_out).alias("closed")
         )
         lot = F.xxhash64("tile", "doc_id")
         own = F.when(settled, unsettled_blocks + F.pmod(lot, "closed")).otherwise(F.pmod(lot, unsettled_blocks))
