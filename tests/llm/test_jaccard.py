@@ -86,11 +86,12 @@ def test_neither_bands_nor_bitmaps_rule_out_a_similar_pair(shared, only_first, o
         assert (agreed == meeting).sum() >= fewest[band == meeting].max() > 0
 
 
-def test_a_vast_group_of_near_copies_is_split_and_still_whole(spark):
-    base = prose("base", 60)
-    texts = [f"{base} tail{n}" for n in range(3_000)] + [prose(n, 60) for n in range(50)]
+def test_a_vast_group_is_split_and_still_whole_although_most_of_its_pairs_do_not_match(spark):
+    original = prose("original", 64).split()
+    texts = [" ".join([*original[: 5 + n % 54], f"edit{n}", *original[6 + n % 54 :]]) for n in range(3_000)]
+    texts += [" ".join(original), *(prose(n, 64) for n in range(50))]
     groups = JaccardJoin(documents(spark, texts), block_shingles=20_000).groups()
-    assert [row[2] for row in sorted_rows(groups)] == [0] * 3_000 + list(range(3_000, 3_050))
+    assert [row[2] for row in sorted_rows(groups)] == [0] * 3_001 + list(range(3_001, 3_051))
 
 
 def test_one_row_of_each_group_stays_whatever_the_ids_and_columns(spark):

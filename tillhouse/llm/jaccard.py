@@ -96,9 +96,10 @@ class JaccardJoin:
 
     def _labels(self) -> DataFrame:
         block_count = F.greatest(self._blocks_for(F.lit(True)), F.ceil(F.count("*") / _BLOCK_MEMBERS))
-        sizes = self._members.groupBy("tile").agg(block_count, F.count("*"))
-        tiles = stored(sizes.toDF("tile", "blocks", "members").where("members > 1"))
-        links = self._compare(_within_blocks(lookup(self._members, tiles, "tile", "inner")), _spanning_links)
+        hub = F.max(F.struct("company", "doc_id"))["doc_id"]
+        tiles = self._members.groupBy("tile").agg(block_count, F.count("*"), hub)
+        tiles = stored(tiles.toDF("tile", "blocks", "members", "hub").where("members > 1"))
+        links = self._compare(_within_blocks(self._members, tiles), _spanning_links)
         labels = connected_components(links.unionByName(self._copies).select("doc_id", "other_id"))
         split = tiles.where("blocks > 1")
         if split.isEmpty():
@@ -137,7 +138,7 @@ class JaccardJoin:
         texts = filter_by_ids(self._docs, self._members, keep=True).groupBy("doc_id").agg(F.collect_set("text"))
         compare = partial(_links, width=self._width, threshold=self._threshold, search=search)
         return (
-            cells.join(texts.toDF("doc_id", "texts"), "doc_id")
+            lookup(cells, texts.toDF("doc_id", "texts"), "doc_id", "inner")
             .select("cell", F.col("label").cast("long"), F.explode("texts").alias("text"))
             .repartition("cell")
             .sortWithinPartitions("cell", "label")
@@ -186,7 +187,7 @@ def _copies(profiles: DataFrame) -> DataFrame:
 
 
 def _members(sets: DataFrame) -> DataFrame:
-    """The tiles that each set enters: `tile`, `doc_id` and `n_shingles`.
+    """The tiles that each set enters: `tile`, `doc_id`, `n_shingles`, and the `company` that its parts have.
 
     Similar sets share at least `fewest` parts, so the rarest of those is never among either's `fewest - 1`
     commonest. Leaving these out keeps boilerplate from forming tiles. A tile is named after its band and the
@@ -197,21 +198,27 @@ def _members(sets: DataFrame) -> DataFrame:
     shared = (
         lookup(parts, stored(holders.where("holders > 1")), "signature", "inner")
         .groupBy("doc_id", F.col("signature").bitwiseAND(BAND_MASK).alias("band"))
-        .agg(F.sort_array(F.collect_set(F.struct("holders", "signature", "first")))["first"].alias("firsts"))
+        .agg(
+            F.sort_array(F.collect_set(F.struct("holders", "signature", "first")))["first"].alias("firsts"),
+            F.sum("holders").alias("company"),
+        )
     )
     rarest = F.slice("firsts", 1, F.greatest(F.size("firsts") - F.col("fewest") + 1, F.lit(0)))
     return (
         shared.join(sets.select("doc_id", "n_shingles", F.inline("bands")), ["doc_id", "band"])
         .withColumn("first", F.explode(F.array_distinct(rarest)))
-        .select(F.xxhash64("band", "first").alias("tile"), "doc_id", "n_shingles")
+        .select(F.xxhash64("band", "first").alias("tile"), "doc_id", "n_shingles", "company")
     )
 
 
-def _within_blocks(members: DataFrame) -> DataFrame:
+def _within_blocks(members: DataFrame, tiles: DataFrame) -> DataFrame:
+    """One cell per block. Each also gets the tile's hub, since near copies may match only their original."""
     home, visit, visits = (F.xxhash64("tile", "doc_id", F.lit(draw)) for draw in range(3))
     lots = F.array(home, F.when(F.pmod(visits, _VISITOR_RATE) == 0, visit).otherwise(home))
-    cells = F.array_distinct(F.transform(lots, lambda lot: F.xxhash64("tile", F.pmod(lot, "blocks"))))
-    return members.select(F.explode(cells).alias("cell"), "doc_id", F.col("doc_id").alias("label"))
+    own_blocks = F.array_distinct(F.transform(lots, lambda lot: F.pmod(lot, "blocks")))
+    entered = F.when(F.col("doc_id") == F.col("hub"), F.sequence(F.lit(0), F.col("blocks") - 1)).otherwise(own_blocks)
+    placed = lookup(members, tiles, "tile", "inner").withColumn("block", F.explode(entered))
+    return placed.select(F.xxhash64("tile", "block").alias("cell"), "doc_id", F.col("doc_id").alias("label"))
 
 
 def _with_labels(members: DataFrame, labels: DataFrame) -> DataFrame:
