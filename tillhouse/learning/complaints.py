@@ -29,7 +29,7 @@ def review_complaint_topics(spark: SparkSession, source: Source, *, top: int = 1
     """The `top` themes of reviews rated 2 or less, by the categories and suppliers that they concern.
 
     Phrases of up to three words that set the bodies of negative reviews apart form one theme if one is a
-    variant of the other, or if reviewers keep using them together. Titles pass verdicts rather than name
+    variant of the other, or if customers keep using them together. Titles pass verdicts rather than name
     faults, so they can raise a theme but form none. Themes rank by the reviews that raise them.
 
     There is one row per `topic` and `scope` ("shop", "category" or "supplier") that has such a complaint.
@@ -72,6 +72,10 @@ def review_complaint_topics(spark: SparkSession, source: Source, *, top: int = 1
     )
 
 
+def _fillers() -> list[str]:
+    return sorted({*StopWordsRemover.loadDefaultStopWords("english"), *NEGATIONS})
+
+
 def _phrases(text: Column, longest: int = _LONGEST_PHRASE) -> Column:
     """The distinct runs of words in a text."""
 
@@ -87,15 +91,15 @@ def _telling_phrases(reviews: DataFrame, base_rate: float) -> DataFrame:
 
     A phrase can't end on a filler word, or start with one other than a negation.
     """
-    fillers = set(StopWordsRemover.loadDefaultStopWords("english")) | set(NEGATIONS)
+    fillers = _fillers()
     expected = F.col("reviews") * base_rate
     z_score = F.try_divide(F.col("uses") - expected, F.sqrt(expected * (1 - base_rate)))
     odds_ratio = F.try_divide(F.col("uses") * (1 - base_rate), (F.col("reviews") - F.col("uses") + 1) * base_rate)
     strength = F.struct(z_score.alias("z_score"), F.length("phrase").alias("length"), "phrase")
     return (
         reviews.select("is_negative", F.explode_outer(_phrases(F.col("review_body"))).alias("phrase"))
-        .where(~F.substring_index("phrase", " ", 1).isin(sorted(fillers - set(NEGATIONS))))
-        .where(~F.substring_index("phrase", " ", -1).isin(sorted(fillers)))
+        .where(~F.substring_index("phrase", " ", 1).isin([word for word in fillers if word not in NEGATIONS]))
+        .where(~F.substring_index("phrase", " ", -1).isin(fillers))
         .groupBy("phrase")
         .agg(F.count("*").alias("reviews"), F.count_if("is_negative").alias("uses"))
         .where((z_score >= _MIN_Z_SCORE) & (odds_ratio >= _MIN_ODDS_RATIO))
@@ -111,9 +115,12 @@ def _themes(phrases: DataFrame, mentions: DataFrame, negatives: int) -> DataFram
     fragments = nested.where(F.col("uses") >= _FRAGMENT_SHARE * F.col("part_uses")).select("id", "part_id")
     # A variant joins only its strongest part, or every "cheap and flimsy" would fuse two themes.
     variants = nested.where("part_strength > strength").groupBy("id").agg(F.max_by("part_id", "part_strength"))
-    companions = _companions(mentions, negatives).join(variants, "id", "left_anti")
+    # "Lid came loose" and "strap came loose" belong together even if "never came loose" makes their ending neutral.
+    ending = F.substring_index("phrase", " ", -2)
+    endings = phrases.where(~F.substring_index(ending, " ", 1).isin(_fillers())).select("id", F.xxhash64(ending))
+    others = _companions(mentions, negatives).union(endings).join(variants, "id", "left_anti")
 
-    linked = connected_components(union_all(links.toDF("a", "b") for links in (fragments, variants, companions)))
+    linked = connected_components(union_all(links.toDF("a", "b") for links in (fragments, variants, others)))
     members = phrases.join(linked.toDF("id", "theme"), "id", "left").withColumn("theme", F.coalesce("theme", "id"))
     whole = members.join(fragments.select(F.col("part_id").alias("id")), "id", "left_anti")
     names = whole.groupBy("theme").agg(F.max("strength")["phrase"].alias("topic"))
