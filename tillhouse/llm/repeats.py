@@ -112,7 +112,7 @@ def _repeats(texts: DataFrame, window: int) -> DataFrame:
     suspects = stored_result(texts.sparkSession, lambda: _suspects(texts, window))
     originals = stored(_earliest(suspects))
     varied = originals.groupBy("anchor").count().where("count > 1")
-    doubtful = stored(lookup(originals, varied, "anchor", "left_semi").drop("hash"))
+    doubtful = lookup(originals, varied, "anchor", "left_semi")
 
     def hashed(words: Column, segment: Column) -> Column:
         return F.transform(
@@ -186,9 +186,9 @@ def _with_text(wanted: DataFrame, texts: DataFrame, window: int) -> DataFrame:
 
 
 def _fetch(texts: DataFrame, requests: DataFrame, what: Column) -> DataFrame:
-    """The texts that stored requests name, each with the set of what is `wanted` from it."""
-    per_document = requests.groupBy("doc_id").agg(F.collect_set(what).alias("wanted"))
-    return filter_by_ids(texts, requests, keep=True).join(per_document, "doc_id")
+    """The texts that the requests name, each with the set of what is `wanted` from it."""
+    per_document = stored(requests.groupBy("doc_id").agg(F.collect_set(what).alias("wanted")))
+    return filter_by_ids(texts, per_document, keep=True).join(per_document, "doc_id")
 
 
 def _words() -> Column:
