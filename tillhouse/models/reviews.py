@@ -31,13 +31,14 @@ def review_depth(length: Column) -> Column:
 def review_histories(shop: Shop) -> DataFrame:
     """Each customer and product they reviewed: `first_review_id`, whether it was `purchased`, and when first.
 
-    Any order counts as a purchase, whatever its status or total.
+    Any order counts as a purchase, whatever its status or total. Few purchases are ever reviewed, so the
+    other lines are dropped before they are grouped.
     """
     reviewed = shop.reviews.groupBy(*CUSTOMER_AND_PRODUCT).agg(
         earliest("review_id", chronological("reviewed_at", "review_id")).alias("first_review_id")
     )
     purchases = (
-        lines_of(shop, shop.orders)
+        lookup(lines_of(shop, shop.orders), reviewed, CUSTOMER_AND_PRODUCT, "left_semi")
         .groupBy(*CUSTOMER_AND_PRODUCT)
         .agg(F.lit(True).alias("purchased"), F.min("order_date").alias("first_purchase_date"))
     )
