@@ -8,6 +8,7 @@ import pytest
 from tillhouse import Settings, read_shop
 from tillhouse.models.marts import MARTS, Marts
 from tillhouse.quality.violations import check_not_null, check_unique
+from tillhouse.reports.categories import category_subtree_sales
 from tillhouse.reports.products import top_products_per_category
 
 
@@ -60,6 +61,12 @@ def test_review_texts_are_shuffled_once(marts, plan_of):
     assert sum("review_body" in columns for columns in shuffled(plan_of(marts["fct_reviews"]))) == 1
 
 
+def test_orders_are_not_shuffled_once_per_ancestor_of_their_categories(spark, awkward_dir, plan_of):
+    shuffles = shuffled(plan_of(category_subtree_sales(spark, awkward_dir)))
+    assert any("ancestor_id" in columns for columns in shuffles)
+    assert not any("ancestor_id" in columns and "order_id" in columns for columns in shuffles)
+
+
 def test_top_products_are_cut_before_the_shuffle(spark, awkward_dir, plan_of):
     assert "row_number(), 5, Partial" in plan_of(top_products_per_category(spark, awkward_dir))
 

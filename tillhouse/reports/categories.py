@@ -42,14 +42,20 @@ def category_subtree_sales(spark: SparkSession, source: Source) -> DataFrame:
         .agg(F.count("*").alias("category_count"), total("count").alias("product_count"))
     )
     lines = lookup(completed_lines(shop), shop.products.select("product_id", "category_id"), "product_id", "inner")
+    # Even a huge order is now one row per category. With those side by side, it is counted for each ancestor in place.
+    per_order = (
+        lines.groupBy("order_id", "category_id")
+        .agg(F.sum("quantity").alias("units"), F.sum("line_total").alias("amount"))
+        .repartition("order_id")
+    )
     sold = (
-        lookup(lines, ancestors, "category_id", "inner")
+        lookup(per_order, ancestors, "category_id", "inner")
         .groupBy("ancestor_id")
         .agg(
             F.count_distinct("order_id").alias("orders"),
-            F.sum("quantity").alias("units"),
-            F.sum("line_total").alias("revenue"),
-            F.sum(F.when(F.col("category_id") == F.col("ancestor_id"), F.col("line_total"))).alias("own_revenue"),
+            F.sum("units").alias("units"),
+            F.sum("amount").alias("revenue"),
+            F.sum(F.when(F.col("category_id") == F.col("ancestor_id"), F.col("amount"))).alias("own_revenue"),
         )
     )
     subtrees = sizes.join(sold, "ancestor_id", "left").withColumnRenamed("ancestor_id", "category_id")
