@@ -1,6 +1,6 @@
 """From raw documents to training shards.
 
-    spark-submit corpus_pipeline.py SOURCE_DIR OUTPUT_DIR
+    spark-submit corpus_pipeline.py SOURCE_DIR OUTPUT_DIR [--work-dir WORK_DIR]
 
 The source folder holds `documents`, `labels` and `benchmark` as Parquet. Each stage works on all that the
 one before it kept, and is written to the shared folder and read back, so a lost executor costs part of one
@@ -8,12 +8,12 @@ stage at most. Every stage passes the columns that it is given through unchanged
 An empty table stays empty.
 """
 
-import sys
+from argparse import ArgumentParser
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse import create_session
-from tillhouse.llm.corpus import read_benchmark, read_documents, read_severity_grades, stored_result
+from tillhouse.llm.corpus import kept_result, read_benchmark, read_documents, read_severity_grades, stored_result
 from tillhouse.llm.curriculum import cycled_schedules, mix_sources
 from tillhouse.llm.decontamination import decontaminate
 from tillhouse.llm.jaccard import drop_near_duplicates
@@ -59,18 +59,36 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The documents after all stages. A stage's table is removed once the next one is complete."""
+def run(spark: SparkSession, sf_dir: str, work_dir: str | None = None) -> DataFrame:
+    """The documents after all stages.
+
+    Args:
+        work_dir: A shared folder for this source alone. It keeps every stage's table, and a run that was
+            stopped continues with the first unfinished stage. Without it, a stage's table is removed once
+            the next one is complete.
+    """
 
     def after(stages: int) -> DataFrame:
         if not stages:
             return read_documents(spark, sf_dir)
-        _, stage = STAGES[stages - 1]
-        return stored_result(spark, lambda: stage(spark, after(stages - 1), sf_dir))
+        name, stage = STAGES[stages - 1]
+
+        def job() -> DataFrame:
+            return stage(spark, after(stages - 1), sf_dir)
+
+        return kept_result(spark, job, f"{work_dir}/{stages}-{name}") if work_dir else stored_result(spark, job)
 
     return after(len(STAGES))
 
 
+def main() -> None:
+    parser = ArgumentParser(description="From raw documents to training shards.")
+    parser.add_argument("source_dir", help="holds documents, labels and benchmark as Parquet")
+    parser.add_argument("output_dir", help="a new folder for the shards")
+    parser.add_argument("--work-dir", help="keeps each stage's table, so that the same command continues after a stop")
+    options = parser.parse_args()
+    write_shards(run(create_session(), options.source_dir, options.work_dir), options.output_dir)
+
+
 if __name__ == "__main__":
-    source_dir, output_dir = sys.argv[1:]
-    write_shards(run(create_session(), source_dir), output_dir)
+    main()

@@ -41,3 +41,26 @@ def test_each_stage_copes_with_odd_rows_and_with_none(spark, source_dir, name, s
     assert result.column_names == docs.columns + (["size", "shard", "slot"] if name == "sharding" else [])
     assert_clashing_columns_survive(result)
     assert stage(spark, docs.limit(0), source_dir).count() == 0
+
+
+def test_a_stopped_run_continues_with_its_first_unfinished_stage(spark, source_dir, tmp_path, monkeypatch):
+    started = []
+
+    def keeping(name, condition):
+        def stage(spark, docs, sf_dir):
+            started.append(name)
+            return docs.where(condition)
+
+        return name, stage
+
+    first, last = keeping("first", "doc_id < 20"), keeping("last", "doc_id > 10")
+    failing = keeping("middle", "assert_true(doc_id != 19, 'stopped') IS NULL")
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [first, failing, last])
+    with pytest.raises(Exception, match="stopped"):
+        corpus_pipeline.run(spark, source_dir, str(tmp_path))
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [first, keeping("middle", "doc_id % 2 = 0"), last])
+    for _ in range(2):
+        result = corpus_pipeline.run(spark, source_dir, str(tmp_path))
+        assert sorted(row.doc_id for row in result.collect()) == [12, 14, 16, 18]
+    assert started == ["first", "middle", "middle", "last"]

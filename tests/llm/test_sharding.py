@@ -46,9 +46,8 @@ def test_the_largest_shard_is_as_small_as_any_cut_allows(spark, as_if_large, mon
     ]
     rows += [("070", "x" * 92)] * (giant // 100)
     keys, texts = zip(*dice.sample(rows, len(rows)))
-    placed = assign_shards(
-        documents(spark, texts, group=keys), shards, F.col("group")
-    ).orderBy("shard", "slot").collect()
+    docs = documents(spark, texts, group=keys)
+    placed = assign_shards(docs, shards, F.col("group")).orderBy("shard", "slot").collect()
 
     assert [(row.group, row.doc_id) for row in placed] == sorted(zip(keys, range(len(keys))))
     assert len({(row.group, row.shard) for row in placed}) == groups
@@ -71,12 +70,9 @@ def test_equal_texts_stay_together_whatever_the_ids_and_columns(spark):
 def test_rows_can_keep_their_order_through_the_written_shards(spark, tmp_path):
     ids = random.Random(0).sample(range(60), 60)
     write_shards(assign_shards_in_order(documents(spark, ["same"] * 60, ids), 6), str(tmp_path / "shards"))
-    written = spark.read.parquet(str(tmp_path / "shards")).orderBy(
-        "_metadata.file_path", "_metadata.row_index"
-    ).collect()
-    assert [(row.doc_id, row.shard, row.slot) for row in written] == [
-        (doc_id, *divmod(n, 10)) for n, doc_id in enumerate(ids)
-    ]
+    written = spark.read.parquet(str(tmp_path / "shards")).orderBy("_metadata.file_path", "_metadata.row_index")
+    expected = [(doc_id, *divmod(n, 10)) for n, doc_id in enumerate(ids)]
+    assert [(row.doc_id, row.shard, row.slot) for row in written.collect()] == expected
 
 
 def test_an_empty_table_fills_no_shard(spark):

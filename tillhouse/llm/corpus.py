@@ -1,12 +1,13 @@
 """Reading a corpus, and the bookkeeping that its operators share."""
 
 from collections.abc import Callable
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.folders import Folder
-from tillhouse.operators import can_broadcast, lookup, materialize_result
+from tillhouse.operators import can_broadcast, lookup, materialize_result, scratch_scope
 from tillhouse.session import configured
 from tillhouse.sources.parquet import table_path
 
@@ -18,6 +19,7 @@ DOCUMENTS_PER_SLICE = 2_000
 
 _SMALLEST_SCAN_BYTES = 4 * 2**20
 _DROP_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_FINISHED_ATTEMPT = "_finished_attempt"
 
 
 def read_documents(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -71,6 +73,20 @@ def stored_result(spark: SparkSession, job: Callable[[], DataFrame]) -> DataFram
         return materialize_result(spark, job)
 
 
+def kept_result(spark: SparkSession, job: Callable[[], DataFrame], path: str) -> DataFrame:
+    """Like `stored_result`, but kept below `path` for later runs, which then skip the job.
+
+    Each attempt writes a folder of its own, so what a stopped one left behind is never read.
+    """
+    folder = Folder(spark, path)
+    if not folder.has(_FINISHED_ATTEMPT):
+        attempt = f"attempt-{uuid4().hex}"
+        with configured(spark, _DROP_SHUFFLE_FILES), scratch_scope():
+            job().write.parquet(f"{folder.uri}/{attempt}")
+        folder.create_text(_FINISHED_ATTEMPT, attempt)
+    return spark.read.parquet(f"{folder.uri}/{folder.read_text(_FINISHED_ATTEMPT)}")
+
+
 def filter_by_ids(rows: DataFrame, ids: DataFrame, *, keep: bool) -> DataFrame:
     """Keep or drop the rows whose `doc_id` is in a stored table. They aren't shuffled if it counts few enough."""
     ids = ids.select("doc_id")
