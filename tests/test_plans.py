@@ -7,6 +7,7 @@ import pytest
 
 from tillhouse import Settings, read_shop
 from tillhouse.models.marts import MARTS, Marts
+from tillhouse.plans.single_marts import fct_orders
 from tillhouse.quality.violations import check_not_null, check_unique
 from tillhouse.reports.categories import category_subtree_sales
 from tillhouse.reports.products import top_products_per_category
@@ -45,6 +46,14 @@ def test_the_order_fact_scans_each_table_once(marts, plan_of):
     assert len(tables) == len(set(tables)) == 6
 
 
+def test_each_file_of_the_order_fact_is_sorted_by_the_date_that_readers_push_down(spark, awkward_dir, plan_of):
+    dated = fct_orders(spark, awkward_dir).where("order_date >= DATE '2024-01-01'")
+    assert "GreaterThanOrEqual(order_date,2024-01-01)" in plan_of(dated)
+    places = sorted(dated.select("_metadata.file_name", "_metadata.row_index", "order_date").collect())
+    days = [(file, day) for file, _, day in places]
+    assert len(set(days)) > 10 and days == sorted(days)
+
+
 def test_derived_marts_read_only_what_they_need(marts, plan_of):
     assert "raw_payments" not in scanned(plan_of(marts["dim_customers"]))
     monthly = plan_of(marts["monthly_revenue"])

@@ -34,6 +34,11 @@ class Marts(dict[str, DataFrame]):
         self[name] = MARTS[name].define(self)
         return self[name]
 
+    def in_file_order(self, name: str) -> DataFrame:
+        """A mart's rows as they are to be written. This takes no further shuffle."""
+        day = MARTS[name].read_by
+        return self[name].sortWithinPartitions(day) if day else self[name]
+
 
 @dataclass(frozen=True)
 class Mart:
@@ -43,11 +48,14 @@ class Mart:
         key: The column that identifies a row.
         control_column: The column whose sum a build reports, for comparing one run with another.
         define: Gives the mart's lazy rows, from the shop, the settings and other marts.
+        read_by: A date by which readers select from a large mart. Each file is sorted by it, so that
+            Parquet skips the row groups and pages of other periods.
     """
 
     key: str
     control_column: str
     define: Callable[[Marts], DataFrame]
+    read_by: str | None = None
 
 
 MARTS = {
@@ -70,6 +78,7 @@ MARTS = {
         key="order_id",
         control_column="order_total",
         define=lambda marts: order_fact(marts.shop, marts.settings),
+        read_by="order_date",
     ),
     "fct_reviews": Mart(
         key="review_id",

@@ -17,7 +17,7 @@ from tillhouse.warehouse import Warehouse
 def build_mart(
     name: str, spark: SparkSession, source: Source, settings: Settings, warehouse: Warehouse | None
 ) -> DataFrame:
-    rows = Marts(read_shop(spark, source), settings)[name]
+    rows = Marts(read_shop(spark, source), settings).in_file_order(name)
     return (warehouse or Warehouse(spark)).mart(name).replace(rows)
 
 
