@@ -1,13 +1,22 @@
 """DataFrame operators that know nothing about the shop and stay parallel when one key dominates."""
 
 from tillhouse.operators.frames import materialize, materialize_result, scratch_scope, spread, union_all
-from tillhouse.operators.joins import broadcast_if_few, can_broadcast, lookup, matching, narrowed, prefiltered
+from tillhouse.operators.joins import (
+    broadcast_if_few,
+    can_broadcast,
+    excluding,
+    lookup,
+    matching,
+    narrowed,
+    prefiltered,
+)
 from tillhouse.operators.ordered_groups import OrderedGroups
 
 __all__ = [
     "OrderedGroups",
     "broadcast_if_few",
     "can_broadcast",
+    "excluding",
     "lookup",
     "matching",
     "materialize",
