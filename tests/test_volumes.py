@@ -10,9 +10,13 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from tests.comparing import assert_same_rows
-from tillhouse.models.events import current_log
-from tillhouse.operators import excluding, matching
+from tests.shops import awkward_shop, write_shop
+from tillhouse import Warehouse, read_shop
+from tillhouse.models.events import current_log, whole_event_fact
+from tillhouse.operators import excluding, matching, materialize
+from tillhouse.operators.id_sets import without_copies
 from tillhouse.operators.joins import BROADCAST_KEYS_SETTING
+from tillhouse.plans.event_loads import merge_events
 from tillhouse.session import configured
 
 
@@ -79,3 +83,26 @@ def test_close_and_scattered_ids_split_a_table_exactly(spark, step):
 def test_tables_are_stored_with_zstandard(spark, warehouse):
     (file,) = warehouse.mart("things").replace(spark.range(10, numPartitions=1)).inputFiles()
     assert pq.read_metadata(file).row_group(0).column(0).compression == "ZSTD"
+
+
+def test_a_large_load_is_merged_in_one_shuffle_and_changes_the_same_rows(spark, awkward_dir, tmp_path, written_plans):
+    shop = read_shop(spark, awkward_dir)
+    later_shop = read_shop(spark, write_shop(tmp_path / "later", **awkward_shop(seed=2)))
+    stored = materialize(whole_event_fact(shop))
+    load = materialize(shop.event_loads.drop("load_date").dropDuplicates(["event_id"]))
+    singly, in_bulk = (Warehouse(spark).mart("fct_order_events") for _ in range(2))
+    for fact in (singly, in_bulk):
+        fact.replace(stored, kept=1)
+    merge_events(singly, load, later_shop, added=2)
+    with patch.multiple("tillhouse.plans.event_loads", _BULK_ROWS=0, _BULK_SHARE=0), written_plans() as plans:
+        merge_events(in_bulk, load, later_shop, added=2)
+    assert shuffles_of("event_type", *plans) == 1
+    assert_same_rows(in_bulk.read(), singly.read())
+    assert in_bulk.notes() == singly.notes() == {"kept": 1, "added": 2}
+
+
+def test_rows_are_only_searched_for_copies_if_an_id_repeats(spark):
+    unique = ids(spark, [*range(-70, 70), None])
+    assert without_copies(unique, "id") is unique
+    for copy in (-1, 40, None):
+        assert_same_rows(without_copies(unique.union(ids(spark, [copy])), "id"), unique)

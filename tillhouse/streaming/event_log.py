@@ -8,6 +8,7 @@ from tillhouse.models.events import latest_versions
 from tillhouse.models.marts import EVENT_FACT
 from tillhouse.models.staging import Shop, stage, stage_event_loads
 from tillhouse.operators import narrowed
+from tillhouse.operators.id_sets import without_copies
 from tillhouse.plans.event_loads import merge_events
 from tillhouse.streaming.sinks import start_batches
 from tillhouse.warehouse import Warehouse
@@ -26,7 +27,7 @@ def start_event_fact(
     fact = warehouse.mart(EVENT_FACT)
 
     def merge(events: DataFrame, _: int) -> None:
-        merge_events(fact, events.distinct(), shop.reopened())
+        merge_events(fact, without_copies(events, "event_id"), shop.reopened())
 
     return start_batches(stage(raw_events, "stg_order_events"), fact, merge, every)
 
