@@ -14,6 +14,7 @@ from tests.shops import awkward_shop, write_shop
 from tillhouse import Warehouse, read_shop
 from tillhouse.models.events import current_log, whole_event_fact
 from tillhouse.operators import excluding, matching, materialize
+from tillhouse.operators.changes import pair_changes, pair_versions
 from tillhouse.operators.id_sets import without_copies
 from tillhouse.operators.joins import BROADCAST_KEYS_SETTING
 from tillhouse.plans.event_loads import merge_events
@@ -106,3 +107,16 @@ def test_rows_are_only_searched_for_copies_if_an_id_repeats(spark):
     assert without_copies(unique, "id") is unique
     for copy in (-1, 40, None):
         assert_same_rows(without_copies(unique.union(ids(spark, [copy])), "id"), unique)
+
+
+def test_only_changed_rows_are_paired_whole(spark, written_plans):
+    def version(*rows):
+        return spark.createDataFrame(pa.table(list(map(list, zip(*rows))), ["id", "head", "tail"]))
+
+    before = version((1, "a", None), (2, "a", None), (3, "ab", "c"), (4, "gone", ""), (None, "", "a"))
+    after = version((1, "a", None), (2, None, "a"), (3, "a", "bc"), (5, "new", ""), (None, None, "a"))
+    with written_plans() as plans:
+        changes = pair_changes(before, after, "id", ["head", "tail"])
+    assert plans and shuffles_of("head", *plans) == 0
+    every_pair = pair_versions(before, after, "id", ["head", "tail"])
+    assert changes.sort("id").collect() == every_pair.where("id IS DISTINCT FROM 1").sort("id").collect()

@@ -5,6 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.operators.frames import materialize
+from tillhouse.operators.joins import matching
+
 
 def pair_versions(before: DataFrame, after: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
     """One row per key of either version, with `columns` as the structs `before` and `after`.
@@ -18,6 +21,20 @@ def pair_versions(before: DataFrame, after: DataFrame, key: str, columns: Sequen
     )
 
 
+def pair_changes(before: DataFrame, after: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
+    """`pair_versions` without the keys whose `columns` stayed the same. Both versions are read twice.
+
+    Those keys are told by a digest of 128 bits, so that only the rows of the others are shuffled whole.
+    """
+    # The hash skips nulls, so where they stand is hashed too.
+    values = [*columns, *map(F.isnull, columns)]
+    digest = {"_forwards": F.xxhash64(*values), "_backwards": F.xxhash64(*reversed(values))}
+    digests = pair_versions(before.withColumns(digest), after.withColumns(digest), key, list(digest))
+    keys = materialize(digests.where(~F.col("before").eqNullSafe(F.col("after"))).select(key))
+    size = keys.count()
+    return pair_versions(matching(before, keys, [key], size), matching(after, keys, [key], size), key, columns)
+
+
 def differs_in(columns: Sequence[str]) -> Column:
     """On the result of `pair_versions`: whether any of these columns changed. Null equals null."""
     old, new = (F.struct(*(f"{version}.{name}" for name in columns)) for version in ("before", "after"))

@@ -38,8 +38,7 @@ def prefiltered(table: DataFrame, rows: DataFrame, key: str, size: int) -> DataF
 
 def matching(table: DataFrame, rows: DataFrame, key: Sequence[str], size: int) -> DataFrame:
     """The part of a large table that has the key of one of at most `size` rows. Null equals null."""
-    keys = broadcast_if_few(rows.select(*key), size)
-    return lookup(prefiltered(table, rows, key[0], size), keys, key, "left_semi", nulls_match=True)
+    return _by_membership(prefiltered(table, rows, key[0], size), rows, key, size, members=True)
 
 
 def excluding(table: DataFrame, rows: DataFrame, key: Sequence[str], size: int) -> DataFrame:

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from tillhouse.models.events import LINK_COLUMNS, LOGGED_COLUMNS, current_log
 from tillhouse.models.marts import EVENT_FACT, MARTS
-from tillhouse.operators import union_all
-from tillhouse.operators.changes import differs_in, pair_versions
+from tillhouse.operators import scratch_scope, union_all
+from tillhouse.operators.changes import differs_in, pair_changes, pair_versions
 from tillhouse.plans.build import build_marts, build_warehouse
 from tillhouse.plans.raw_layer import raw_shop
 from tillhouse.plans.staging_layer import publish_staging
@@ -64,7 +64,8 @@ def full_refresh(
     warehouse.wipe()
     publish_staging(warehouse)
     build_marts(warehouse, shop, settings)
-    return repairs.replace(_repairs(*fact.rewritten_since(repairs.note("wiped_version"))))
+    with scratch_scope():
+        return repairs.replace(_repairs(*fact.rewritten_since(repairs.note("wiped_version"))))
 
 
 def _repairs(before: DataFrame, after: DataFrame) -> DataFrame:
@@ -74,7 +75,7 @@ def _repairs(before: DataFrame, after: DataFrame) -> DataFrame:
         .when(differs_in(LINK_COLUMNS), "relinked")
     )
     return (
-        pair_versions(before, after, "event_id", [*LOGGED_COLUMNS, *LINK_COLUMNS])
+        pair_changes(before, after, "event_id", [*LOGGED_COLUMNS, *LINK_COLUMNS])
         .where(F.isnotnull("after") & repair.isNotNull())
         .select("event_id", "after.order_id", repair.alias("repair"))
     )
