@@ -11,8 +11,9 @@ from pyspark.sql import DataFrameWriter
 
 from tests.comparing import assert_same_rows
 from tests.shops import awkward_shop, write_shop
-from tillhouse import Warehouse, read_shop
+from tillhouse import Settings, Warehouse, read_shop
 from tillhouse.models.events import current_log, whole_event_fact
+from tillhouse.models.marts import Marts
 from tillhouse.operators import excluding, matching, materialize
 from tillhouse.operators.changes import pair_changes, pair_versions
 from tillhouse.operators.id_sets import without_copies
@@ -120,3 +121,9 @@ def test_only_changed_rows_are_paired_whole(spark, written_plans):
     assert plans and shuffles_of("head", *plans) == 0
     every_pair = pair_versions(before, after, "id", ["head", "tail"])
     assert changes.sort("id").collect() == every_pair.where("id IS DISTINCT FROM 1").sort("id").collect()
+
+
+@pytest.mark.parametrize("name, key", [("fct_orders", "order_id"), ("dim_customers", "customer_id")])
+def test_counting_categories_or_months_takes_no_shuffle_of_its_own(spark, awkward_dir, plan_of, name, key):
+    plan = plan_of(Marts(read_shop(spark, awkward_dir), Settings())[name])
+    assert not re.search(rf"hashpartitioning\({key}#\d+L, \D", plan)

@@ -31,7 +31,7 @@ def customer_dimension(shop: Shop, order_fact: DataFrame, settings: Settings) ->
         F.sum("order_total").alias("revenue"),
         F.sum("gross_margin").alias("margin"),
         F.sum("total_quantity").alias("items"),
-        F.count_distinct(month_of("order_date")).alias("months"),
+        F.size(F.collect_set(month_of("order_date"))).cast("bigint").alias("months"),
         F.min("order_date").alias("first_order_date"),
         F.max("order_date").alias("last_order_date"),
     )

@@ -113,7 +113,8 @@ def order_fact(shop: Shop, settings: Settings) -> DataFrame:
     """
     totals = line_totals(
         int_order_items_enriched(shop.spark, shop),
-        F.count_distinct("category_name").alias("category_count"),
+        # An order has few categories. As a set they ride along with the sums, and save a shuffle of the lines.
+        F.size(F.collect_set("category_name")).cast("bigint").alias("category_count"),
         F.count_if(F.col("price_type") == "discounted").alias("discounted_items"),
         F.sum("line_cost").alias("known_cost"),
         F.sum("line_margin").alias("known_margin"),

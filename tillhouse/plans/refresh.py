@@ -1,6 +1,7 @@
 """Refreshing a warehouse, and reporting what that changed."""
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,11 +9,12 @@ from pyspark.sql import functions as F
 from tillhouse.models.events import LINK_COLUMNS, LOGGED_COLUMNS, current_log
 from tillhouse.models.marts import EVENT_FACT, MARTS
 from tillhouse.operators import scratch_scope, union_all
-from tillhouse.operators.changes import differs_in, pair_changes, pair_versions
+from tillhouse.operators.changes import differs_in, pair_changes
 from tillhouse.plans.build import build_marts, build_warehouse
 from tillhouse.plans.raw_layer import raw_shop
 from tillhouse.plans.staging_layer import publish_staging
 from tillhouse.quality.report import CheckReport
+from tillhouse.session import run_together
 from tillhouse.settings import DEFAULTS, Settings
 from tillhouse.warehouse import Warehouse
 
@@ -38,7 +40,8 @@ def nightly_refresh(
     """Run `build_warehouse` and count what it changed. A mart that didn't exist had no rows."""
     versions = {name: warehouse.mart(name).version() for name in MARTS}
     checks = build_warehouse(warehouse, source_dir, lookup_dir, settings).checks
-    return RefreshResult(union_all(_change_counts(warehouse, name, versions[name]) for name in MARTS), checks)
+    counts = (partial(_change_counts, warehouse, name, versions[name]) for name in MARTS)
+    return RefreshResult(union_all(run_together(warehouse.spark, *counts)), checks)
 
 
 def full_refresh(
@@ -90,7 +93,7 @@ def _change_counts(warehouse: Warehouse, name: str, since: int) -> DataFrame:
     inserted, deleted = F.count_if(F.isnull("before")), F.count_if(F.isnull("after"))
     rows = mart.read().agg(F.count("*")).scalar()
     return (
-        pair_versions(before, after, MARTS[name].key, compared)
+        pair_changes(before, after, MARTS[name].key, compared)
         .agg(
             inserted.alias("inserted"),
             deleted.alias("deleted"),
