@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from tests.comparing import assert_same_rows
+from tests.comparing import assert_matches_definition, assert_same_rows
 from tests.shops import awkward_shop, write_shop
 from tillhouse import Settings, Warehouse, read_shop
 from tillhouse.models.events import current_log, whole_event_fact
@@ -19,6 +19,7 @@ from tillhouse.operators.changes import pair_changes, pair_versions
 from tillhouse.operators.id_sets import without_copies
 from tillhouse.operators.joins import BROADCAST_KEYS_SETTING
 from tillhouse.plans.event_loads import merge_events
+from tillhouse.quality.violations import check_relationships
 from tillhouse.session import configured
 
 
@@ -127,3 +128,10 @@ def test_only_changed_rows_are_paired_whole(spark, written_plans):
 def test_counting_categories_or_months_takes_no_shuffle_of_its_own(spark, awkward_dir, plan_of, name, key):
     plan = plan_of(Marts(read_shop(spark, awkward_dir), Settings())[name])
     assert not re.search(rf"hashpartitioning\({key}#\d+L, \D", plan)
+
+
+def test_references_are_checked_without_shuffling_their_rows(spark, awkward_dir, plan_of, written_plans):
+    with written_plans() as plans:
+        orphans = check_relationships(spark, awkward_dir)
+    assert shuffles_of("row_id", *plans, plan_of(orphans)) == 0
+    assert_matches_definition(orphans, "check_relationships", awkward_dir)

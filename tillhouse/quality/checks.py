@@ -8,7 +8,7 @@ Only `NotNull` objects to nulls.
 from collections import defaultdict
 from collections.abc import Callable, Hashable, Iterable, Sequence
 from dataclasses import dataclass, replace
-from functools import reduce
+from functools import partial, reduce
 from operator import attrgetter, or_
 from typing import ClassVar, Protocol, TypeVar
 
@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions import MONEY
-from tillhouse.operators import lookup, union_all
+from tillhouse.operators import matching, materialize, union_all
 
 
 class Relations(Protocol):
@@ -131,16 +131,25 @@ def rows_out_of_range(relations: Relations, checks: Sequence[AcceptedRange]) ->
 
 
 def rows_without_parent(relations: Relations, checks: Sequence[Relationship]) -> DataFrame:
-    """The `row_id` and `missing_key` of each row that points to no parent."""
+    """The `row_id` and `missing_key` of each row that points to no parent.
+
+    The missing keys are found at once, among the distinct ones, so a much-used key is combined on the map side.
+    A second scan then picks out their rows.
+    """
 
     def orphans(parent: str, parent_column: str, children: Sequence[Relationship]) -> DataFrame:
         keys = relations.rows(parent).select(F.col(parent_column).alias("value"))
         cells = _suspect_cells(relations, children, keys.dtypes[0][1])
-        return lookup(cells, keys, "value", "left_anti").select(
+        missing = materialize(cells.select("value").distinct().join(keys, "value", "left_anti"))
+        return matching(cells, missing, ["value"], missing.count()).select(
             *_names(children), "row_id", F.col("value").alias("missing_key")
         )
 
-    return union_all(orphans(*target, children) for target, children in _grouped(checks, attrgetter("target")).items())
+    def to_target(target: tuple[str, str], children: Sequence[Relationship]) -> DataFrame:
+        return _once_per_origin(relations, children, partial(orphans, *target))
+
+    by_target = _grouped(checks, lambda check: relations.origin(*check.target))
+    return union_all(to_target(*group) for group in by_target.items())
 
 
 def _once_per_origin(relations: Relations, checks: Sequence[C], find: Callable[[Sequence[C]], DataFrame]) -> DataFrame:
