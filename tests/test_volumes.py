@@ -135,3 +135,12 @@ def test_references_are_checked_without_shuffling_their_rows(spark, awkward_dir,
         orphans = check_relationships(spark, awkward_dir)
     assert shuffles_of("row_id", *plans, plan_of(orphans)) == 0
     assert_matches_definition(orphans, "check_relationships", awkward_dir)
+
+
+def test_an_upsert_of_many_keys_does_not_shuffle_the_table(spark, warehouse, written_plans):
+    table = warehouse.table("live", "things")
+    table.replace(spark.range(3_000).selectExpr("id AS event_id", "id AS payload"))
+    with written_plans() as plans:
+        table.upsert(spark.range(0, 3_000, 3).selectExpr("id AS event_id", "-id AS payload"), ["event_id"])
+    assert shuffles_of("payload", *plans) == 0
+    assert sorted(table.read().collect()) == [(n, n if n % 3 else -n) for n in range(3_000)]
