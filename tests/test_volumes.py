@@ -144,3 +144,14 @@ def test_an_upsert_of_many_keys_does_not_shuffle_the_table(spark, warehouse, wri
         table.upsert(spark.range(0, 3_000, 3).selectExpr("id AS event_id", "-id AS payload"), ["event_id"])
     assert shuffles_of("payload", *plans) == 0
     assert sorted(table.read().collect()) == [(n, n if n % 3 else -n) for n in range(3_000)]
+
+
+def test_an_upsert_sorts_only_its_own_rows_and_leaves_the_files_in_order(spark, warehouse, written_plans):
+    table = warehouse.table("live", "things")
+    table.replace(spark.range(50, numPartitions=1).selectExpr("id AS event_id", "-id AS order_id"))
+    with written_plans() as plans:
+        table.upsert(spark.range(40, 60, numPartitions=1).selectExpr("id AS event_id", "-id AS order_id"), ["event_id"])
+    assert re.findall(r"- (Union|Sort) \(", plans[-1]) == ["Union", "Sort"]
+    for file in table.read().inputFiles():
+        orders = pq.read_table(file)["order_id"].to_pylist()
+        assert orders == sorted(orders)

@@ -53,7 +53,7 @@ class StoredTable:
 
     Args:
         probed_by: Given for a table that takes upserts: the columns by which rows are looked up. Files
-            have Bloom filters on those that the table has, and are sorted by the first. Such a table
+            have Bloom filters on those that the table has, and hold runs sorted by the first. Such a table
             is always published as a view of its files, so that no write takes its name away.
     """
 
@@ -102,7 +102,7 @@ class StoredTable:
 
     def replace(self, rows: DataFrame, **notes: Any) -> DataFrame:
         """Replace the whole table, and its notes, and return the stored rows."""
-        columns, files = rows.schema.toNullable().toDDL(), self._write(rows)
+        columns, files = rows.schema.toNullable().toDDL(), self._write(self._sorted(rows))
         self._commit(replace(self._current(), columns=columns, files=files, notes=notes))
         return self._read(columns, files)
 
@@ -125,7 +125,8 @@ class StoredTable:
             size = changes.count()
             touched = self._files_holding(version, changes, key, size)
             staying = excluding(self._read(version.columns, touched), changes, key, size)
-            written = self._write(staying.union(changes.where(~removed)))
+            # The staying rows come in their stored order, so they pass from file to file without being held.
+            written = self._write(staying.union(self._sorted(changes.where(~removed))))
         self._commit(replace(version.exchanging(touched, written), notes=version.notes | notes))
         self.compact(MAX_SMALL_FILES)
 
@@ -140,7 +141,7 @@ class StoredTable:
         small = {path: length for path, length in version.files.items() if length < SMALL_FILE_BYTES}
         if self._probed_by and len(small) > tolerated:
             merged = self._read(version.columns, small).coalesce(ceil(sum(small.values()) / (8 * SMALL_FILE_BYTES)))
-            self._commit(version.exchanging(small, self._write(merged)))
+            self._commit(version.exchanging(small, self._write(self._sorted(merged))))
 
     def drop(self) -> None:
         """Forget the table's contents and take it out of the catalog. No file is removed."""
@@ -191,11 +192,14 @@ class StoredTable:
         names = {name for (name,) in matching(stored, rows, key, size).select("_file").distinct().collect()}
         return {path for path in version.files if basename(path) in names}
 
+    def _sorted(self, rows: DataFrame) -> DataFrame:
+        first = next((column for column in self._probed_by if column in rows.columns), None)
+        return rows.sortWithinPartitions(first) if first else rows
+
     def _write(self, rows: DataFrame) -> dict[str, int]:
         part, probed = f"data-{uuid4().hex}", [column for column in self._probed_by if column in rows.columns]
         filters = {f"parquet.bloom.filter.enabled#{column}": True for column in probed}
-        ordered = rows.sortWithinPartitions(probed[0]) if probed else rows
-        ordered.write.options(**_BLOOM_FILTERS, **filters).parquet(f"{self.folder}/{part}", compression="zstd")
+        rows.write.options(**_BLOOM_FILTERS, **filters).parquet(f"{self.folder}/{part}", compression="zstd")
         return self._files_of(part)
 
     def _files_of(self, part: str) -> dict[str, int]:
