@@ -11,6 +11,7 @@ from pyspark.sql import DataFrameWriter
 
 from tests.comparing import assert_matches_definition, assert_same_rows
 from tests.shops import awkward_shop, write_shop
+from tests.test_checks import Tables
 from tillhouse import Settings, Warehouse, read_shop
 from tillhouse.models.events import current_log, whole_event_fact
 from tillhouse.models.marts import Marts
@@ -19,6 +20,7 @@ from tillhouse.operators.changes import pair_changes, pair_versions
 from tillhouse.operators.id_sets import without_copies
 from tillhouse.operators.joins import BROADCAST_KEYS_SETTING
 from tillhouse.plans.event_loads import merge_events
+from tillhouse.quality import checks
 from tillhouse.quality.violations import check_relationships
 from tillhouse.session import configured
 
@@ -155,3 +157,12 @@ def test_an_upsert_sorts_only_its_own_rows_and_leaves_the_files_in_order(spark,
     for file in table.read().inputFiles():
         orders = pq.read_table(file)["order_id"].to_pylist()
         assert orders == sorted(orders)
+
+
+def test_ids_are_only_counted_singly_beside_a_repeat(spark, plan_of):
+    repeated = [-64, -1, 0, 63, 63, 2**63 - 1, 2**63 - 1, None, None]
+    tables = Tables(clean=ids(spark, range(-200, 200)), faulty=ids(spark, [*range(-200, 200), *repeated]))
+    found = checks.repeated_values(tables, [checks.Unique(name, "id") for name in tables])
+    assert "BroadcastHashJoin LeftSemi" in plan_of(found)
+    expected = {-64: 2, -1: 2, 0: 2, 63: 3, 2**63 - 1: 2}
+    assert sorted(found.collect()) == sorted(("faulty", "id", str(value), count) for value, count in expected.items())
