@@ -17,8 +17,10 @@ from tillhouse.models.events import current_log, whole_event_fact
 from tillhouse.models.marts import Marts
 from tillhouse.operators import excluding, matching, materialize
 from tillhouse.operators.changes import pair_changes, pair_versions
+from tillhouse.operators.frames import TASK_ROWS_SETTING
 from tillhouse.operators.id_sets import without_copies
 from tillhouse.operators.joins import BROADCAST_KEYS_SETTING
+from tillhouse.operators.ordered_groups import SLICE_ROWS_SETTING
 from tillhouse.plans.event_loads import merge_events
 from tillhouse.quality import checks
 from tillhouse.quality.violations import check_relationships
@@ -166,3 +168,13 @@ def test_ids_are_only_counted_singly_beside_a_repeat(spark, plan_of):
     assert "BroadcastHashJoin LeftSemi" in plan_of(found)
     expected = {-64: 2, -1: 2, 0: 2, 63: 3, 2**63 - 1: 2}
     assert sorted(found.collect()) == sorted(("faulty", "id", str(value), count) for value, count in expected.items())
+
+
+@pytest.mark.parametrize("slice_rows", ["16", "160"])
+def test_events_and_their_orders_meet_once_in_tasks_of_bounded_size(spark, awkward_dir, plan_of, slice_rows):
+    with configured(spark, {TASK_ROWS_SETTING: "30", SLICE_ROWS_SETTING: slice_rows}):
+        fact = whole_event_fact(read_shop(spark, awkward_dir))
+        plan = plan_of(fact)
+        assert (shuffles_of("event_data", plan), shuffles_of("email", plan)) == (1, 2)
+        assert int(re.search(r"(\d+)\), REPARTITION_BY_NUM", plan)[1]) > 4
+        assert_matches_definition(fact, "fct_order_events", awkward_dir)

@@ -56,16 +56,15 @@ def current_log(raw_events: DataFrame, raw_loads: DataFrame) -> DataFrame:
     return untouched.unionByName(latest_versions(raw_loads, "id").drop("load_date"))
 
 
-def order_context(shop: Shop) -> DataFrame:
-    """What the fact shows about each order id. Lines have a total even if their order is missing."""
-    return _context(shop.orders, shop.customers, shop.order_items)
-
-
 def order_context_for(shop: Shop, load: DataFrame, size: int) -> DataFrame:
-    """`order_context` for at least the order ids in a load of at most `size` rows."""
+    """What the fact shows about the order ids in a load of at most `size` rows.
+
+    Lines have a total even if their order is missing.
+    """
     orders = matching(shop.orders, load, ["order_id"], size)
     customers = matching(shop.customers, orders, ["customer_id"], size)
-    return _context(orders, customers, matching(shop.order_items, load, ["order_id"], size))
+    headers, totals = _context(orders, customers, matching(shop.order_items, load, ["order_id"], size))
+    return headers.join(totals, "order_id", "full")
 
 
 def event_fact(events: DataFrame, context: DataFrame, size: int | None = None) -> DataFrame:
@@ -77,7 +76,7 @@ def event_fact(events: DataFrame, context: DataFrame, size: int | None = None) -
 def linked_in_context(events: DataFrame, shop: Shop, size: int | None = None) -> DataFrame:
     """Events of a large part of the shop's orders, linked among themselves and with their order's context."""
     by_order = timelines(events, size)
-    return by_order.attach(by_order.with_previous(), order_context(shop))
+    return by_order.attach(by_order.with_previous(), *_context(shop.orders, shop.customers, shop.order_items))
 
 
 def whole_event_fact(shop: Shop) -> DataFrame:
@@ -104,7 +103,7 @@ def fact_columns(linked_events: DataFrame) -> DataFrame:
     )
 
 
-def _context(orders: DataFrame, customers: DataFrame, lines: DataFrame) -> DataFrame:
+def _context(orders: DataFrame, customers: DataFrame, lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     headers = orders.select("order_id", "customer_id", "order_status", "order_date")
     with_customer = lookup(headers, customers.select("customer_id", "full_name", "email"), "customer_id")
-    return with_customer.join(line_totals(lines).select("order_id", "order_total"), "order_id", "full")
+    return with_customer, line_totals(lines).select("order_id", "order_total")

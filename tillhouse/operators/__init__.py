@@ -1,6 +1,13 @@
 """DataFrame operators that know nothing about the shop and stay parallel when one key dominates."""
 
-from tillhouse.operators.frames import materialize, materialize_result, scratch_scope, spread, union_all
+from tillhouse.operators.frames import (
+    materialize,
+    materialize_result,
+    scratch_scope,
+    shuffle_partitions,
+    spread,
+    union_all,
+)
 from tillhouse.operators.joins import (
     broadcast_if_few,
     can_broadcast,
@@ -24,6 +31,7 @@ __all__ = [
     "narrowed",
     "prefiltered",
     "scratch_scope",
+    "shuffle_partitions",
     "spread",
     "union_all",
 ]

@@ -4,11 +4,15 @@ from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import reduce
+from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.folders import ScratchFolder
 
+TASK_ROWS_SETTING = "spark.tillhouse.taskRows"
+DEFAULT_TASK_ROWS = 500_000
+
 _scope: ContextVar[list[ScratchFolder] | None] = ContextVar("scratch_scope", default=None)
 
 
@@ -23,6 +27,12 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows if rows.rdd.getNumPartitions() >= cores else rows.repartition(cores)
 
 
+def shuffle_partitions(spark: SparkSession, size: int = 0) -> int:
+    """The session's number of shuffle partitions, or more if a task could not hold its share of `size` rows."""
+    task_rows = int(spark.conf.get(TASK_ROWS_SETTING, str(DEFAULT_TASK_ROWS)))
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), ceil(size / task_rows))
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` now, into a Parquet table in the shared folder, and read that back.
 

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from tillhouse.functions.columns import ColumnOrName, as_column
+from tillhouse.operators.frames import shuffle_partitions
 
 SLICE_ROWS_SETTING = "spark.tillhouse.sliceRows"
 DEFAULT_SLICE_ROWS = 50_000
@@ -74,7 +75,7 @@ class OrderedGroups:
         candidates = outline.select(self._position.alias("position"), F.struct(*(carry or [F.lit(0)])).alias("carried"))
         self._types = {field.name: field.dataType for field in candidates.schema}
         self._types["group"] = StructType([self._types["position"]["group"]])
-        self._cuts = _choose_cuts(candidates, size, slice_rows)
+        self._size, self._cuts = _choose_cuts(candidates, size, slice_rows)
         # Without cuts the slice is a constant, which Spark would drop from a join's keys but not from a window's.
         self._dealt_by = [*keys, _SLICE] if self._cuts or not keys else self._keys
         self._rows = self._sliced(rows)
@@ -82,7 +83,7 @@ class OrderedGroups:
 
     def with_previous(self) -> DataFrame:
         """Add `previous_<name>` for each carried column; null on the first row of a group."""
-        rows = self._rows.withColumn("_previous", F.lag(F.struct(*self._carry)).over(self._window()))
+        rows = self._dealt().withColumn("_previous", F.lag(F.struct(*self._carry)).over(self._window()))
         if self._cuts:
             rows = rows.withColumn("_previous", F.coalesce("_previous", self._carried_by_cut(F.col(_SLICE) - 1)))
         previous = {f"previous_{name}": F.col("_previous")[name] for name in self._carry}
@@ -99,11 +100,16 @@ class OrderedGroups:
             )
         return rows.drop("_start", _SLICE, _CUTS_BELOW)
 
-    def attach(self, windowed: DataFrame, per_group: DataFrame) -> DataFrame:
-        """Left-join one row per group to the result of `with_previous`, without moving that again.
+    def attach(self, windowed: DataFrame, *per_group: DataFrame) -> DataFrame:
+        """Left-join tables of one row per group to the result of `with_previous`, without moving that again.
 
         The slice serves as a salt: the row of a large group is copied to each of its slices.
         """
+        for table in per_group:
+            windowed = windowed.join(self._per_slice(table), self._dealt_by, "left")
+        return windowed.drop(_SLICE)
+
+    def _per_slice(self, per_group: DataFrame) -> DataFrame:
         slices = F.array(F.lit(0))
         if self._cuts:
             numbers = per_group.sparkSession.range(len(self._cuts), numPartitions=1)
@@ -116,7 +122,13 @@ class OrderedGroups:
             per_group = per_group.join(F.broadcast(later_slices), self._keys, "left")
             slices = F.coalesce(F.concat(slices, "_later_slices"), slices)
         copies = per_group.withColumn(_SLICE, F.explode(slices) if self._cuts else F.lit(0))
-        return windowed.join(copies, self._dealt_by, "left").drop("_later_slices", _SLICE)
+        return copies.drop("_later_slices")
+
+    def _dealt(self) -> DataFrame:
+        """The rows, in more partitions than the session's if they are so many that sorting those would spill."""
+        spark = self._rows.sparkSession
+        tasks = shuffle_partitions(spark, self._size)
+        return self._rows.repartition(tasks, *self._dealt_by) if tasks > shuffle_partitions(spark) else self._rows
 
     def _window(self) -> WindowSpec:
         return Window.partitionBy(*self._dealt_by).orderBy(*self._order)
@@ -164,8 +176,11 @@ class OrderedGroups:
         )
 
 
-def _choose_cuts(candidates: DataFrame, size: int | None, most_rows: int | None) -> list[Row]:
-    """At most MAX_CUTS rows, evenly spaced inside the large groups, ascending, with each of their parts as JSON."""
+def _choose_cuts(candidates: DataFrame, size: int | None, most_rows: int | None) -> tuple[int, list[Row]]:
+    """About how many rows there are, and the cuts.
+
+    These are at most MAX_CUTS rows, evenly spaced inside the large groups, ascending, with each of their parts as JSON.
+    """
     slice_rows = int(candidates.sparkSession.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
     slice_rows = min(slice_rows, most_rows or slice_rows)
     stride = ceil(slice_rows / _SAMPLES_PER_SLICE)
@@ -174,7 +189,7 @@ def _choose_cuts(candidates: DataFrame, size: int | None, most_rows: int | None)
         # The filter is pushed below any joins, which makes this far cheaper than an exact count.
         size = stride * candidates.where(draw % stride == 0).count()
     if size <= slice_rows:
-        return []
+        return size, []
     stride = max(stride, ceil(size / (MAX_CUTS * _SAMPLES_PER_SLICE)))
     place = F.row_number().over(Window.partitionBy("position.group").orderBy("position"))
     cuts = (
@@ -186,4 +201,4 @@ def _choose_cuts(candidates: DataFrame, size: int | None, most_rows: int | None)
         .withColumn("group", F.struct("position.group"))
     )
     parts = (F.to_json(part, _LOSSLESS_JSON).alias(part) for part in ("position", "group", "carried"))
-    return cuts.select(*parts).collect()
+    return size, cuts.select(*parts).collect()
