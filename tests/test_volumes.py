@@ -25,6 +25,7 @@ from tillhouse.plans.event_loads import merge_events
 from tillhouse.quality import checks
 from tillhouse.quality.violations import check_relationships
 from tillhouse.session import configured
+from tillhouse.sources.csv_files import write_csv
 
 
 @pytest.fixture(autouse=True)
@@ -178,3 +179,9 @@ def test_events_and_their_orders_meet_once_in_tasks_of_bounded_size(spark, awkwa
         assert (shuffles_of("event_data", plan), shuffles_of("email", plan)) == (1, 2)
         assert int(re.search(r"(\d+)\), REPARTITION_BY_NUM", plan)[1]) > 4
         assert_matches_definition(fact, "fct_order_events", awkward_dir)
+
+
+def test_a_large_partition_becomes_several_extract_files(spark, tmp_path):
+    write_csv(spark.range(250_000, numPartitions=1), str(tmp_path), "things")
+    files = [file.read_text().splitlines() for file in (tmp_path / "things.csv").glob("part-*")]
+    assert sorted((header, len(rows)) for header, *rows in files) == [("id", 50_000), ("id", 100_000), ("id", 100_000)]
