@@ -13,6 +13,7 @@ from tests.comparing import assert_matches_definition, assert_same_rows
 from tests.shops import awkward_shop, write_shop
 from tests.test_checks import Tables
 from tillhouse import Settings, Warehouse, read_shop
+from tillhouse.learning.recommendations import product_recommendations
 from tillhouse.models.events import current_log, whole_event_fact
 from tillhouse.models.marts import Marts
 from tillhouse.operators import excluding, matching, materialize
@@ -185,3 +186,14 @@ def test_a_large_partition_becomes_several_extract_files(spark, tmp_path):
     write_csv(spark.range(250_000, numPartitions=1), str(tmp_path), "things")
     files = [file.read_text().splitlines() for file in (tmp_path / "things.csv").glob("part-*")]
     assert sorted((header, len(rows)) for header, *rows in files) == [("id", 50_000), ("id", 100_000), ("id", 100_000)]
+
+
+def test_candidates_are_scored_in_tasks_of_bounded_size(spark, awkward_dir, plan_of, monkeypatch):
+    expected = product_recommendations(spark, awkward_dir).toArrow()
+    monkeypatch.setattr("tillhouse.learning.recommendations._RANKS_PER_BLOCK", 3)
+    with configured(spark, {TASK_ROWS_SETTING: "50"}):
+        picks = product_recommendations(spark, awkward_dir)
+    plan = plan_of(picks)
+    assert "BroadcastHashJoin Inner" in plan
+    assert int(re.search(r"product_id#\d+L, (\d+)\), REPARTITION_BY_NUM", plan)[1]) > 4
+    assert_same_rows(picks, expected)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillhouse.models.codes import order_is
 from tillhouse.models.orders import lines_of
 from tillhouse.models.staging import Shop, Source, read_shop
-from tillhouse.operators import OrderedGroups, lookup, materialize
+from tillhouse.operators import OrderedGroups, broadcast_if_few, lookup, materialize, shuffle_partitions
 from tillhouse.reports.customers import attributable
 from tillhouse.settings import DEFAULTS, Settings
 
@@ -34,16 +34,21 @@ def product_recommendations(
     """
     shop = read_shop(spark, source)
     purchases = materialize(_purchases(shop, settings))
-    shelves = _shelf_ranks(materialize(_popularity(shop, purchases)))
-    candidates = lookup(_wanted_ranks(purchases, picks), shelves, ["rank", *_SHELF], "inner", nulls_match=True)
+    shelves = materialize(_shelf_ranks(materialize(_popularity(shop, purchases))))
+    blocks = materialize(_wanted_blocks(purchases, picks))
+    # Blocks are few bytes but many candidates, so tasks are sized by these and Spark must not coalesce them.
+    tasks = shuffle_partitions(spark, blocks.agg(F.sum(F.col("last_rank") - F.col("block") + 1)).first()[0] or 0)
+    candidates = _candidates(blocks, shelves, tasks)
 
     # A product from a customer's own category scores higher on that shelf than on the shop's.
     own_taste = F.when(F.col("whole_shop"), 0).otherwise(F.col("bought") * F.col("category_share"))
     score = (own_taste + _TASTE_PRIOR * F.col("shop_share")) / (F.col("bought_in_all") + _TASTE_PRIOR)
     best_first = Window.partitionBy("customer_id").orderBy(F.desc("score"), "product_id")
     return (
-        candidates.groupBy("customer_id", "product_id")
-        .agg(F.max(score).alias("score"))
+        candidates.select("customer_id", "product_id", score.alias("score"))
+        .repartition(tasks, "customer_id", "product_id")
+        .groupBy("customer_id", "product_id")
+        .agg(F.max("score").alias("score"))
         .join(purchases, ["customer_id", "product_id"], "left_anti")
         .select("customer_id", F.row_number().over(best_first).alias("pick_rank"), "product_id", "score")
         .where(F.col("pick_rank") <= picks)
@@ -82,7 +87,7 @@ def _shelf_ranks(catalogue: DataFrame) -> DataFrame:
     return by_popularity.with_running_totals(rank=F.lit(1))
 
 
-def _wanted_ranks(purchases: DataFrame, picks: int) -> DataFrame:
+def _wanted_blocks(purchases: DataFrame, picks: int) -> DataFrame:
     """The ranks of each customer's shelves, deep enough to leave `picks` even if all purchases come first."""
     per_shelf = _on_shelves(purchases).groupBy("customer_id", *_SHELF).agg(F.count("*").alias("bought"))
     in_all = purchases.groupBy("customer_id").agg(F.count("*").alias("bought_in_all"))
@@ -91,6 +96,20 @@ def _wanted_ranks(purchases: DataFrame, picks: int) -> DataFrame:
     return (
         lookup(per_shelf, in_all, "customer_id", "inner")
         .withColumn("block", F.explode(F.sequence(F.lit(1), depth, F.lit(_RANKS_PER_BLOCK))))
-        .repartition("customer_id", "block")
-        .withColumn("rank", F.explode(F.sequence("block", block_end)))
+        .withColumn("last_rank", block_end)
     )
+
+
+def _candidates(blocks: DataFrame, shelves: DataFrame, tasks: int) -> DataFrame:
+    """The product at each wanted rank. Everyone wants the first ranks, so those are sent to the customers."""
+
+    def fill(wanted: DataFrame, products: DataFrame) -> DataFrame:
+        ranks = wanted.repartition(tasks, "customer_id", "block").withColumn(
+            "rank", F.explode(F.sequence("block", "last_rank"))
+        )
+        return lookup(ranks, products, ["rank", *_SHELF], "inner", nulls_match=True)
+
+    is_first, in_front = F.col("block") == 1, F.col("rank") <= _RANKS_PER_BLOCK
+    front = shelves.where(in_front)
+    popular = fill(blocks.where(is_first), broadcast_if_few(front, front.count()))
+    return popular.unionByName(fill(blocks.where(~is_first), shelves.where(~in_front)))
